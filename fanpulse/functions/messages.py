@@ -26,6 +26,7 @@ POST_SCHEMA = T.StructType([
         T.StructField("screen_name", T.StringType()),
         T.StructField("followers_count", T.LongType()),
     ])),
+    T.StructField("_corrupt", T.StringType()),
 ])
 
 _STARTS_AS_STRING = r'^[ \t\n\r]*"'
@@ -53,12 +54,42 @@ def unwrap_payload(value: Column | str, layers: int = MAX_STRING_LAYERS) -> Colu
 
 
 def parse_post(payload: Column | str) -> Column:
-    """Parse post JSON text with the fixed post schema (permissive)."""
+    """Parse post JSON text with the fixed post schema.
+
+    Text that is not one complete JSON object (cut short, say) keeps whatever
+    fields parsed before the fault, but its `_corrupt` field is set.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, POST_SCHEMA)
+    return F.from_json(p, POST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
 
 
 def is_post(post: Column | str) -> Column:
-    """A parsed object is a post when it has an integer id and a text."""
+    """A parsed object is a post when it is complete and has an integer id and a text."""
     p = F.col(post) if isinstance(post, str) else post
-    return F.coalesce(p["id"].isNotNull() & p["text"].isNotNull(), F.lit(False))
+    return F.coalesce(p["_corrupt"].isNull() & p["id"].isNotNull() & p["text"].isNotNull(),
+                      F.lit(False))
+
+
+CORRUPT_FIELD = "_corrupt"
+
+# The fields a captured line yields, plus the quarantine field that receives the
+# text of anything that is not a JSON object.
+LINE_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("created_at", T.StringType()),
+    T.StructField("user", T.StructType([T.StructField("screen_name", T.StringType())])),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
+])
+
+
+def parse_object(payload: Column | str, schema: T.StructType = LINE_SCHEMA) -> Column:
+    """Parse JSON text, routing anything that is not an object to the quarantine field."""
+    p = F.col(payload) if isinstance(payload, str) else payload
+    return F.from_json(p, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def is_object(parsed: Column | str) -> Column:
+    """True when the text parsed as a JSON object."""
+    p = F.col(parsed) if isinstance(parsed, str) else parsed
+    return F.coalesce(p.isNotNull() & p[CORRUPT_FIELD].isNull(), F.lit(False))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fanpulse.functions import dictionaries as dic
 from fanpulse.functions import messages as msg
@@ -41,17 +40,19 @@ def flatten_post(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Typed posts from raw topic messages; non-posts give no row.
+def decode_posts(df: DataFrame, value_col: str = "value",
+                 keep: list[str] | None = None) -> DataFrame:
+    """Posts from a column of wire text (one to three JSON encodings).
 
-    One row per message that is a post; re-sent messages stay separate rows.
-    The keep-or-drop decision is made inside an `inline` generator rather than a
-    filter, so the optimizer cannot copy the decoding expressions into a pushed
-    down predicate and evaluate them twice.
+    One row per input row that decodes to a post, with the `keep` columns in
+    front.  The keep-or-drop decision is made inside an `inline` generator
+    rather than a filter, so the optimizer cannot copy the decoding expressions
+    into a pushed-down predicate and evaluate them twice.
     """
-    decoded = with_decoded(messages)
+    keep = keep or []
+    decoded = with_decoded(df, value_col)
     row = F.struct(
-        F.col("msg_offset"), F.col("arrival_ts"),
+        *[F.col(c) for c in keep],
         F.col("post.id").alias("id"),
         F.col("post.user.screen_name").alias("screen_name"),
         F.col("post.user.followers_count").alias("followers"),
@@ -60,18 +61,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         tx.parse_created_at(F.col("post.created_at")).alias("created_ts"),
         F.col("post.lang").alias("lang"),
     )
-    return decoded.select(F.inline(F.when(F.col("is_post"), F.array(row))
-                                   .otherwise(F.array().cast(T.ArrayType(post_row_type())))))
-
-
-def post_row_type() -> T.StructType:
-    """Schema of a decoded post row."""
-    return T.StructType([
-        T.StructField("msg_offset", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
-        T.StructField("id", T.LongType()), T.StructField("screen_name", T.StringType()),
-        T.StructField("followers", T.LongType()), T.StructField("text", T.StringType()),
-        T.StructField("created_at", T.StringType()), T.StructField("created_ts", T.TimestampType()),
-        T.StructField("lang", T.StringType())])
+    return decoded.select(F.inline(F.filter(F.array(row), lambda _: F.col("is_post"))))
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Typed posts from raw topic messages; non-posts give no row.
+
+    One row per message that is a post; re-sent messages stay separate rows.
+    """
+    return decode_posts(messages, "value", ["msg_offset", "arrival_ts"])
 
 
 def filter_ads(posts: DataFrame, marker: str = "https") -> DataFrame:

@@ -82,3 +82,107 @@ def null_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_tail_numbers(spark: SparkSession, base: str) -> DataFrame:
     return fo.distinct_tail_numbers(tb.flights(spark, base))
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views) stating what each job returns.
+
+RECOVERED_FLIGHTS_SQL = """
+SELECT FlightDate, Carrier, FlightNum, TailNum, Origin, Dest, DepDelayMinutes, ArrDelayMinutes
+FROM flights WHERE DepDelayMinutes > 0 AND ArrDelayMinutes <= 0
+"""
+
+CAUSE_DELAYED_FLIGHTS_SQL = """
+SELECT FlightDate, ArrDelayMinutes, WeatherDelay, CarrierDelay, NASDelay, SecurityDelay,
+       LateAircraftDelay
+FROM flights
+WHERE WeatherDelay IS NOT NULL OR CarrierDelay IS NOT NULL OR NASDelay IS NOT NULL
+   OR SecurityDelay IS NOT NULL OR LateAircraftDelay IS NOT NULL
+ORDER BY FlightDate
+"""
+
+ROUTE_COUNTS_SQL = """
+SELECT Origin || '-' || Dest AS Route, count(*) AS flights FROM flights GROUP BY 1
+"""
+
+MONTHLY_FLIGHT_COUNTS_SQL = """
+SELECT Month, Year, count(*) AS total_flights FROM flights GROUP BY Year, Month
+ORDER BY Year, Month
+"""
+
+LATENESS_SUMMARY_SQL = """
+SELECT count(*) AS total_flights,
+       count(*) FILTER (WHERE DepDelayMinutes > 0) AS late_departures,
+       count(*) FILTER (WHERE ArrDelayMinutes > 0) AS late_arrivals,
+       count(*) FILTER (WHERE DepDelayMinutes > 0 AND ArrDelayMinutes <= 0) AS recoveries,
+       round(CAST(count(*) FILTER (WHERE ArrDelayMinutes > 0) AS DOUBLE)
+             / nullif(count(*), 0) * 100, 1) AS pct_late
+FROM flights
+"""
+
+MEAN_DELAYS_SQL = """
+SELECT round(avg(DepDelay), 1) AS AvgDepDelay, round(avg(ArrDelay), 1) AS AvgArrDelay FROM flights
+"""
+
+DELAY_CAUSE_SHARES_SQL = """
+WITH s AS (SELECT nullif(sum(ArrDelayMinutes), 0) AS d, sum(WeatherDelay) AS w,
+                  sum(CarrierDelay) AS c, sum(NASDelay) AS n, sum(SecurityDelay) AS s,
+                  sum(LateAircraftDelay) AS l FROM flights)
+SELECT round(w / d * 100, 1) AS pct_weather_delay, round(c / d * 100, 1) AS pct_carrier_delay,
+       round(n / d * 100, 1) AS pct_nas_delay, round(s / d * 100, 1) AS pct_security_delay,
+       round(l / d * 100, 1) AS pct_late_aircraft_delay
+FROM s
+"""
+
+
+def _edge_histogram_sql(column: str, edges: list[float], where: str = "TRUE") -> str:
+    bins = ", ".join(f"({i}, {float(edges[i])}, {float(edges[i + 1])})"
+                     for i in range(len(edges) - 1))
+    last = len(edges) - 2
+    return f"""
+WITH b(bin, lower, upper) AS (VALUES {bins}),
+v AS (SELECT CAST({column} AS DOUBLE) AS x FROM flights
+      WHERE {column} IS NOT NULL AND NOT isnan({column}) AND {where})
+SELECT CAST(b.bin AS INTEGER) AS bin, b.lower, b.upper,
+       (SELECT count(*) FROM v WHERE v.x >= b.lower
+          AND (v.x < b.upper OR (b.bin = {last} AND v.x <= b.upper))) AS count
+FROM b ORDER BY bin
+"""
+
+
+DEP_DELAY_HISTOGRAM_EDGES_SQL = _edge_histogram_sql("DepDelay", fo.DEP_DELAY_EDGES)
+WEATHER_DELAY_HISTOGRAM_SQL = _edge_histogram_sql("WeatherDelay", fo.WEATHER_DELAY_EDGES)
+
+DEP_DELAY_HISTOGRAM_EVEN_SQL = """
+WITH v AS (SELECT CAST(DepDelay AS DOUBLE) AS x FROM flights
+           WHERE DepDelay IS NOT NULL AND NOT isnan(DepDelay)),
+r AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 10.0 AS w FROM v),
+b AS (SELECT CAST(i AS INTEGER) AS bin FROM range(10) t(i), r
+      WHERE r.lo IS NOT NULL AND (r.hi > r.lo OR i = 0)),
+c AS (SELECT CASE WHEN r.hi = r.lo THEN 0
+                  ELSE least(CAST(floor((x - r.lo) / r.w) AS INTEGER), 9) END AS bin,
+             count(*) AS n
+      FROM v, r GROUP BY 1)
+SELECT b.bin,
+       CASE WHEN r.hi = r.lo THEN r.lo ELSE r.lo + b.bin * r.w END AS lower,
+       CASE WHEN r.hi = r.lo THEN r.lo WHEN b.bin = 9 THEN r.hi
+            ELSE r.lo + (b.bin + 1) * r.w END AS upper,
+       coalesce(c.n, 0) AS count
+FROM b CROSS JOIN r LEFT JOIN c ON b.bin = c.bin ORDER BY b.bin
+"""
+
+NULL_PROFILE_SQL = """
+SELECT "column", nulls FROM (
+  UNPIVOT (SELECT {counts} FROM flights) ON COLUMNS(*) INTO NAME "column" VALUE nulls
+) WHERE nulls > 0
+""".replace("{counts}", ", ".join(
+    f'count(*) FILTER (WHERE "{c}" IS NULL) AS "{c}"' for c in [
+        "FlightDate", "Year", "Month", "DayOfMonth", "DayOfWeek", "DayOfYear", "Carrier",
+        "FlightNum", "TailNum", "Origin", "Dest", "CRSDepTime", "CRSArrTime", "Distance",
+        "DepDelay", "ArrDelay", "DepDelayMinutes", "ArrDelayMinutes", "WeatherDelay",
+        "CarrierDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]))
+
+DISTINCT_TAIL_NUMBERS_SQL = """
+SELECT count(*) AS tail_numbers FROM (
+  SELECT DISTINCT TailNum FROM flights WHERE TailNum IS DISTINCT FROM '')
+"""

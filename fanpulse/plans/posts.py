@@ -79,3 +79,48 @@ def json_lines_scan(spark: SparkSession, base: str) -> DataFrame:
 
 def with_created_ts(df: DataFrame) -> DataFrame:
     return df.withColumn("created_ts", tx.parse_created_at("created_at"))
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views) stating what each job returns.
+
+_UNWRAP_SQL = """CASE WHEN regexp_matches({v}, '^[ \\t\\n\\r]*"') AND regexp_matches({v}, '"[ \\t\\n\\r]*$')
+               AND json_valid({v}) THEN json_extract_string({v}, '$') ELSE {v} END"""
+
+DECODE_MESSAGES_SQL = f"""
+WITH l0 AS (SELECT msg_offset, arrival_ts, value AS v0 FROM tweet_messages),
+l1 AS (SELECT *, {_UNWRAP_SQL.format(v='v0')} AS v1 FROM l0),
+l2 AS (SELECT *, {_UNWRAP_SQL.format(v='v1')} AS v2 FROM l1),
+l3 AS (SELECT *, {_UNWRAP_SQL.format(v='v2')} AS v3 FROM l2),
+j AS (SELECT msg_offset, arrival_ts, CASE WHEN json_valid(v3) THEN CAST(v3 AS JSON) END AS p FROM l3)
+SELECT msg_offset, arrival_ts,
+       CAST(json_extract(p, '$.id') AS BIGINT) AS id,
+       json_extract_string(p, '$.user.screen_name') AS screen_name,
+       TRY_CAST(json_extract(p, '$.user.followers_count') AS BIGINT) AS followers,
+       json_extract_string(p, '$.text') AS text,
+       json_extract_string(p, '$.created_at') AS created_at,
+       timezone('UTC', try_strptime(json_extract_string(p, '$.created_at'),
+                                    '%a %b %d %H:%M:%S %z %Y')) AS created_ts,
+       json_extract_string(p, '$.lang') AS lang
+FROM j
+WHERE json_type(p) = 'OBJECT' AND json_type(p, '$.id') IN ('UBIGINT', 'BIGINT')
+  AND json_type(p, '$.text') = 'VARCHAR'
+"""
+
+FILTER_ADS_SQL = f"""
+SELECT msg_offset, id, text FROM ({DECODE_MESSAGES_SQL}) WHERE NOT contains(text, 'https')
+"""
+
+TAG_TEAMS_SQL = f"""
+WITH p AS ({DECODE_MESSAGES_SQL}),
+hits AS (SELECT p.msg_offset, list_sort(list_distinct(list(t.topic))) AS team_list
+         FROM p JOIN team_tags t ON contains(p.text, t.tag) GROUP BY p.msg_offset)
+SELECT p.msg_offset, p.id,
+       coalesce(array_to_string(h.team_list, ' '), 'Some Team') AS teams,
+       coalesce(h.team_list, []) AS team_list
+FROM p LEFT JOIN hits h ON p.msg_offset = h.msg_offset
+"""
+
+TRACKING_LIST_SQL = """
+SELECT DISTINCT topic, unnest(terms) AS term FROM tracked_terms
+"""

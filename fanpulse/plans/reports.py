@@ -61,3 +61,91 @@ def dedupe_serving_table(spark: SparkSession, base: str) -> DataFrame:
 
 def running_stored_total(spark: SparkSession, base: str) -> DataFrame:
     return rp.running_stored_total(tb.scored_tweets(spark, base))
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views) stating what each report returns.
+
+# Post creation text to a UTC timestamp, as the reports order by it.
+_CREATED_TS_SQL = "try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y')"
+
+SENTIMENT_SUMMARY_SQL = """
+SELECT count(*) AS total, count(*) FILTER (WHERE prediction = 1.0) AS positive,
+       count(*) FILTER (WHERE prediction = 0.0) AS negative
+FROM scored_tweets
+"""
+
+TOPIC_COUNTS_SQL = "SELECT teams AS topic, count(*) AS counts FROM scored_tweets GROUP BY teams"
+
+MODAL_TOPICS_SQL = f"""
+WITH c AS ({TOPIC_COUNTS_SQL})
+SELECT topic, counts FROM c WHERE counts = (SELECT max(counts) FROM c)
+"""
+
+TOPICS_BY_COUNT_SQL = f"""
+WITH c AS ({TOPIC_COUNTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY counts, topic) AS INTEGER) AS rank, topic, counts FROM c
+"""
+
+TOPIC_SENTIMENT_SQL = """
+SELECT teams AS topic, count(*) AS posts, count(*) FILTER (WHERE prediction = 1.0) AS positive,
+       count(*) FILTER (WHERE prediction = 0.0) AS negative,
+       count(*) FILTER (WHERE prediction = 1.0) / count(*) AS positive_share
+FROM scored_tweets GROUP BY teams
+"""
+
+TOPIC_COUNTS_MEMBERSHIP_SQL = """
+WITH s AS (SELECT row_number() OVER () AS rid, text FROM scored_tweets),
+hits AS (SELECT DISTINCT s.rid, t.topic FROM s JOIN team_tags t ON contains(s.text, t.tag)),
+topics AS (
+  SELECT topic FROM hits
+  UNION ALL
+  SELECT 'Some Team' FROM s WHERE rid NOT IN (SELECT rid FROM hits)
+)
+SELECT topic, count(*) AS counts FROM topics GROUP BY topic
+"""
+
+DEDUPE_SERVING_TABLE_SQL = """
+SELECT DISTINCT ON (id) id, screen_name, text, followers, created_at, teams, prediction, batch_time
+FROM scored_tweets ORDER BY id, batch_time DESC
+"""
+
+RUNNING_STORED_TOTAL_SQL = """
+WITH b AS (SELECT batch_time, count(*) AS rows_in_batch FROM scored_tweets GROUP BY batch_time)
+SELECT batch_time, rows_in_batch,
+       CAST(sum(rows_in_batch) OVER (ORDER BY batch_time) AS BIGINT) AS running_total
+FROM b
+"""
+
+
+def _latest_sql(predicate: str, k: int = rp.LATEST_K) -> str:
+    return f"""
+WITH m AS (SELECT *, {_CREATED_TS_SQL} AS created_ts FROM scored_tweets WHERE {predicate})
+SELECT CAST(row_number() OVER (ORDER BY created_ts DESC NULLS LAST, id DESC, batch_time DESC)
+            AS INTEGER) AS rank,
+       id, screen_name, text, followers, created_at, teams,
+       (SELECT count(*) FROM m) AS match_count
+FROM m ORDER BY created_ts DESC NULLS LAST, id DESC, batch_time DESC LIMIT {k}
+"""
+
+
+LATEST_POSITIVE_SQL = _latest_sql("prediction = 1.0")
+LATEST_FOR_TEAM_SQL = _latest_sql("teams = 'River Otters'")
+LATEST_FOR_TEAM_MIN_FOLLOWERS_SQL = _latest_sql("teams = 'River Otters' AND followers >= 100")
+
+SENTIMENT_BY_TEAM_DAY_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT ON (id) id, text, created_at, prediction FROM scored_tweets
+  ORDER BY id, batch_time DESC),
+dated AS (SELECT *, CAST(timezone('UTC', {_CREATED_TS_SQL}) AS DATE) AS day FROM latest
+          WHERE {_CREATED_TS_SQL} IS NOT NULL),
+hits AS (SELECT DISTINCT d.id, t.topic FROM dated d JOIN team_tags t ON contains(d.text, t.tag)),
+exploded AS (
+  SELECT d.day, h.topic, d.prediction FROM dated d JOIN hits h ON d.id = h.id
+  UNION ALL
+  SELECT day, 'Some Team', prediction FROM dated WHERE id NOT IN (SELECT id FROM hits))
+SELECT day, topic, count(*) AS posts, count(*) FILTER (WHERE prediction = 1.0) AS positive,
+       count(*) FILTER (WHERE prediction = 0.0) AS negative,
+       count(*) FILTER (WHERE prediction = 1.0) / count(*) AS positive_share
+FROM exploded GROUP BY day, topic
+"""

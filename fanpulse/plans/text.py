@@ -64,3 +64,28 @@ def stem_texts(spark: SparkSession, base: str,
     normalised = F.array_join(dic.stem_expr(kept, stems), " ")
     return (t.select("NewIndex", normalised.alias("normalised"))
             .withColumn("length", F.length("normalised").cast("int")))
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views) for the tokenizers.
+
+_STRIP_SQL = ("array_to_string(list_filter(regexp_split_to_array(SentimentText, "
+              "'[\\t-\\r\\x{1c}-\\x{20}\\x{85}\\p{Z}]+'), "
+              "lambda t: t <> '' AND NOT starts_with(t, '@') AND NOT starts_with(t, '#') "
+              "AND t <> 'RT'), ' ')")
+
+STRIP_MARKUP_SQL = f"SELECT NewIndex, {_STRIP_SQL} AS stripped FROM training_tweets"
+
+TOKENIZE_LETTERS_SQL = """
+SELECT NewIndex,
+       coalesce(list_transform(regexp_extract_all(SentimentText, '[a-zA-Z]+'), lambda w: lower(w)),
+                []) AS tokens
+FROM training_tweets
+"""
+
+TOKENIZE_POSTS_SQL = f"""
+SELECT NewIndex,
+       coalesce(list_transform(regexp_extract_all({_STRIP_SQL}, '[a-zA-Z]+'), lambda w: lower(w)),
+                []) AS tokens
+FROM training_tweets
+"""
