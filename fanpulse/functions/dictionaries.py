@@ -21,6 +21,15 @@ from fanpulse.functions import text as tx
 MAX_DICTIONARY_ROWS = 20_000
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate `value` once per row and pass it to `body` as a lambda variable.
+
+    The optimizer may copy a column expression into every place that reads it;
+    a lambda variable is computed once, however often the body reads it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def collect_bounded(df: DataFrame, columns: list[str],
                     limit: int = MAX_DICTIONARY_ROWS) -> list[tuple]:
     """Rows of a small dictionary table, refusing one larger than `limit`."""

@@ -95,10 +95,13 @@ def track_filter(posts: DataFrame, tracked: DataFrame, languages: list[str] | No
     """
     languages = ["en"] if languages is None else languages
     terms = dic.terms_by_topic(tracked)
-    tokens = tx.track_tokens(F.col(text_col))
+    # The tokens are bound once per row (as a lambda variable) and every term
+    # test reads that binding, so the regular expression runs once per post.
+    matched = dic.let(tx.track_tokens(F.col(text_col)),
+                      lambda tokens: dic.matched_topics_expr(tokens, terms))
     return (posts
             .where(F.col("lang").isin(languages))
-            .withColumn("matched_topics", dic.matched_topics_expr(tokens, terms))
+            .withColumn("matched_topics", matched)
             .where(F.size("matched_topics") > 0))
 
 

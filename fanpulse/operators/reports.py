@@ -70,10 +70,9 @@ def topic_counts(scored: DataFrame) -> DataFrame:
 def membership_topics(scored: DataFrame, tags: DataFrame, text_col: str = "text") -> DataFrame:
     """One row per (row, mentioned team); `Some Team` for rows naming none."""
     by_topic = dic.teams_by_tag(tags)
-    team_list = dic.team_list_expr(F.col(text_col), by_topic)
-    return scored.withColumn(
-        "topic",
-        F.explode(F.when(F.size(team_list) > 0, team_list).otherwise(F.array(F.lit(tx.NO_TEAM)))))
+    topics = dic.let(dic.team_list_expr(F.col(text_col), by_topic),
+                     lambda tl: F.when(F.size(tl) > 0, tl).otherwise(F.array(F.lit(tx.NO_TEAM))))
+    return scored.withColumn("topic", F.explode(topics))
 
 
 def topic_counts_membership(scored: DataFrame, tags: DataFrame) -> DataFrame:

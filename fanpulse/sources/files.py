@@ -39,6 +39,7 @@ def read_labelled_csv(spark: SparkSession, path: str,
     """Headed CSV with a fixed schema; multi-line quoted fields and doubled quotes allowed."""
     return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
             .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
 
 
