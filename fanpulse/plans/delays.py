@@ -63,7 +63,12 @@ def delay_class_forest(spark: SparkSession, base: str) -> DataFrame:
                                       "ArrDelayBucket", "prediction")
 
 
-def delay_class_accuracy(scored: DataFrame) -> DataFrame:
+def delay_class_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out accuracy of the delay classifier and the majority-class share."""
+    return class_accuracy(delay_class_forest(spark, base))
+
+
+def class_accuracy(scored: DataFrame) -> DataFrame:
     """Held-out accuracy and the share of the most common class, for comparison."""
     total = scored.agg(F.count(F.lit(1)).alias("rows"),
                        F.avg((F.col("prediction") == F.col("ArrDelayBucket")).cast("double"))
