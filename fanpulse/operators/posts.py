@@ -49,8 +49,12 @@ def decode_posts(df: DataFrame, value_col: str = "value",
     rather than a filter, so the optimizer cannot copy the decoding expressions
     into a pushed-down predicate and evaluate them twice.
     """
+    return flatten_decoded(with_decoded(df, value_col), keep)
+
+
+def flatten_decoded(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Post rows from the output of `with_decoded`; rows that are not posts are dropped."""
     keep = keep or []
-    decoded = with_decoded(df, value_col)
     row = F.struct(
         *[F.col(c) for c in keep],
         F.col("post.id").alias("id"),

@@ -77,7 +77,8 @@ def membership_topics(scored: DataFrame, tags: DataFrame, text_col: str = "text"
 
 def topic_counts_membership(scored: DataFrame, tags: DataFrame) -> DataFrame:
     """Rows per single team, a row counting once for each team it mentions."""
-    return (membership_topics(scored.select("text"), tags)
+    from fanpulse.sources.tables import spread
+    return (membership_topics(spread(scored.select("text")), tags)
             .groupBy("topic").agg(F.count(F.lit(1)).alias("counts")))
 
 

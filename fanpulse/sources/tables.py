@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def tweet_messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "tweet_messages")
+    return spread(read_table(spark, base, "tweet_messages"))
 
 
 def scored_tweets(spark: SparkSession, base: str) -> DataFrame:
@@ -23,7 +23,7 @@ def scored_tweets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def training_tweets(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "training_tweets")
+    return spread(read_table(spark, base, "training_tweets"))
 
 
 def flights(spark: SparkSession, base: str) -> DataFrame:
@@ -48,3 +48,17 @@ def tracked_terms(spark: SparkSession, base: str) -> DataFrame:
 
 def lexicon(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "lexicon")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster when it arrives in fewer splits than cores.
+
+    CPU-heavy row work (JSON decoding, tokenizing, substring tagging) on an
+    input of one or two large splits would otherwise run in one or two tasks.
+    A large input already has many splits and is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -18,8 +18,9 @@ from fanpulse.functions import dictionaries as dic
 from fanpulse.functions import text as tx
 from fanpulse.models import sentiment as sm
 from fanpulse.operators import posts as po
-from fanpulse.plans.archive import dated_rows, raw_archive_rows, write_dated_archive
+from fanpulse.plans.archive import dated_rows, write_dated_archive
 from fanpulse.sinks import serving
+from fanpulse.sources.tables import spread
 
 # Default window lengths, in seconds.
 WINDOW_SECONDS = 60
@@ -185,11 +186,14 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
     by_topic = dic.teams_by_tag(tags)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = po.with_decoded(spread(batch)).persist()
         try:
-            raw = raw_archive_rows(batch).withColumn("batch", F.lit(batch_id))
+            raw = (decoded.select("msg_offset", "arrival_ts", "payload", "is_post",
+                                  F.when(F.col("is_post"), F.col("post.id")).alias("id"),
+                                  F.to_date("arrival_ts").alias("dt"))
+                   .withColumn("batch", F.lit(batch_id)))
             serving.replace_partitions(raw, raw_path, ["dt", "batch"])
-            posts = po.filter_ads(po.decode_messages(batch))
+            posts = po.filter_ads(po.flatten_decoded(decoded, ["msg_offset", "arrival_ts"]))
             tagged = (posts.withColumn("team_list", dic.team_list_expr(F.col("text"), by_topic))
                       .withColumn("teams", dic.teams_string(F.col("team_list"))))
             scored = (sm.score(model, tagged)
@@ -206,7 +210,7 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
             finally:
                 scored.unpersist()
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     q = _start(messages.writeStream.foreachBatch(per_batch), checkpoint, available_now,
                trigger_seconds)

@@ -1,5 +1,7 @@
 """Every job with a reference SQL statement returns the same rows as DuckDB."""
 
+import os
+
 import pytest
 
 from compare import assert_same, duck
@@ -45,6 +47,5 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, sql, scale):
-    from conftest import data_dir
-    base = data_dir(scale)
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, base), duck(base), sql)
