@@ -115,3 +115,8 @@ def tracking_list(tracked: DataFrame) -> DataFrame:
             .select("topic", F.explode(F.array_distinct("terms")).alias("term"))
             .where(F.col("term").isNotNull())
             .distinct())
+
+
+def topic_catalogue(tracked: DataFrame) -> DataFrame:
+    """The distinct topics of the tracking dictionary."""
+    return tracked.select("topic").where(F.col("topic").isNotNull()).distinct()

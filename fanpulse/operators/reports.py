@@ -42,14 +42,27 @@ def latest_by_sentiment(scored: DataFrame, sentiment: float, k: int = LATEST_K)
     return latest_matching(scored, F.col("prediction") == F.lit(float(sentiment)), k)
 
 
-def latest_for_team(scored: DataFrame, team: str, k: int = LATEST_K) -> DataFrame:
-    """Exact match on the stored teams string: a two-team post is in neither list."""
-    return latest_matching(scored, F.col("teams") == F.lit(team), k)
+def team_predicate(team: str, tags: DataFrame | None = None, text_col: str = "text") -> Column:
+    """Rows about one team.
+
+    Without tags: the stored teams string equals the team exactly, so a post
+    tagged with two teams is in neither team's list.  With the tag dictionary
+    (membership mode): the team is among the teams whose tags occur in the text.
+    """
+    if tags is None:
+        return F.col("teams") == F.lit(team)
+    by_topic = dic.teams_by_tag(tags)
+    return F.array_contains(dic.team_list_expr(F.col(text_col), by_topic), team)
+
+
+def latest_for_team(scored: DataFrame, team: str, k: int = LATEST_K,
+                    tags: DataFrame | None = None) -> DataFrame:
+    return latest_matching(scored, team_predicate(team, tags), k)
 
 
 def latest_for_team_min_followers(scored: DataFrame, team: str, min_followers: int = 0,
-                                  k: int = LATEST_K) -> DataFrame:
-    pred = (F.col("teams") == F.lit(team)) & (F.col("followers") >= F.lit(min_followers))
+                                  k: int = LATEST_K, tags: DataFrame | None = None) -> DataFrame:
+    pred = team_predicate(team, tags) & (F.col("followers") >= F.lit(min_followers))
     return latest_matching(scored, pred, k)
 
 

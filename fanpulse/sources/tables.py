@@ -62,3 +62,20 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_serving(spark: SparkSession, path: str, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> DataFrame:
+    """The serving table from any source format (Parquet by default)."""
+    return spark.read.format(fmt).options(**(options or {})).load(path)
+
+
+def dimension_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small caller-supplied table (a dictionary, a lookup) from rows and a schema."""
+    return spark.createDataFrame(rows, schema)
+
+
+def register_views(spark: SparkSession, base: str, names: list[str]) -> None:
+    """Register tables as temporary views so they can be queried with Spark SQL."""
+    for name in names:
+        read_table(spark, base, name).createOrReplaceTempView(name)

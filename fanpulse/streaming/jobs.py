@@ -80,6 +80,15 @@ class StreamRun:
         self.checkpoint = f"{self.root}/checkpoint"
 
 
+def preview(stream: DataFrame, rows: int = 20, trigger_seconds: int | None = None):
+    """Print the first rows of every micro-batch to the console; returns the query."""
+    w = stream.writeStream.format("console").option("numRows", str(rows)).option(
+        "truncate", "false")
+    if trigger_seconds:
+        w = w.trigger(processingTime=f"{trigger_seconds} seconds")
+    return w.start()
+
+
 # ------------------------------------------------------------- counting jobs
 
 def live_topic_counts(spark: SparkSession, messages: DataFrame, tags: DataFrame,

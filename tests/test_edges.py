@@ -169,3 +169,35 @@ def test_watched_and_word_frequency(spark):
         F.explode(tx.space_words("text")).alias("w")).groupBy("w").count()
     got = {r["w"]: r["count"] for r in words.collect()}
     assert got == {"a": 2, "A": 1, "": 3}
+
+
+def test_membership_mode_includes_two_team_posts(spark):
+    tags = spark.createDataFrame(TAGS, "tag string, topic string")
+    rows = [(1, "a", "@otters vs @comets", 5, "Wed Aug 30 10:00:00 +0000 2017",
+             "North Comets River Otters", 1.0, None),
+            (2, "b", "@otters", 5, "Wed Aug 30 11:00:00 +0000 2017", "River Otters", 1.0, None)]
+    df = spark.createDataFrame(rows, "id bigint, screen_name string, text string, "
+                                     "followers bigint, created_at string, teams string, "
+                                     "prediction double, batch_time timestamp")
+    exact = [r["id"] for r in rp.latest_for_team(df, "River Otters").collect()]
+    member = [r["id"] for r in rp.latest_for_team(df, "River Otters", tags=tags).collect()]
+    assert exact == [2] and member == [2, 1]
+
+
+def test_sql_over_registered_views_equals_dataframe(spark, base):
+    from compare import spark_rows
+    from fanpulse.plans import flights
+    from fanpulse.sources.tables import register_views
+    register_views(spark, base, ["flights"])
+    for sql, job in [(flights.MONTHLY_FLIGHT_COUNTS_SQL, flights.monthly_flight_counts),
+                     (flights.LATENESS_SUMMARY_SQL, flights.lateness_summary),
+                     (flights.ROUTE_COUNTS_SQL, flights.route_counts)]:
+        assert spark_rows(spark.sql(sql)) == spark_rows(job(spark, base))
+
+
+def test_topic_catalogue(spark):
+    tracked = spark.createDataFrame([("A", ["@a", "@a"]), ("B", ["#b"]), ("C", [])],
+                                    "topic string, terms array<string>")
+    assert sorted(r[0] for r in po.topic_catalogue(tracked).collect()) == ["A", "B", "C"]
+    assert sorted(tuple(r) for r in po.tracking_list(tracked).collect()) == [("A", "@a"),
+                                                                            ("B", "#b")]
