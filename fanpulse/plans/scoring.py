@@ -63,7 +63,10 @@ def daily_scoring_run(spark: SparkSession, base: str, day: str | None = None,
                       "teams", "prediction", F.col("arrival_ts").alias("batch_time"), "dt"),
         out, ["dt"])
     written = spark.read.parquet(out).where(F.col("dt") == F.lit(day).cast("date"))
-    return day_report(written)
+    # The report (one row per teams value) is checkpointed to the shared folder,
+    # so it stays valid after a later run replaces the day's files.
+    ss.ensure_checkpoint_dir(spark)
+    return day_report(written).checkpoint(eager=True)
 
 
 def day_report(day_rows: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from fanpulse.plans import flights, posts, reports, roster, text
+from fanpulse.plans import archive, flights, posts, reports, roster, text
 
 CASES = [
     (posts.decode_messages, posts.DECODE_MESSAGES_SQL),
     (posts.filter_ads, posts.FILTER_ADS_SQL),
     (posts.tag_teams, posts.TAG_TEAMS_SQL),
     (posts.tracking_list, posts.TRACKING_LIST_SQL),
+    (archive.raw_archive, archive.RAW_ARCHIVE_SQL),
+    (archive.json_scan_keep_corrupt, archive.JSON_SCAN_KEEP_CORRUPT_SQL),
     (reports.sentiment_summary, reports.SENTIMENT_SUMMARY_SQL),
     (reports.latest_by_sentiment, reports.LATEST_POSITIVE_SQL),
     (reports.latest_for_team, reports.LATEST_FOR_TEAM_SQL),
