@@ -69,6 +69,15 @@ def daily_scoring_run(spark: SparkSession, base: str, day: str | None = None,
     return day_report(written).checkpoint(eager=True)
 
 
+def daily_scoring_summary(spark: SparkSession, base: str, day: str | None = None,
+                          serving_path: str | None = None) -> DataFrame:
+    """The daily scoring run's day summary: total, positive and negative posts."""
+    report = daily_scoring_run(spark, base, day, serving_path)
+    return report.agg(F.sum("posts").cast("bigint").alias("total"),
+                      F.sum("positive").cast("bigint").alias("positive"),
+                      F.sum("negative").cast("bigint").alias("negative"))
+
+
 def day_report(day_rows: DataFrame) -> DataFrame:
     """Posts, positives and negatives per teams value."""
     return (rp.sentiment_counts(day_rows.groupBy("teams")).drop("positive_share"))

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanpulse import session as ss
 from fanpulse.models import sentiment as sm
 from fanpulse.plans.text import remove_stop_words_expr
 from fanpulse.functions import text as tx
@@ -82,6 +83,8 @@ def sentiment_forest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def boosted_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    # Boosting checkpoints its intermediate state every few iterations.
+    ss.ensure_checkpoint_dir(spark)
     data = _training(spark, base)
     model = sm.sentiment_pipeline(sm.boosted()).fit(data.where(F.col("split") == "train"))
     return _scored_test(model, data.where(F.col("split") == "test"))
@@ -138,6 +141,7 @@ def retrain(spark: SparkSession, training: DataFrame, model_root: str):
     Nothing is fitted before the split, and the cross-validated best chain is
     refitted on the training rows only, so no held-out row shapes the model.
     """
+    ss.ensure_checkpoint_dir(spark)
     data = sm.labelled(training).cache()
     try:
         train = data.where(F.col("split") == "train")
@@ -149,7 +153,8 @@ def retrain(spark: SparkSession, training: DataFrame, model_root: str):
         path = sm.publish_model(spark, best, model_root)
     finally:
         data.unpersist()
-    metrics = [("cv_auc", float(cv_rows[0][2])), ("test_auc", float(test_auc)),
+    chosen = next(r for r in cv_rows if r[3])
+    metrics = [("cv_auc", float(chosen[2])), ("test_auc", float(test_auc)),
                ("train_rows", float(counts.get("train", 0))),
                ("test_rows", float(counts.get("test", 0)))]
     return path, metrics
