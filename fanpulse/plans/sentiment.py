@@ -160,6 +160,14 @@ def retrain(spark: SparkSession, training: DataFrame, model_root: str):
     return path, metrics
 
 
+def retrain_from_labelled_file(spark: SparkSession, csv_path: str, model_root: str) -> DataFrame:
+    """Retrain from the labelled CSV file (header, fixed six-column schema) and
+    publish the model under `model_root`; returns the metrics table."""
+    from fanpulse.sources.files import read_labelled_csv
+    _, metrics = retrain(spark, read_labelled_csv(spark, csv_path), model_root)
+    return spark.createDataFrame(metrics, "metric string, value double")
+
+
 def retrain_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
     root = sm.model_root(spark, tb.table_path(base, "training_tweets"))
     _, metrics = retrain(spark, tb.training_tweets(spark, base), root)
