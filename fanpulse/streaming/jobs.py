@@ -178,12 +178,16 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
     """The main ingest job: archive every raw message, drop link posts, tag teams,
     score, append to the serving table and write the dated gzip archive.
 
-    Each micro-batch is persisted once and fanned out to the three sinks.  Every
-    sink replaces the batch's own folder (dt=<day>/batch=<id>), so replaying a
-    batch after a restart rewrites it instead of doubling it.  The model is
-    loaded once by the caller and reused by every batch.  With `reset`, the job
-    writes a fresh serving table version and starts from a new checkpoint.
+    Each micro-batch is decoded once, persisted, and fanned out to the three
+    sinks.  The raw archive and the serving table get one folder per batch,
+    `batch=<run>-<id>/dt=<day>/`, written with a plain overwrite of that folder:
+    replaying a batch after a restart rewrites it instead of doubling it, and
+    the run tag (derived from the checkpoint) keeps a fresh checkpoint's batch
+    ids from touching an earlier run's folders.  The model is loaded once by the
+    caller and reused by every batch.  With `reset`, the job writes a fresh
+    serving table version and starts from a new checkpoint.
     """
+    import hashlib
     serving_path = serving_path or f"{run.root}/serving"
     archive_path = archive_path or f"{run.root}/archive"
     raw_path = raw_path or f"{run.root}/raw"
@@ -192,16 +196,17 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
         version = serving.version_name()
         serving_path = f"{serving_path}/{version}"
         checkpoint = f"{checkpoint}-{version}"
+    run_tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]
     by_topic = dic.teams_by_tag(tags)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch={run_tag}-{batch_id:09d}"
         decoded = po.with_decoded(spread(batch)).persist()
         try:
-            raw = (decoded.select("msg_offset", "arrival_ts", "payload", "is_post",
-                                  F.when(F.col("is_post"), F.col("post.id")).alias("id"),
-                                  F.to_date("arrival_ts").alias("dt"))
-                   .withColumn("batch", F.lit(batch_id)))
-            serving.replace_partitions(raw, raw_path, ["dt", "batch"])
+            raw = decoded.select("msg_offset", "arrival_ts", "payload", "is_post",
+                                 F.when(F.col("is_post"), F.col("post.id")).alias("id"),
+                                 F.to_date("arrival_ts").alias("dt"))
+            raw.write.mode("overwrite").partitionBy("dt").parquet(f"{raw_path}/{folder}")
             posts = po.filter_ads(po.flatten_decoded(decoded, ["msg_offset", "arrival_ts"]))
             tagged = (posts.withColumn("team_list", dic.team_list_expr(F.col("text"), by_topic))
                       .withColumn("teams", dic.teams_string(F.col("team_list"))))
@@ -210,9 +215,8 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
                       .withColumn("batch_time", F.current_timestamp())
                       .persist())
             try:
-                serving.replace_partitions(
-                    scored.select(*LIVE_COLUMNS, "batch_time", F.lit(batch_id).alias("batch")),
-                    serving_path, ["dt", "batch"])
+                (scored.select(*LIVE_COLUMNS, "batch_time").write.mode("overwrite")
+                 .partitionBy("dt").parquet(f"{serving_path}/{folder}"))
                 write_dated_archive(dated_rows(scored.select(
                     "id", "screen_name", "text", "followers", "created_at", "teams",
                     "prediction", "batch_time")), archive_path)
