@@ -76,3 +76,15 @@ def class_accuracy(scored: DataFrame) -> DataFrame:
     majority = (scored.groupBy("ArrDelayBucket").agg(F.count(F.lit(1)).alias("n"))
                 .select(F.max("n")).scalar())
     return total.select("rows", "accuracy", (majority / F.col("rows")).alias("majority_share"))
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views) stating what each job returns.
+
+ARRIVAL_DELAY_CLASSES_SQL = """
+SELECT FlightDate, Carrier, FlightNum, Origin, Dest, CRSDepTime, ArrDelay,
+       CASE WHEN ArrDelay IS NULL THEN NULL
+            WHEN ArrDelay < -15 THEN 0.0 WHEN ArrDelay < 0 THEN 1.0
+            WHEN ArrDelay < 30 THEN 2.0 ELSE 3.0 END AS ArrDelayBucket
+FROM flights
+"""

@@ -186,3 +186,11 @@ DISTINCT_TAIL_NUMBERS_SQL = """
 SELECT count(*) AS tail_numbers FROM (
   SELECT DISTINCT TailNum FROM flights WHERE TailNum IS DISTINCT FROM '')
 """
+
+TAIL_HISTORIES_SQL = """
+SELECT TailNum,
+       list({'Carrier': Carrier, 'FlightDate': FlightDate, 'FlightNum': FlightNum,
+             'Origin': Origin, 'Dest': Dest}
+            ORDER BY FlightDate, FlightNum, Origin, Dest, Carrier) AS Flights
+FROM flights GROUP BY TailNum
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fanpulse.plans import posts
 from fanpulse.plans.sentiment import saved_model
 from fanpulse.sources import tables as tb
 from fanpulse.streaming import jobs
@@ -75,3 +76,52 @@ def live_scoring_job(spark: SparkSession, base: str) -> DataFrame:
 def capture_topic_to_files(spark: SparkSession, base: str) -> DataFrame:
     run = jobs.StreamRun(spark, "capture_topic")
     return jobs.capture_topic(spark, _messages(spark, base), run)
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views) stating what each stream job
+# returns once the whole topic has been read.  Windows are 60-second tumbling
+# windows aligned to the epoch, on the post's creation time.
+
+def _windowed_posts_sql(seconds: int) -> str:
+    return f"""
+SELECT *, to_timestamp(floor(epoch(created_ts) / {seconds}) * {seconds}) AS window_start
+FROM ({posts.DECODE_MESSAGES_SQL}) WHERE created_ts IS NOT NULL
+"""
+
+
+POSTS_PER_WINDOW_SQL = f"""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, count(*) AS posts
+FROM ({_windowed_posts_sql(60)}) GROUP BY window_start
+"""
+
+AUTHOR_COUNTS_PER_WINDOW_SQL = f"""
+SELECT window_start, screen_name, count(*) AS posts
+FROM ({_windowed_posts_sql(60)}) GROUP BY window_start, screen_name
+"""
+
+TOP_AUTHORS_PER_WINDOW_SQL = f"""
+SELECT window_start, rank, screen_name, posts FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start
+                                    ORDER BY posts DESC, screen_name ASC NULLS LAST) AS INTEGER) AS rank
+  FROM ({AUTHOR_COUNTS_PER_WINDOW_SQL}))
+WHERE rank <= 5
+"""
+
+WATCHED_AUTHORS_PER_WINDOW_SQL = f"""
+SELECT window_start, screen_name, posts FROM ({AUTHOR_COUNTS_PER_WINDOW_SQL})
+WHERE posts > 1 OR starts_with(lower(screen_name), 'rm')
+"""
+
+WORD_FREQUENCY_PER_WINDOW_SQL = f"""
+SELECT window_start, word, count(*) AS count
+FROM (SELECT window_start, unnest(string_split(text, ' ')) AS word
+      FROM ({_windowed_posts_sql(60)}))
+GROUP BY window_start, word
+"""
+
+LIVE_TOPIC_COUNTS_SQL = f"""
+SELECT t.teams AS topic, count(*) AS counts
+FROM ({posts.TAG_TEAMS_SQL}) t JOIN ({posts.FILTER_ADS_SQL}) f USING (msg_offset)
+GROUP BY t.teams
+"""

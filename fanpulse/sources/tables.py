@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fanpulse import session as ss
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a table; Catalyst prunes columns and pushes filters into the scan."""
+    """Read a table; Catalyst prunes columns and pushes filters into the scan.
+
+    The session settings the jobs rely on (UTC time, adaptive execution) are
+    applied here, so a job gives the same dates whatever session it runs in.
+    """
+    ss.apply_job_conf(spark)
     return spark.read.parquet(table_path(base, name))
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from fanpulse.plans import archive, flights, posts, reports, roster, text
+from fanpulse.plans import archive, delays, flights, posts, reports, roster, streams, text
 
 CASES = [
     (posts.decode_messages, posts.DECODE_MESSAGES_SQL),
@@ -43,6 +43,14 @@ CASES = [
     (flights.distinct_tail_numbers, flights.DISTINCT_TAIL_NUMBERS_SQL),
     (roster.roster_records, roster.ROSTER_RECORDS_SQL),
     (roster.jobs_per_name, roster.JOBS_PER_NAME_SQL),
+    (flights.tail_histories, flights.TAIL_HISTORIES_SQL),
+    (delays.arrival_delay_classes, delays.ARRIVAL_DELAY_CLASSES_SQL),
+    (streams.live_topic_counts, streams.LIVE_TOPIC_COUNTS_SQL),
+    (streams.posts_per_window, streams.POSTS_PER_WINDOW_SQL),
+    (streams.author_counts_per_window, streams.AUTHOR_COUNTS_PER_WINDOW_SQL),
+    (streams.top_authors_per_window, streams.TOP_AUTHORS_PER_WINDOW_SQL),
+    (streams.watched_authors_per_window, streams.WATCHED_AUTHORS_PER_WINDOW_SQL),
+    (streams.word_frequency_per_window, streams.WORD_FREQUENCY_PER_WINDOW_SQL),
 ]
 
 
