@@ -88,3 +88,19 @@ SELECT FlightDate, Carrier, FlightNum, Origin, Dest, CRSDepTime, ArrDelay,
             WHEN ArrDelay < 30 THEN 2.0 ELSE 3.0 END AS ArrDelayBucket
 FROM flights
 """
+
+CATEGORY_INDEXES_SQL = """
+WITH v AS (
+  SELECT 'Carrier' AS "column", Carrier AS value FROM flights
+  UNION ALL SELECT 'DayOfMonth', CAST(DayOfMonth AS VARCHAR) FROM flights
+  UNION ALL SELECT 'DayOfWeek', CAST(DayOfWeek AS VARCHAR) FROM flights
+  UNION ALL SELECT 'DayOfYear', CAST(DayOfYear AS VARCHAR) FROM flights
+  UNION ALL SELECT 'Origin', Origin FROM flights
+  UNION ALL SELECT 'Dest', Dest FROM flights
+  UNION ALL SELECT 'Route', Origin || '-' || Dest FROM flights),
+c AS (SELECT "column", value, count(*) AS frequency FROM v GROUP BY "column", value)
+SELECT "column", value, frequency,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY frequency DESC, value ASC NULLS LAST) - 1
+            AS DOUBLE) AS "index"
+FROM c
+"""

@@ -194,3 +194,16 @@ SELECT TailNum,
             ORDER BY FlightDate, FlightNum, Origin, Dest, Carrier) AS Flights
 FROM flights GROUP BY TailNum
 """
+
+WEATHER_DELAY_PUBLISHABLE_SQL = """
+WITH edges AS (SELECT * FROM (VALUES (0, 0.0, 15.0), (1, 15.0, 30.0), (2, 30.0, 60.0),
+                                     (3, 60.0, 120.0), (4, 120.0, 240.0), (5, 240.0, 480.0),
+                                     (6, 480.0, 720.0), (7, 720.0, 1440.0)) e(bin, lower, upper)),
+w AS (SELECT WeatherDelay AS x FROM flights WHERE WeatherDelay > 0 AND NOT isnan(WeatherDelay)),
+counts AS (SELECT e.bin, e.lower, count(w.x) AS value
+           FROM edges e LEFT JOIN w ON w.x >= e.lower AND (w.x < e.upper OR (e.bin = 7 AND w.x <= e.upper))
+           GROUP BY e.bin, e.lower)
+SELECT CAST(1 AS INTEGER) AS "key",
+       list({'label': lower, 'value': value} ORDER BY bin) AS data
+FROM counts
+"""

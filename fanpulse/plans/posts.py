@@ -124,3 +124,29 @@ FROM p LEFT JOIN hits h ON p.msg_offset = h.msg_offset
 TRACKING_LIST_SQL = """
 SELECT DISTINCT topic, unnest(terms) AS term FROM tracked_terms
 """
+
+# Posts in English with the sorted distinct topics of every tracked term whose
+# words are all whole lower-cased tokens of the text.
+TRACK_FILTER_SQL = f"""
+WITH p AS ({DECODE_MESSAGES_SQL}),
+terms AS (SELECT DISTINCT topic, list_filter(string_split(lower(term), ' '), lambda w: w <> '') AS words
+          FROM (SELECT topic, unnest(terms) AS term FROM tracked_terms) WHERE term IS NOT NULL),
+tk AS (SELECT msg_offset, id,
+              list_transform(regexp_extract_all(text, '[@#]?[\\p{{L}}\\p{{N}}_]+'), lambda w: lower(w)) AS tokens
+       FROM p WHERE lang = 'en')
+SELECT tk.msg_offset, tk.id, list_sort(list_distinct(list(terms.topic))) AS matched_topics
+FROM tk JOIN terms ON len(terms.words) > 0 AND list_has_all(tk.tokens, terms.words)
+GROUP BY tk.msg_offset, tk.id
+"""
+
+RECENT_SEARCH_PER_TOPIC_SQL = f"""
+WITH p AS ({DECODE_MESSAGES_SQL}),
+m AS (SELECT DISTINCT ON (topic, p.id) unnest(t.matched_topics) AS topic, p.id, p.screen_name,
+             p.text, p.created_ts
+      FROM ({TRACK_FILTER_SQL}) t JOIN p USING (msg_offset))
+SELECT topic, rank, id, screen_name, text, created_ts FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY topic
+                                    ORDER BY created_ts DESC NULLS LAST, id DESC) AS INTEGER) AS rank
+  FROM m)
+WHERE rank <= 1000
+"""

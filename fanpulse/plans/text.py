@@ -89,3 +89,11 @@ SELECT NewIndex,
                 []) AS tokens
 FROM training_tweets
 """
+
+NOUN_MENTIONS_SQL = f"""
+WITH nn AS (SELECT list(word) AS words FROM lexicon WHERE pos_tag = 'NN')
+SELECT NewIndex,
+       coalesce(list_filter(regexp_extract_all({_STRIP_SQL}, '[\\p{{L}}\\p{{N}}_]+'),
+                            lambda w: list_contains(nn.words, w)), []) AS nouns
+FROM training_tweets, nn
+"""

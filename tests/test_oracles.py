@@ -51,6 +51,11 @@ CASES = [
     (streams.top_authors_per_window, streams.TOP_AUTHORS_PER_WINDOW_SQL),
     (streams.watched_authors_per_window, streams.WATCHED_AUTHORS_PER_WINDOW_SQL),
     (streams.word_frequency_per_window, streams.WORD_FREQUENCY_PER_WINDOW_SQL),
+    (text.noun_mentions, text.NOUN_MENTIONS_SQL),
+    (posts.track_filter, posts.TRACK_FILTER_SQL),
+    (posts.recent_search_per_topic, posts.RECENT_SEARCH_PER_TOPIC_SQL),
+    (delays.category_indexes, delays.CATEGORY_INDEXES_SQL),
+    (flights.weather_delay_publishable, flights.WEATHER_DELAY_PUBLISHABLE_SQL),
 ]
 
 
