@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fanpulse.plans import posts
+from fanpulse.plans import posts, text
 from fanpulse.plans.sentiment import saved_model
 from fanpulse.sources import tables as tb
 from fanpulse.streaming import jobs
@@ -125,3 +125,17 @@ SELECT t.teams AS topic, count(*) AS counts
 FROM ({posts.TAG_TEAMS_SQL}) t JOIN ({posts.FILTER_ADS_SQL}) f USING (msg_offset)
 GROUP BY t.teams
 """
+
+TRENDING_NOUNS_PER_WINDOW_SQL = f"""
+WITH nn AS (SELECT list(word) AS words FROM lexicon WHERE pos_tag = 'NN'),
+p AS (SELECT * FROM ({_windowed_posts_sql(20)}) WHERE NOT contains(text, 'https')),
+m AS (SELECT window_start,
+             unnest(list_filter(regexp_extract_all({text._STRIP_SQL.replace('SentimentText', 'text')},
+                                                   '[\\p{{L}}\\p{{N}}_]+'),
+                                lambda w: list_contains(nn.words, w))) AS word
+      FROM p, nn)
+SELECT window_start, word, count(*) AS mentions,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word ASC)
+            AS INTEGER) AS rank
+FROM m GROUP BY window_start, word
+"""

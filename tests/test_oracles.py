@@ -56,6 +56,7 @@ CASES = [
     (posts.recent_search_per_topic, posts.RECENT_SEARCH_PER_TOPIC_SQL),
     (delays.category_indexes, delays.CATEGORY_INDEXES_SQL),
     (flights.weather_delay_publishable, flights.WEATHER_DELAY_PUBLISHABLE_SQL),
+    (streams.trending_nouns_per_window, streams.TRENDING_NOUNS_PER_WINDOW_SQL),
 ]
 
 
