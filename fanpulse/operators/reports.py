@@ -120,6 +120,17 @@ def topic_sentiment(scored: DataFrame) -> DataFrame:
     return sentiment_counts(scored.groupBy(F.col("teams").alias("topic")))
 
 
+def topic_sentiment_membership(scored: DataFrame, tags: DataFrame) -> DataFrame:
+    """Posts, positives, negatives and positive share per single team.
+
+    A row counts once for every team whose tags occur in its text, and once
+    for `Some Team` when it names none, so two-team posts reach both teams.
+    """
+    from fanpulse.sources.tables import spread
+    rows = spread(scored.select("text", "prediction"))
+    return sentiment_counts(membership_topics(rows, tags).groupBy("topic"))
+
+
 def dedupe_serving_table(scored: DataFrame) -> DataFrame:
     """One row per id: the row written last (greatest batch_time).
 

@@ -48,6 +48,10 @@ def topic_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return rp.topic_sentiment(tb.scored_tweets(spark, base))
 
 
+def topic_sentiment_membership(spark: SparkSession, base: str) -> DataFrame:
+    return rp.topic_sentiment_membership(tb.scored_tweets(spark, base), tb.team_tags(spark, base))
+
+
 def sentiment_by_team_day(spark: SparkSession, base: str) -> DataFrame:
     return rp.sentiment_by_team_day(tb.scored_tweets(spark, base), tb.team_tags(spark, base))
 
@@ -105,6 +109,20 @@ topics AS (
 SELECT topic, count(*) AS counts FROM topics GROUP BY topic
 """
 
+TOPIC_SENTIMENT_MEMBERSHIP_SQL = """
+WITH s AS (SELECT row_number() OVER () AS rid, text, prediction FROM scored_tweets),
+hits AS (SELECT DISTINCT s.rid, t.topic FROM s JOIN team_tags t ON contains(s.text, t.tag)),
+topics AS (
+  SELECT h.topic, s.prediction FROM hits h JOIN s USING (rid)
+  UNION ALL
+  SELECT 'Some Team', prediction FROM s WHERE rid NOT IN (SELECT rid FROM hits)
+)
+SELECT topic, count(*) AS posts, count(*) FILTER (WHERE prediction = 1.0) AS positive,
+       count(*) FILTER (WHERE prediction = 0.0) AS negative,
+       count(*) FILTER (WHERE prediction = 1.0) / count(*) AS positive_share
+FROM topics GROUP BY topic
+"""
+
 DEDUPE_SERVING_TABLE_SQL = """
 SELECT DISTINCT ON (id) id, screen_name, text, followers, created_at, teams, prediction, batch_time
 FROM scored_tweets ORDER BY id, batch_time DESC

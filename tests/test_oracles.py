@@ -57,6 +57,7 @@ CASES = [
     (delays.category_indexes, delays.CATEGORY_INDEXES_SQL),
     (flights.weather_delay_publishable, flights.WEATHER_DELAY_PUBLISHABLE_SQL),
     (streams.trending_nouns_per_window, streams.TRENDING_NOUNS_PER_WINDOW_SQL),
+    (reports.topic_sentiment_membership, reports.TOPIC_SENTIMENT_MEMBERSHIP_SQL),
 ]
 
 
