@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CAUSE_COLUMNS = ["WeatherDelay", "CarrierDelay", "NASDelay", "SecurityDelay",
@@ -62,24 +62,60 @@ def monthly_flight_counts(flights: DataFrame) -> DataFrame:
             .select("Month", "Year", "total_flights").orderBy("Year", "Month"))
 
 
-def tail_histories(flights: DataFrame) -> DataFrame:
+def tail_histories(flights: DataFrame, hot_share: float = 0.001, min_hot_rows: int = 100_000,
+                   piece_rows: int = 250_000) -> DataFrame:
     """Per tail number, its flights sorted by date, number (as text), origin, dest, carrier.
 
-    One group is one aircraft's flights, so a group's list is bounded by how
-    often one plane flies; the null and empty tail numbers are the exception
-    and form one list each, which is what the report asks for.
+    An aircraft's own group is bounded by how often one plane flies, but the
+    null and empty tail numbers (or any other hot value) grow with the data.
+    Groups holding at least `hot_share` of all rows (and `min_hot_rows`) are
+    split into salted pieces of about `piece_rows` rows; each piece is
+    collected and sorted by its own task, and the hot group's final task only
+    merges already sorted runs.  There are at most 1 / `hot_share` hot groups,
+    so their piece counts are read once and compiled into the plan.  Rows of
+    other groups take one aggregation, which collects partial lists on the map
+    side; only rows of hot groups are shuffled a second time.
     """
-    sort_key = F.struct("FlightDate", "FlightNum", "Origin", "Dest", "Carrier")
-    hist = (flights.groupBy("TailNum")
+    from fanpulse.functions.dictionaries import collect_bounded
+    key = "TailNum"
+    sizes = flights.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.select(F.sum("_n")).scalar()
+    threshold = F.greatest(F.lit(float(min_hot_rows)), total * F.lit(hot_share))
+    hot = sizes.where(F.col("_n") >= threshold).select(
+        key, F.ceil(F.col("_n") / F.lit(piece_rows)).cast("long").alias("_pieces"))
+    pieces_of = dict(collect_bounded(hot, [key, "_pieces"], int(1 / hot_share) + 1))
+
+    sort_key = F.struct("FlightDate", "FlightNum", "Origin", "Dest", "Carrier").alias("_k")
+    hist = (flights.where(~_is_hot(key, pieces_of)).groupBy(key)
             .agg(F.sort_array(F.collect_list(sort_key)).alias("_s")))
+    if pieces_of:
+        n_pieces = F.lit(1).cast("long")
+        for value, n in pieces_of.items():
+            match = F.col(key).isNull() if value is None else F.col(key) == F.lit(value)
+            n_pieces = F.when(match, F.lit(n)).otherwise(n_pieces)
+        hot_rows = flights.where(_is_hot(key, pieces_of)).select(key, sort_key)
+        salt = F.pmod(F.xxhash64("_k"), n_pieces)
+        merged = (hot_rows.groupBy(key, salt.alias("_salt"))
+                  .agg(F.sort_array(F.collect_list("_k")).alias("_s"))
+                  .groupBy(key).agg(F.sort_array(F.flatten(F.collect_list("_s"))).alias("_s")))
+        hist = hist.unionByName(merged)
     return hist.select(
-        "TailNum",
+        key,
         F.transform("_s", lambda s: F.struct(
             s["Carrier"].alias("Carrier"), s["FlightDate"].alias("FlightDate"),
             s["FlightNum"].alias("FlightNum"), s["Origin"].alias("Origin"),
             s["Dest"].alias("Dest"))).alias("Flights"))
 
 
+def _is_hot(key: str, hot_values: dict) -> Column:
+    """True for rows whose key is one of the hot values (a null key included)."""
+    values = [v for v in hot_values if v is not None]
+    cond = F.col(key).isin(values) if values else F.lit(False)
+    if None in hot_values:
+        cond = cond | F.col(key).isNull()
+    return F.coalesce(cond, F.lit(False))
+
+
 def lateness_summary(flights: DataFrame) -> DataFrame:
     dep, arr = F.col("DepDelayMinutes"), F.col("ArrDelayMinutes")
     s = flights.agg(

@@ -201,3 +201,14 @@ def test_topic_catalogue(spark):
     assert sorted(r[0] for r in po.topic_catalogue(tracked).collect()) == ["A", "B", "C"]
     assert sorted(tuple(r) for r in po.tracking_list(tracked).collect()) == [("A", "@a"),
                                                                             ("B", "#b")]
+
+
+def test_tail_histories_split_hot_groups(spark, base):
+    from compare import assert_same, duck
+    from fanpulse.operators import flights as fo
+    from fanpulse.plans.flights import TAIL_HISTORIES_SQL
+    flights = spark.read.parquet(f"{base}/flights.parquet")
+    # Thresholds this low make the null and empty tail numbers (and busy
+    # aircraft) hot, so they go through the salted, merged path.
+    split = fo.tail_histories(flights, hot_share=0.002, min_hot_rows=5, piece_rows=4)
+    assert_same(split, duck(base), TAIL_HISTORIES_SQL)
