@@ -97,3 +97,38 @@ SELECT NewIndex,
                             lambda w: list_contains(nn.words, w)), []) AS nouns
 FROM training_tweets, nn
 """
+
+# Spark's standard English stop-word list (StopWordsRemover's default), in its
+# own order; the SQL below states the stop-word rule with it.
+ENGLISH_STOP_WORDS = """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself
+she her hers herself it its itself they them their theirs themselves what which who whom this
+that these those am is are was were be been being have has had having do does did doing a an
+the and but if or because as until while of at by for with about against between into through
+during before after above below to from up down in out on off over under again further then
+once here there when where why how all any both each few more most other some such no nor not
+only own same so than too very s t can will just don should now i'll you'll he'll she'll we'll
+they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're they're i've we've
+you've they've isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't won't
+wouldn't shan't shouldn't mustn't can't couldn't cannot could here's how's let's ought that's
+there's what's when's where's who's why's would
+""".split()
+
+_STOP_WORDS_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+REMOVE_STOP_WORDS_SQL = f"""
+SELECT NewIndex, list_filter(tokens, lambda t: NOT list_contains({_STOP_WORDS_SQL}, lower(t))) AS filtered
+FROM ({TOKENIZE_POSTS_SQL})
+"""
+
+STEM_TEXTS_SQL = f"""
+WITH toks AS (
+  SELECT NewIndex, list_filter(tokens, lambda t: NOT list_contains({_STOP_WORDS_SQL}, lower(t))) AS kept
+  FROM ({TOKENIZE_LETTERS_SQL})),
+u AS (SELECT NewIndex, unnest(kept) AS w, generate_subscripts(kept, 1) AS pos FROM toks),
+s AS (SELECT u.NewIndex, string_agg(coalesce(l.stem, u.w), ' ' ORDER BY u.pos) AS normalised
+      FROM u LEFT JOIN lexicon l ON l.word = u.w GROUP BY u.NewIndex)
+SELECT t.NewIndex, coalesce(s.normalised, '') AS normalised,
+       CAST(length(coalesce(s.normalised, '')) AS INTEGER) AS length
+FROM toks t LEFT JOIN s USING (NewIndex)
+"""

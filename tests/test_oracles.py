@@ -58,9 +58,15 @@ CASES = [
     (flights.weather_delay_publishable, flights.WEATHER_DELAY_PUBLISHABLE_SQL),
     (streams.trending_nouns_per_window, streams.TRENDING_NOUNS_PER_WINDOW_SQL),
     (reports.topic_sentiment_membership, reports.TOPIC_SENTIMENT_MEMBERSHIP_SQL),
+    (text.remove_stop_words, text.REMOVE_STOP_WORDS_SQL),
+    (text.stem_texts, text.STEM_TEXTS_SQL),
 ]
 
 
+def test_stated_stop_words_are_sparks(spark):
+    assert text.ENGLISH_STOP_WORDS == text.stop_word_list()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, sql, scale):
