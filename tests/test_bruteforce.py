@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from fanpulse.operators import posts as po
 from fanpulse.plans import archive, posts, text
 
@@ -155,3 +156,32 @@ def test_live_job_matches_batch_scoring(spark, base):
     assert spark_rows(got.select(*cols)) == spark_rows(batch.select(*cols))
     dt = got.select("msg_offset", "dt", "created_ts").collect()
     assert all(r["dt"] == r["created_ts"].date() for r in dt if r["created_ts"] is not None)
+
+
+@pytest.mark.parametrize("fraction", [0.001, 0.01, 0.3])
+def test_flight_sample_is_a_sub_multiset_of_the_right_size(spark, base, fraction):
+    import math
+    from collections import Counter
+    from fanpulse.plans import flights as fp
+    cols = ["FlightDate", "Carrier", "FlightNum", "TailNum", "Origin", "Dest", "DepDelay",
+            "ArrDelay"]
+    table = spark.read.parquet(f"{base}/flights.parquet").select(*cols)
+    sample = fp.flight_sample(spark, base, fraction=fraction, seed=7)
+    assert sample.columns == cols
+    got = Counter(spark_rows(sample))
+    have = Counter(spark_rows(table))
+    assert all(have[r] >= n for r, n in got.items())
+    n = sum(have.values())
+    size = sum(got.values())
+    assert abs(size - n * fraction) <= 3 * math.sqrt(n * fraction * (1 - fraction)) + 1
+    again = fp.flight_sample(spark, base, fraction=fraction, seed=7)
+    assert Counter(spark_rows(again)) == got
+
+
+def test_json_lines_scan_reads_back_every_post(spark, base):
+    from fanpulse.plans import posts
+    back = posts.json_lines_scan(spark, base)
+    decoded = posts.decode_messages(spark, base)
+    assert {"id", "text", "created_at", "user"} <= set(back.columns)
+    assert spark_rows(back.selectExpr("id", "text", "created_at", "user.screen_name")) == \
+        spark_rows(decoded.select("id", "text", "created_at", "screen_name"))
