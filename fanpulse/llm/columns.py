@@ -20,9 +20,9 @@ from fanpulse import session as ss
 SLICE_BYTES = 6 << 20
 
 
-def column(name: str):
-    """A column by its exact name, dots and spaces included."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def column(name: str, struct: str = ""):
+    """A column, or a field of a struct column, by its exact name, dots and spaces included."""
+    return F.col(f"{struct}." * bool(struct) + "`" + name.replace("`", "``") + "`")
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
@@ -40,7 +40,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
 
 
 def map_texts(df: DataFrame, text: str, keep: list[str], added: str,
-              make: Callable[..., list], also: list[str] | None = None) -> DataFrame:
+              make: Callable[..., list], also: list[str] | None = None,
+              slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """One row per input row: `row`, a struct of the kept columns, and the added ones.
 
     `make` gets a slice of texts (null stays null) and returns one array per
@@ -53,7 +54,7 @@ def map_texts(df: DataFrame, text: str, keep: list[str], added: str,
     names = fields.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=slice_bytes):
             made = [a if isinstance(a, pa.Array) else pa.array(a) for a in make(*part.columns[1:])]
             yield pa.RecordBatch.from_arrays([part.column("row"), *made], names=names)
 
@@ -109,7 +110,8 @@ def _encode(lists: pa.Array, trim: Callable[[pa.Array], pa.Array] = lambda a: a)
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the values within each pair of neighbouring bounds."""
-    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.result_type(values, np.int64))])[bounds])
+    kind = np.float64 if values.dtype.kind == "f" else np.int64
+    return np.diff(np.concatenate([np.zeros(1, kind), np.cumsum(values, dtype=kind)])[bounds])
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
