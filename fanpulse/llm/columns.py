@@ -63,7 +63,8 @@ def map_texts(df: DataFrame, text: str, keep: list[str], added: str,
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and each text's bounds in it; null is empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if not pa.types.is_large_binary(texts.type):
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
