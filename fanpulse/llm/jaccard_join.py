@@ -5,8 +5,8 @@ decides how partners are found:
 
 * Light: two small sets can only differ by one shingle, so each set looks up
   all its subsets with one shingle less.  A hit is a link; nothing is verified.
-* Heavy: sets that may differ by d shingles are dealt by hash into d + 1 blocks,
-  at least one of which is then equal in both.  Inverted lists by block content
+* Heavy: sets that may differ by d shingles are dealt by hash into more than d
+  blocks, some of which are then equal in both.  Inverted lists by block content
   are scanned, and each proposal is verified on the full sets.
 
 The boundary is the size from which enumerating subsets costs more than the
@@ -102,7 +102,8 @@ def signatures(texts: pa.Array, size: int, percent: int) -> list:
     own = np.searchsorted(starts, counts, side="right") - 1
     blocks, keys = np.zeros(len(counts), np.int64), []
     for band, used in ((own, own >= 0), (smallest, (smallest >= 0) & (smallest != own))):
-        n = np.where(used, most_changes(starts[np.minimum(band + 1, len(starts) - 1)] - 1, percent) + 1, 0)
+        changes = most_changes(starts[np.minimum(band + 1, len(starts) - 1)] - 1, percent)
+        n = np.where(used, changes + 1 + -(-changes // 6), 0)
         first = np.cumsum(n) - n
         content = np.zeros(int(n.sum()), np.uint64)
         inside = used[of]
@@ -110,8 +111,12 @@ def signatures(texts: pa.Array, size: int, percent: int) -> list:
         np.add.at(content, first[of[inside]] + place.astype(np.int64), cl.mix(values[inside]))
         row = np.repeat(np.arange(len(n)), n)
         label = (band[row].astype(np.uint64) << np.uint64(32)) + (np.arange(len(row)) - first[row]).astype(np.uint64)
-        keys.append((row, cl.mix(content + cl.mix(label))))
-        blocks += n
+        # n - changes blocks are equal in a linked pair; with fewer empty ones, a full one is among them.
+        full = content != 0
+        empty = np.bincount(row[~full], minlength=len(n))
+        listed = full | (empty >= n - changes)[row]
+        keys.append((row[listed], cl.mix(content + cl.mix(label))[listed]))
+        blocks += np.bincount(row[listed], minlength=len(n))
     row, key = (np.concatenate(x) for x in zip(*keys))
     return [counts, total.view(np.int64), _rows(subsets, np.where(light, counts, 0)),
             _rows(key[np.argsort(row, kind="stable")], blocks),
@@ -123,6 +128,23 @@ def full_sets(texts: pa.Array, size: int) -> list:
     return [fingerprints(values, bounds).view(np.int64), _rows(values, np.diff(bounds))]
 
 
+def plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches don't rule out that they are similar enough.
+
+    Every changed shingle changes one sketch byte at most, so none is lost.
+    """
+
+    def check(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in "xy")
+            good = (x != y).sum(1) * (100 + percent) <= batch.column("size").to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(good))
+
+    return (pairs.join(nodes.selectExpr("node AS a", "n_shingles AS m", "sketch AS x"), "a")
+            .join(nodes.selectExpr("node AS b", "n_shingles AS n", "sketch AS y"), "b")
+            .selectExpr("a", "b", "m + n AS size", "x", "y").mapInArrow(check, "a bigint, b bigint"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set fingerprints that are similar enough, by their full sets."""
 
@@ -143,8 +165,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def unsettled(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that share a list but no group, but for those whose sketches differ too much.
 
-    Every changed shingle changes one sketch byte at most, so no similar pair
-    is lost.  Long lists are compared part against part, each pair of parts in
+    Long lists are compared part against part, each pair of parts in
     a row of its own.
     """
     member = lists.join(groups, "node", "left").select(
@@ -205,17 +226,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     shared = entries.groupBy("block").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     lists = cl.stored(entries.join(shared, "block").select("block", "node", "hub"), "lists")
 
-    # Full sets are made again from one text each, and only for sets on a list with others.
-    wanted = cl.stored(nodes.join(lists.select("node").distinct(), "node", "left_semi").select(
-        F.col("key").alias("wanted_key"), F.col("node").alias("wanted")), "wanted")
-    again = texts.join(wanted.select("wanted_key").distinct(), texts["key"].eqNullSafe(F.col("wanted_key")), "left_semi")
-    full = cl.stored(cl.map_texts(again, "text", ["key"], f"node bigint, shingles {LIST}", lambda t: full_sets(t, size))
-                     .join(wanted, F.col("node") == F.col("wanted"), "left_semi")
-                     .select("node", "shingles").dropDuplicates(["node"]), "full-sets")
-
-    near_hub = verified(lists.where("node <> hub").selectExpr("node AS a", "hub AS b").distinct(), full, percent)
-    groups = connected_components(light.union(near_hub))
-    rest = verified(unsettled(lists, groups, nodes, percent), full, percent)
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Verify pairs on full sets, made again from one text for each set that a pair names."""
+        pairs = cl.stored(pairs, "pairs")
+        named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+        wanted = cl.stored(nodes.join(named, "node", "left_semi").select(
+            F.col("key").alias("wanted_key"), F.col("node").alias("wanted")), "wanted")
+        again = texts.join(wanted.select("wanted_key").distinct(), F.col("key").eqNullSafe(F.col("wanted_key")), "left_semi")
+        full = cl.map_texts(again, "text", ["key"], f"node bigint, shingles {LIST}", lambda t: full_sets(t, size))
+        return verified(pairs, cl.stored(full.join(wanted, F.col("node") == F.col("wanted"), "left_semi")
+                                         .select("node", "shingles").dropDuplicates(["node"]), "full-sets"), percent)
+
+    near_hub = plausible(lists.where("node <> hub").selectExpr("node AS a", "hub AS b").distinct(), nodes, percent)
+    groups = connected_components(light.union(similar(near_hub)))
+    rest = similar(unsettled(lists, groups, nodes, percent))
     groups = connected_components(groups.selectExpr("node AS a", "component AS b").union(rest))
 
     named = nodes.select("node", "key").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
