@@ -21,7 +21,7 @@ from fanpulse.sources import tables as tb
 
 CLOSED = 32             # groups of single words
 OPEN = 64               # groups of all other words
-NEARBY = 1 << 18        # most frequent words whose counts every task has at hand
+NEARBY = 1 << 21        # words at least as frequent as one in so many tokens are known to every task
 FIT_DOCUMENTS = 4000
 SMOOTH = 0.1            # added to each word's count
 SLICE = 16 << 20
@@ -108,9 +108,11 @@ def log_likelihood(docs: DataFrame, training: DataFrame, text: str = "text", kee
     """
     training = training.select(cl.column(text).alias("text"))
     counts = cl.stored(count_words(training), "word-counts")
-    head = counts.orderBy(F.desc("n"), "word").limit(NEARBY).toPandas()
-    lookup = Lookup(head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64))
     whole = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    # There can't be more than NEARBY such words, and in a large corpus there are far fewer.
+    head = counts.where(F.col("n") * NEARBY >= whole["n"]).toPandas().sort_values(
+        ["n", "word"], ascending=[False, True])
+    lookup = Lookup(head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64))
     singles = [int(w) for w in head["word"][:CLOSED * rn.GROUP]]
     rest = np.zeros((OPEN, 2))
     known = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
