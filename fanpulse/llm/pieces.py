@@ -28,6 +28,7 @@ SPACE, MARK = b" ", "▁".encode()
 STEP = np.uint64(0x100000001B3)
 BYTE_SCORE = -25.0      # log probability of a single byte, used where no piece fits
 TABLE_BITS = 20
+SLICE = 2 << 20         # bytes of text at once; a lattice takes many times its text
 
 
 class Pieces(NamedTuple):
@@ -224,7 +225,8 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
     names = keep or docs.columns
     seeded = docs.select(F.struct(*[cl.column(c) for c in names]).alias("row"), cl.column(text).alias("text"),
                          F.xxhash64(cl.column(key), F.lit(seed)).alias("seed"))
-    return cl.map_texts(seeded, "text", ["row"], "pieces array<int>", make, also=["seed"]).select("row.row", "pieces")
+    return cl.map_texts(seeded, "text", ["row"], "pieces array<int>", make, also=["seed"],
+                        slice_bytes=SLICE).select("row.row", "pieces")
 
 
 def decode(encoded: DataFrame, pieces: Pieces, column: str = "pieces") -> DataFrame:
