@@ -30,14 +30,14 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles.
 
-    Rows are numbered first, so that repeated and missing ids don't matter.
+    A row goes by the hash of all its columns, so that ids may be missing or
+    repeated; of rows that are equal throughout, one stays.
     """
-    numbered = cl.stored(docs.select(F.struct(*[cl.column(c) for c in docs.columns]).alias("row"),
-                                     cl.column("text").alias("text"), F.monotonically_increasing_id().alias("place")),
-                         "numbered")
-    first = similar_groups(numbered, "place", size=5, percent=80).where("key = component").select(
-        F.col("key").alias("place"))
-    return numbered.join(first, "place", "left_semi").select("row.*")
+    columns = [cl.column(c) for c in docs.columns]
+    keyed = docs.select(F.struct(*columns).alias("row"), cl.column("text").alias("text"),
+                        F.xxhash64(*columns).alias("key"))
+    first = similar_groups(keyed, "key", size=5, percent=80).where("key = component").select("key").distinct()
+    return keyed.select("row", "key").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -123,6 +123,11 @@ def signatures(texts: pa.Array, size: int, percent: int) -> list:
             pa.array([s.tobytes() for s in (sketch >> np.uint64(56)).astype(np.uint8).reshape(-1, SKETCH)], pa.binary())]
 
 
+def set_names(texts: pa.Array, size: int) -> list:
+    values, bounds = word_sets(texts, size)
+    return [np.diff(bounds), fingerprints(values, bounds).view(np.int64)]
+
+
 def full_sets(texts: pa.Array, size: int) -> list:
     values, bounds = word_sets(texts, size)
     return [fingerprints(values, bounds).view(np.int64), _rows(values, np.diff(bounds))]
@@ -210,19 +215,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     take part; a group of nothing else has a null component.
     """
     texts = docs.select(cl.column(key).alias("key"), cl.column(text).alias("text"))
-    found = cl.stored(cl.map_texts(
+    nodes = cl.stored(cl.map_texts(
         texts, "text", ["key"],
         f"n_shingles bigint, node bigint, subsets {LIST}, blocks {LIST}, sketch binary",
-        lambda t: signatures(t, size, percent)).select("row.key", "n_shingles", "node", "subsets", "blocks", "sketch"),
-        "signatures")
-    nodes = cl.stored(found.where("n_shingles > 0").groupBy("node").agg(
-        F.min("key").alias("key"), *[F.any_value(c).alias(c) for c in ("n_shingles", "subsets", "blocks", "sketch")]),
+        lambda t: signatures(t, size, percent)).where("n_shingles > 0").groupBy("node").agg(
+        F.min("row.key").alias("key"), *[F.any_value(c).alias(c) for c in ("n_shingles", "subsets", "blocks", "sketch")]),
         "sets")
 
     light = (nodes.select(F.col("node").alias("a"), F.explode("subsets").alias("b"))
              .join(nodes.select(F.col("node").alias("b")), "b").select("a", "b"))
 
-    entries = nodes.select("node", F.explode("blocks").alias("block"))
+    # Dealt once, for both the count and the join.
+    entries = nodes.select("node", F.explode("blocks").alias("block")).repartition("block")
     shared = entries.groupBy("block").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     lists = cl.stored(entries.join(shared, "block").select("block", "node", "hub"), "lists")
 
@@ -245,6 +249,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     named = nodes.select("node", "key").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("key").alias("lowest"))
     names = named.join(lowest, "component").select(F.col("node").alias("named"), "lowest")
+    found = cl.map_texts(texts, "text", ["key"], "n_shingles bigint, node bigint", lambda t: set_names(t, size)).select(
+        "row.key", "n_shingles", "node")
     return found.join(names, F.expr("node = named AND n_shingles > 0"), "left").select(
         "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("key")).alias("component"))
 

@@ -116,9 +116,8 @@ def score_quality(docs: DataFrame, text: str = "text", keep: list[str] | None =
         f"{3 ** i} * CASE WHEN {value} > {bad} THEN 0 WHEN {value} <= {good} THEN 1 ELSE 2 END"
         for i, (_, value, good, bad) in enumerate(RULES))
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 50 * n_words")
-    found = cl.stored(found.withColumn("base_failed", failed)
-                      .withColumn("votes", F.when(F.expr("n_words > 0"), F.expr(vote)).cast("int")),
-                      "quality")
+    found = found.withColumn("base_failed", failed).withColumn(
+        "votes", F.when(F.expr("n_words > 0"), F.expr(vote)).cast("int"))
     # At most 3 ** len(RULES) distinct rows of votes, however large the corpus.
     seen = found.where("votes IS NOT NULL").groupBy("votes").count().orderBy("votes").toPandas()
     codes = seen["votes"].to_numpy(dtype=np.int64)
