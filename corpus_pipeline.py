@@ -36,8 +36,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     columns = [cl.column(c) for c in docs.columns]
     keyed = docs.select(F.struct(*columns).alias("row"), cl.column("text").alias("text"),
                         F.xxhash64(*columns).alias("key"))
-    first = similar_groups(keyed, "key", size=5, percent=80).where("key = component").select("key").distinct()
-    return keyed.select("row", "key").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    first = cl.stored(similar_groups(keyed, "key", size=5, percent=80).where("key = component")
+                      .groupBy("key").count(), "first-of-group")
+    once, repeated = (cl.having(keyed.select("row", "key"), "key", first.where(n).select("key"))
+                      for n in ("count = 1", "count > 1"))
+    return once.union(repeated.dropDuplicates(["key"])).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -19,6 +19,9 @@ from fanpulse import session as ss
 # task's memory whatever the batch size; a longer text makes a slice alone.
 SLICE_BYTES = 6 << 20
 
+# Most keys of eight bytes that are sent to every task.
+BROADCAST_ROWS = 2_000_000
+
 
 def column(name: str, struct: str = ""):
     """A column, or a field of a struct column, by its exact name, dots and spaces included."""
@@ -165,3 +168,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = ss.run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def having(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in the one-column table `wanted`, null like any other value.
+
+    Up to BROADCAST_ROWS wanted keys go to every task, so that the rows, which
+    may hold long texts, stay where they are; more are joined by a shuffle.
+    """
+    wanted = wanted.toDF("wanted")
+    if wanted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    return df.join(wanted, F.col(key).eqNullSafe(F.col("wanted")), "left_semi")

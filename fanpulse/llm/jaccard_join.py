@@ -83,21 +83,27 @@ def fingerprints(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total
 
 
-def signatures(texts: pa.Array, size: int, percent: int) -> list:
-    """Number of shingles, fingerprint, light subsets, heavy block contents and sketch of each text's set."""
+def outlines(texts: pa.Array, size: int, percent: int) -> list:
+    """Number of shingles, fingerprint, light subsets and sketch of each text's set."""
     values, bounds = word_sets(texts, size)
     counts = np.diff(bounds)
     of = np.repeat(np.arange(len(counts)), counts)
     total = fingerprints(values, bounds)
     sketch = np.zeros(len(counts) * SKETCH, np.uint64)
     np.add.at(sketch, of * SKETCH + (cl.mix(values + np.uint64(2)) % np.uint64(SKETCH)).astype(np.int64), cl.mix(values))
-
-    limit = light_limit(percent)
     # A set with one shingle more than a small one must have enough for the pair to be linked.
-    light = (counts <= limit + 1) & (100 * (counts - 1) >= percent * counts) & (counts > 1)
+    light = (counts <= light_limit(percent) + 1) & (100 * (counts - 1) >= percent * counts) & (counts > 1)
     subsets = total[of[light[of]]] - cl.mix(values[light[of]])
+    return [counts, total.view(np.int64), _rows(subsets, np.where(light, counts, 0)),
+            pa.array([s.tobytes() for s in (sketch >> np.uint64(56)).astype(np.uint8).reshape(-1, SKETCH)], pa.binary())]
 
-    starts = bands(limit, percent, int(counts.max(initial=0)))
+
+def block_contents(texts: pa.Array, size: int, percent: int) -> list:
+    """Fingerprint and block contents of each text's set; a set for light partners only has none."""
+    values, bounds = word_sets(texts, size)
+    counts = np.diff(bounds)
+    of = np.repeat(np.arange(len(counts)), counts)
+    starts = bands(light_limit(percent), percent, int(counts.max(initial=0)))
     smallest = np.searchsorted(starts, -(-counts * percent // 100), side="right") - 1
     own = np.searchsorted(starts, counts, side="right") - 1
     blocks, keys = np.zeros(len(counts), np.int64), []
@@ -118,14 +124,7 @@ def signatures(texts: pa.Array, size: int, percent: int) -> list:
         keys.append((row[listed], cl.mix(content + cl.mix(label))[listed]))
         blocks += np.bincount(row[listed], minlength=len(n))
     row, key = (np.concatenate(x) for x in zip(*keys))
-    return [counts, total.view(np.int64), _rows(subsets, np.where(light, counts, 0)),
-            _rows(key[np.argsort(row, kind="stable")], blocks),
-            pa.array([s.tobytes() for s in (sketch >> np.uint64(56)).astype(np.uint8).reshape(-1, SKETCH)], pa.binary())]
-
-
-def set_names(texts: pa.Array, size: int) -> list:
-    values, bounds = word_sets(texts, size)
-    return [np.diff(bounds), fingerprints(values, bounds).view(np.int64)]
+    return [fingerprints(values, bounds).view(np.int64), _rows(key[np.argsort(row, kind="stable")], blocks)]
 
 
 def full_sets(texts: pa.Array, size: int) -> list:
@@ -215,18 +214,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     take part; a group of nothing else has a null component.
     """
     texts = docs.select(cl.column(key).alias("key"), cl.column(text).alias("text"))
-    nodes = cl.stored(cl.map_texts(
-        texts, "text", ["key"],
-        f"n_shingles bigint, node bigint, subsets {LIST}, blocks {LIST}, sketch binary",
-        lambda t: signatures(t, size, percent)).where("n_shingles > 0").groupBy("node").agg(
-        F.min("row.key").alias("key"), *[F.any_value(c).alias(c) for c in ("n_shingles", "subsets", "blocks", "sketch")]),
-        "sets")
+    found = cl.stored(cl.map_texts(
+        texts, "text", ["key"], f"n_shingles bigint, node bigint, subsets {LIST}, sketch binary",
+        lambda t: outlines(t, size, percent)).select("row.key", "n_shingles", "node", "subsets", "sketch"), "outlines")
+    nodes = cl.stored(found.where("n_shingles > 0").groupBy("node").agg(
+        F.min("key").alias("key"), *[F.any_value(c).alias(c) for c in ("n_shingles", "subsets", "sketch")]), "sets")
 
     light = (nodes.select(F.col("node").alias("a"), F.explode("subsets").alias("b"))
              .join(nodes.select(F.col("node").alias("b")), "b").select("a", "b"))
 
-    # Dealt once, for both the count and the join.
-    entries = nodes.select("node", F.explode("blocks").alias("block")).repartition("block")
+    # Each distinct set lists its blocks once; they are dealt once, for both the count and the join.
+    blocks = cl.map_texts(texts, "text", ["key"], f"node bigint, blocks {LIST}",
+                          lambda t: block_contents(t, size, percent)).where("size(blocks) > 0")
+    entries = blocks.groupBy("node").agg(F.any_value("blocks").alias("blocks")).select(
+        "node", F.explode("blocks").alias("block")).repartition("block")
     shared = entries.groupBy("block").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     lists = cl.stored(entries.join(shared, "block").select("block", "node", "hub"), "lists")
 
@@ -234,12 +235,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         """Verify pairs on full sets, made again from one text for each set that a pair names."""
         pairs = cl.stored(pairs, "pairs")
         named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-        wanted = cl.stored(nodes.join(named, "node", "left_semi").select(
-            F.col("key").alias("wanted_key"), F.col("node").alias("wanted")), "wanted")
-        again = texts.join(wanted.select("wanted_key").distinct(), F.col("key").eqNullSafe(F.col("wanted_key")), "left_semi")
+        wanted = cl.stored(nodes.join(named, "node", "left_semi").select("key", "node"), "wanted")
+        again = cl.having(texts, "key", wanted.select("key").distinct())
         full = cl.map_texts(again, "text", ["key"], f"node bigint, shingles {LIST}", lambda t: full_sets(t, size))
-        return verified(pairs, cl.stored(full.join(wanted, F.col("node") == F.col("wanted"), "left_semi")
-                                         .select("node", "shingles").dropDuplicates(["node"]), "full-sets"), percent)
+        return verified(pairs, cl.stored(cl.having(full, "node", wanted.select("node")).select("node", "shingles")
+                                         .dropDuplicates(["node"]), "full-sets"), percent)
 
     near_hub = plausible(lists.where("node <> hub").selectExpr("node AS a", "hub AS b").distinct(), nodes, percent)
     groups = connected_components(light.union(similar(near_hub)))
@@ -249,8 +249,6 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     named = nodes.select("node", "key").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("key").alias("lowest"))
     names = named.join(lowest, "component").select(F.col("node").alias("named"), "lowest")
-    found = cl.map_texts(texts, "text", ["key"], "n_shingles bigint, node bigint", lambda t: set_names(t, size)).select(
-        "row.key", "n_shingles", "node")
     return found.join(names, F.expr("node = named AND n_shingles > 0"), "left").select(
         "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("key")).alias("component"))
 
