@@ -10,35 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # How many JSON-string layers are peeled off at most.
 MAX_STRING_LAYERS = 3
 
-# The post fields the pipeline reads; anything else in the payload is ignored
-# when parsing but kept verbatim in the raw archive.
-POST_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("created_at", T.StringType()),
-    T.StructField("lang", T.StringType()),
-    T.StructField("user", T.StructType([
-        T.StructField("screen_name", T.StringType()),
-        T.StructField("followers_count", T.LongType()),
-    ])),
-    T.StructField("_corrupt", T.StringType()),
-])
-
 _STARTS_AS_STRING = r'^[ \t\n\r]*"'
-_ENDS_AS_STRING = r'"[ \t\n\r]*$'
+
+
+def is_one_value(value: Column) -> Column:
+    """True for text that is one complete JSON value with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
 
 
 def unwrap_string_layer(value: Column) -> Column:
     """Peel one JSON-string layer when the value is a valid JSON string literal.
 
-    Anything else, including a literal cut short, is returned unchanged.
+    Anything else, including a literal cut short or followed by more text, is
+    returned unchanged.
     """
-    is_literal = value.rlike(_STARTS_AS_STRING) & value.rlike(_ENDS_AS_STRING)
+    is_literal = value.rlike(_STARTS_AS_STRING) & is_one_value(value)
     return F.when(is_literal, F.coalesce(F.get_json_object(value, "$"), value)).otherwise(value)
 
 
@@ -53,43 +43,34 @@ def unwrap_payload(value: Column | str, layers: int = MAX_STRING_LAYERS) -> Colu
     return F.aggregate(steps, v, lambda acc, _: unwrap_string_layer(acc))
 
 
-def parse_post(payload: Column | str) -> Column:
-    """Parse post JSON text with the fixed post schema.
-
-    Text that is not one complete JSON object (cut short, say) keeps whatever
-    fields parsed before the fault, but its `_corrupt` field is set.
-    """
+def parse_object(payload: Column | str) -> Column:
+    """The JSON object in the text as a variant; null for anything but one complete object."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, POST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-
+    parsed = F.try_parse_json(p)
+    return F.when(is_one_value(p) & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
-def is_post(post: Column | str) -> Column:
-    """A parsed object is a post when it is complete and has an integer id and a text."""
-    p = F.col(post) if isinstance(post, str) else post
-    return F.coalesce(p["_corrupt"].isNull() & p["id"].isNotNull() & p["text"].isNotNull(),
-                      F.lit(False))
 
+def string_field(obj: Column, path: str) -> Column:
+    """A field as text; null when it is absent or has no text form."""
+    return F.try_variant_get(obj, path, "string")
 
-CORRUPT_FIELD = "_corrupt"
 
-# The fields a captured line yields, plus the quarantine field that receives the
-# text of anything that is not a JSON object.
-LINE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("created_at", T.StringType()),
-    T.StructField("user", T.StructType([T.StructField("screen_name", T.StringType())])),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
+def integer_field(obj: Column, path: str) -> Column:
+    """A field that is written as an integer; null for any other kind of value."""
+    whole = F.schema_of_variant(F.try_variant_get(obj, path, "variant")) == "BIGINT"
+    return F.when(whole, F.try_variant_get(obj, path, "bigint"))
 
 
-def parse_object(payload: Column | str, schema: T.StructType = LINE_SCHEMA) -> Column:
-    """Parse JSON text, routing anything that is not an object to the quarantine field."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+def post_fields(obj: Column) -> Column:
+    """The fields that the jobs read, each on its own: an odd one is null and spoils no other."""
+    return F.struct(
+        integer_field(obj, "$.id").alias("id"), string_field(obj, "$.text").alias("text"),
+        string_field(obj, "$.created_at").alias("created_at"), string_field(obj, "$.lang").alias("lang"),
+        F.struct(string_field(obj, "$.user.screen_name").alias("screen_name"),
+                 integer_field(obj, "$.user.followers_count").alias("followers_count")).alias("user"))
 
 
-def is_object(parsed: Column | str) -> Column:
-    """True when the text parsed as a JSON object."""
-    p = F.col(parsed) if isinstance(parsed, str) else parsed
-    return F.coalesce(p.isNotNull() & p[CORRUPT_FIELD].isNull(), F.lit(False))
+def is_post(obj: Column) -> Column:
+    """An object is a post when its id is an integer and its text a string."""
+    has_text = F.schema_of_variant(F.try_variant_get(obj, "$.text", "variant")) == "STRING"
+    return F.coalesce(integer_field(obj, "$.id").isNotNull() & has_text, F.lit(False))

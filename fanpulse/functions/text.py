@@ -91,6 +91,6 @@ def parse_created_at(created_at: Column | str) -> Column:
     """Post creation text to a UTC timestamp; null when it does not parse."""
     c = _col(created_at)
     return F.when(
-        c.rlike(DAY_NAME_PREFIX),
+        c.rlike(DAY_NAME_PREFIX) & c.contains(" +0000 "),
         F.try_to_timestamp(F.substring(c, 5, 1 << 20), F.lit(CREATED_AT_TAIL_FORMAT)),
     )

@@ -150,32 +150,20 @@ def cross_validate(train: DataFrame, num_trees: int = NUM_TREES, max_depth: int
     return cv_model.bestModel, rows
 
 
-def score(model: PipelineModel, table: DataFrame, text_col: str = TEXT_COL) -> DataFrame:
-    """Add `probability` (of positive) and `prediction` to any table with a text column.
+def score(model: PipelineModel, table: DataFrame, text_col: str = TEXT_COL,
+          prediction: str = "prediction", probability: str = "probability") -> DataFrame:
+    """Add the label and the probability of `positive` to any table with a text column.
 
-    The table's own columns are kept unchanged.
+    The table's own columns are kept unchanged; a table that has a column of
+    an output's name needs another name for the output.
     """
-    tmp = None
-    src = table
-    if text_col != TEXT_COL:
-        tmp = "_fp_input_text"
-        if TEXT_COL in table.columns:
-            src = table.withColumnRenamed(TEXT_COL, tmp)
-            text_source = F.col(text_col) if text_col in table.columns else F.col(tmp)
-        else:
-            text_source = F.col(text_col)
-        src = src.withColumn(TEXT_COL, text_source)
-    out = model.transform(src)
-    out = (out.withColumn("probability", vector_to_array(F.col(PROB_COL))[1])
-           .withColumn("prediction", F.col(PRED_COL)))
-    drop = INTERNAL_COLS[:]
-    if tmp is not None:
-        drop.append(TEXT_COL)
-        out = out.drop(*drop)
-        if TEXT_COL in table.columns:
-            out = out.withColumnRenamed(tmp, TEXT_COL)
-        return out.select(*table.columns, "probability", "prediction")
-    return out.drop(*drop).select(*table.columns, "probability", "prediction")
+    clash = {prediction, probability} & set(table.columns)
+    if clash:
+        raise ValueError(f"the table already has {sorted(clash)}; choose other output names")
+    own = F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("_row")
+    out = model.transform(table.select(own, F.col(f"`{text_col}`").alias(TEXT_COL)))
+    return out.select("_row.*", vector_to_array(F.col(PROB_COL))[1].alias(probability),
+                      F.col(PRED_COL).alias(prediction))
 
 
 # ---------------------------------------------------------------- artefacts

@@ -21,23 +21,9 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add `payload` (unwrapped JSON text), `post` (parsed struct) and `is_post`."""
     return (messages
             .withColumn("payload", msg.unwrap_payload(F.col(value_col)))
-            .withColumn("post", msg.parse_post("payload"))
-            .withColumn("is_post", msg.is_post("post")))
-
-
-def flatten_post(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Project the post struct to the flat post row (plus any `keep` columns)."""
-    keep = keep or []
-    return decoded.select(
-        *keep,
-        F.col("post.id").alias("id"),
-        F.col("post.user.screen_name").alias("screen_name"),
-        F.col("post.user.followers_count").alias("followers"),
-        F.col("post.text").alias("text"),
-        F.col("post.created_at").alias("created_at"),
-        tx.parse_created_at(F.col("post.created_at")).alias("created_ts"),
-        F.col("post.lang").alias("lang"),
-    )
+            .withColumn("_object", msg.parse_object("payload"))
+            .withColumn("post", msg.post_fields(F.col("_object")))
+            .withColumn("is_post", msg.is_post(F.col("_object"))).drop("_object"))
 
 
 def decode_posts(df: DataFrame, value_col: str = "value",

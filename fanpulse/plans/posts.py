@@ -77,10 +77,6 @@ def json_lines_scan(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.json(out)
 
 
-def with_created_ts(df: DataFrame) -> DataFrame:
-    return df.withColumn("created_ts", tx.parse_created_at("created_at"))
-
-
 # ------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views) stating what each job returns.
 
@@ -99,8 +95,9 @@ SELECT msg_offset, arrival_ts,
        TRY_CAST(json_extract(p, '$.user.followers_count') AS BIGINT) AS followers,
        json_extract_string(p, '$.text') AS text,
        json_extract_string(p, '$.created_at') AS created_at,
-       timezone('UTC', try_strptime(json_extract_string(p, '$.created_at'),
-                                    '%a %b %d %H:%M:%S %z %Y')) AS created_ts,
+       CASE WHEN contains(json_extract_string(p, '$.created_at'), ' +0000 ')
+            THEN timezone('UTC', try_strptime(json_extract_string(p, '$.created_at'),
+                                              '%a %b %d %H:%M:%S %z %Y')) END AS created_ts,
        json_extract_string(p, '$.lang') AS lang
 FROM j
 WHERE json_type(p) = 'OBJECT' AND json_type(p, '$.id') IN ('UBIGINT', 'BIGINT')

@@ -23,7 +23,7 @@ def latest_for_team(spark: SparkSession, base: str, team: str = "River Otters",
 
 
 def latest_for_team_min_followers(spark: SparkSession, base: str, team: str = "River Otters",
-                                  min_followers: int = 100, k: int = rp.LATEST_K) -> DataFrame:
+                                  min_followers: int = 0, k: int = rp.LATEST_K) -> DataFrame:
     return rp.latest_for_team_min_followers(tb.scored_tweets(spark, base), team,
                                             min_followers, k)
 
@@ -149,7 +149,7 @@ FROM m ORDER BY created_ts DESC NULLS LAST, id DESC, batch_time DESC LIMIT {k}
 
 LATEST_POSITIVE_SQL = _latest_sql("prediction = 1.0")
 LATEST_FOR_TEAM_SQL = _latest_sql("teams = 'River Otters'")
-LATEST_FOR_TEAM_MIN_FOLLOWERS_SQL = _latest_sql("teams = 'River Otters' AND followers >= 100")
+LATEST_FOR_TEAM_MIN_FOLLOWERS_SQL = _latest_sql("teams = 'River Otters' AND followers >= 0")
 
 SENTIMENT_BY_TEAM_DAY_SQL = f"""
 WITH latest AS (

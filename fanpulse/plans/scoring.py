@@ -12,7 +12,6 @@ from fanpulse.operators import reports as rp
 from fanpulse.plans.archive import capture_posts
 from fanpulse.plans.sentiment import saved_model
 from fanpulse.sinks import json_files as jf
-from fanpulse.sinks import serving
 from fanpulse.sources import tables as tb
 
 SCORED_CAPTURE_SCHEMA = ("file_path string, line_no int, id bigint, screen_name string, "
@@ -31,9 +30,7 @@ def score_capture_files(spark: SparkSession, base: str, path: str | None = None)
     scored = score_capture(tb.capture_lines(spark, base), saved_model(spark, base))
     out = path or ss.run_dir(spark, "scored_capture")
     jf.write_json_lines(scored, out, mode="overwrite")
-    return jf.read_json_lines(spark, out).selectExpr(
-        *[f"CAST({c.split()[0]} AS {c.split()[1]}) AS {c.split()[0]}"
-          for c in SCORED_CAPTURE_SCHEMA.split(", ")])
+    return jf.read_json_lines(spark, out, SCORED_CAPTURE_SCHEMA)
 
 
 def score_day(messages: DataFrame, tags: DataFrame, model, day) -> DataFrame:
@@ -49,8 +46,9 @@ def daily_scoring_run(spark: SparkSession, base: str, day: str | None = None,
                       serving_path: str | None = None) -> DataFrame:
     """Score day D, replace that day in the serving table, and report per-topic sentiment.
 
-    Only D's partition is rewritten, so a rerun of the same day leaves the
-    table as it was.  The day defaults to the newest arrival day.
+    Only D's folder is rewritten, so a rerun of the same day leaves the table as
+    it was, and one that finds no posts empties the day.  The day defaults to
+    the newest arrival day.
     """
     messages = tb.tweet_messages(spark, base)
     if day is None:
@@ -58,11 +56,11 @@ def daily_scoring_run(spark: SparkSession, base: str, day: str | None = None,
     model = saved_model(spark, base)
     scored = score_day(messages, tb.team_tags(spark, base), model, day)
     out = serving_path or ss.run_dir(spark, "serving")
-    serving.replace_partitions(
-        scored.select("msg_offset", "id", "screen_name", "text", "followers", "created_at",
-                      "teams", "prediction", F.col("arrival_ts").alias("batch_time"), "dt"),
-        out, ["dt"])
-    written = spark.read.parquet(out).where(F.col("dt") == F.lit(day).cast("date"))
+    rows = scored.select("msg_offset", "id", "screen_name", "text", "followers", "created_at",
+                         "teams", "prediction", F.col("arrival_ts").alias("batch_time"))
+    folder = f"{out}/dt={day}"
+    rows.write.mode("overwrite").parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
     # The report (one row per teams value) is checkpointed to the shared folder,
     # so it stays valid after a later run replaces the day's files.
     ss.ensure_checkpoint_dir(spark)
@@ -81,8 +79,3 @@ def daily_scoring_summary(spark: SparkSession, base: str, day: str | None = None
 def day_report(day_rows: DataFrame) -> DataFrame:
     """Posts, positives and negatives per teams value."""
     return (rp.sentiment_counts(day_rows.groupBy("teams")).drop("positive_share"))
-
-
-def day_summary(day_rows: DataFrame) -> DataFrame:
-    """The day's total, positive and negative counts."""
-    return rp.sentiment_summary(day_rows)

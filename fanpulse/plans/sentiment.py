@@ -126,13 +126,10 @@ def save_and_reload_model(spark: SparkSession, base: str) -> DataFrame:
     path = sm.publish_model(spark, model, root)
     reloaded = sm.load_model(path)
     test = data.where(F.col("split") == "test")
-    before = sm.score(model, test).select(
-        "key", sm.TEXT_COL, F.col("prediction").alias("prediction_before"),
-        F.col("probability").alias("probability_before"))
-    after = sm.score(reloaded, before)
-    return after.select(F.col("key").alias("NewIndex"), "prediction_before",
-                        F.col("prediction").alias("prediction_after"),
-                        "probability_before", F.col("probability").alias("probability_after"))
+    before = sm.score(model, test.select("key", sm.TEXT_COL), prediction="prediction_before",
+                      probability="probability_before")
+    after = sm.score(reloaded, before, prediction="prediction_after", probability="probability_after")
+    return after.select(F.col("key").alias("NewIndex"), "prediction_before", "prediction_after")
 
 
 def retrain(spark: SparkSession, training: DataFrame, model_root: str):

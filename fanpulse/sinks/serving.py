@@ -51,11 +51,6 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Append rows to a partitioned Parquet table."""
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Rewrite exactly the partitions present in `df`; others are untouched.
 

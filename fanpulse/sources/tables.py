@@ -58,17 +58,13 @@ def lexicon(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the cluster when it arrives in fewer splits than cores.
+    """Deal the rows out to as many tasks as `spark.fanpulse.inputTasks` asks for.
 
-    CPU-heavy row work (JSON decoding, tokenizing, substring tagging) on an
-    input of one or two large splits would otherwise run in one or two tasks.
-    A large input already has many splits and is returned unchanged, so no
-    shuffle is added at scale.
+    Off unless that is set: it shuffles the whole input, which only pays where
+    heavy row work (JSON decoding, tagging) meets a table of a few large files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get("spark.fanpulse.inputTasks", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_serving(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -18,7 +18,8 @@ from fanpulse.functions import dictionaries as dic
 from fanpulse.functions import text as tx
 from fanpulse.models import sentiment as sm
 from fanpulse.operators import posts as po
-from fanpulse.plans.archive import dated_rows, write_dated_archive
+from fanpulse.plans.archive import write_raw_archive
+from fanpulse.sinks import json_files as jf
 from fanpulse.sinks import serving
 from fanpulse.sources.tables import spread
 
@@ -165,8 +166,10 @@ def score_stream(spark: SparkSession, messages: DataFrame, tags: DataFrame, mode
     return spark.read.parquet(run.out)
 
 
-LIVE_COLUMNS = ["msg_offset", "id", "screen_name", "text", "followers", "created_at",
-                "created_ts", "teams", "team_list", "prediction", "dt"]
+LIVE_SCHEMA = ("msg_offset bigint, id bigint, screen_name string, text string, followers bigint, "
+               "created_at string, created_ts timestamp, teams string, team_list array<string>, "
+               "prediction double, dt date")
+LIVE_COLUMNS = [c.split()[0] for c in LIVE_SCHEMA.split(", ")]
 
 
 def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame, model,
@@ -179,47 +182,43 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
     score, append to the serving table and write the dated gzip archive.
 
     Each micro-batch is decoded once, persisted, and fanned out to the three
-    sinks.  The raw archive and the serving table get one folder per batch,
-    `batch=<run>-<id>/dt=<day>/`, written with a plain overwrite of that folder:
-    replaying a batch after a restart rewrites it instead of doubling it, and
-    the run tag (derived from the checkpoint) keeps a fresh checkpoint's batch
-    ids from touching an earlier run's folders.  The model is loaded once by the
-    caller and reused by every batch.  With `reset`, the job writes a fresh
-    serving table version and starts from a new checkpoint.
+    sinks, all laid out as dt=<day>/batch=<run>-<id>/.  Days come from the
+    data, so a batch replayed after a restart replaces exactly its own folders.
+    The serving table has versions, each with a checkpoint of its own: a run
+    goes on with the newest, and one with `reset` starts a new, empty one.  The
+    model is loaded once by the caller and reused by every batch.
     """
     import hashlib
-    serving_path = serving_path or f"{run.root}/serving"
+    root = serving_path or f"{run.root}/serving"
     archive_path = archive_path or f"{run.root}/archive"
     raw_path = raw_path or f"{run.root}/raw"
-    checkpoint = run.checkpoint
-    if reset:
-        version = serving.version_name()
-        serving_path = f"{serving_path}/{version}"
-        checkpoint = f"{checkpoint}-{version}"
+    table = None if reset else serving.current_version(spark, root)
+    if table is None:
+        table = f"{root}/{serving.version_name()}"
+        spark.createDataFrame([], f"{LIVE_SCHEMA}, batch string").write.partitionBy("dt", "batch").parquet(table)
+    checkpoint = f"{run.checkpoint}/{table.rsplit('/', 1)[1]}"
     run_tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]
     by_topic = dic.teams_by_tag(tags)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch={run_tag}-{batch_id:09d}"
+        name = f"{run_tag}-{batch_id:09d}"
         decoded = po.with_decoded(spread(batch)).persist()
         try:
-            raw = decoded.select("msg_offset", "arrival_ts", "payload", "is_post",
-                                 F.when(F.col("is_post"), F.col("post.id")).alias("id"),
-                                 F.to_date("arrival_ts").alias("dt"))
-            raw.write.mode("overwrite").partitionBy("dt").parquet(f"{raw_path}/{folder}")
+            write_raw_archive(decoded.select(
+                "msg_offset", "arrival_ts", "payload", "is_post",
+                F.when(F.col("is_post"), F.col("post.id")).alias("id"),
+                F.to_date("arrival_ts").alias("dt")), raw_path, name)
             posts = po.filter_ads(po.flatten_decoded(decoded, ["msg_offset", "arrival_ts"]))
             tagged = (posts.withColumn("team_list", dic.team_list_expr(F.col("text"), by_topic))
                       .withColumn("teams", dic.teams_string(F.col("team_list"))))
             scored = (sm.score(model, tagged)
                       .withColumn("dt", F.to_date(F.coalesce("created_ts", "arrival_ts")))
-                      .withColumn("batch_time", F.current_timestamp())
-                      .persist())
+                      .withColumn("batch", F.lit(name)).persist())
             try:
-                (scored.select(*LIVE_COLUMNS, "batch_time").write.mode("overwrite")
-                 .partitionBy("dt").parquet(f"{serving_path}/{folder}"))
-                write_dated_archive(dated_rows(scored.select(
-                    "id", "screen_name", "text", "followers", "created_at", "teams",
-                    "prediction", "batch_time")), archive_path)
+                serving.replace_partitions(scored.select(*LIVE_COLUMNS, "batch"), table, ["dt", "batch"])
+                jf.replace_json_partitions(scored.select(
+                    "id", "screen_name", "text", "followers", "created_at", "teams", "prediction",
+                    "arrival_ts", F.to_date("arrival_ts").alias("dt"), "batch"), archive_path, ["dt", "batch"])
             finally:
                 scored.unpersist()
         finally:
@@ -228,13 +227,13 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
     q = _start(messages.writeStream.foreachBatch(per_batch), checkpoint, available_now,
                trigger_seconds)
     _run(q, available_now, minutes)
-    return spark.read.parquet(serving_path).select(*LIVE_COLUMNS)
+    return spark.read.schema(f"{LIVE_SCHEMA}, batch string").parquet(table).select(*LIVE_COLUMNS)
 
 
 def capture_topic(spark: SparkSession, messages: DataFrame, run: StreamRun,
                   max_slices: int = 10, slice_seconds: int = 5,
                   available_now: bool = True) -> DataFrame:
-    """Capture the topic into text files, one file per slice, one line per message.
+    """Capture the topic into text files, one folder per slice, one line per message.
 
     Each slice writes its lines exactly as received, plus a small manifest of
     (msg_offset, line) used to check the capture; a replayed slice replaces its
@@ -246,7 +245,7 @@ def capture_topic(spark: SparkSession, messages: DataFrame, run: StreamRun,
                                                               F.col("value").alias("line"))
         rows = rows.persist()
         try:
-            rows.select("line").coalesce(1).write.mode("overwrite").text(
+            rows.select("line").write.mode("overwrite").text(
                 f"{run.out}/text/slice={batch_id}")
             rows.write.mode("overwrite").parquet(f"{run.out}/manifest/slice={batch_id}")
         finally:

@@ -41,17 +41,20 @@ def kafka_messages(spark: SparkSession, bootstrap: str, topic: str,
         F.col("value").cast("string").alias("value"))
 
 
-def file_messages(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def file_messages(spark: SparkSession, path: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay message files (Parquet) as a stream, oldest file first.
 
     `path` may name a folder or a single file; a single file is read through a
-    glob filter on its folder, since a file source watches folders.
+    glob filter on its folder, since a file source watches folders.  A batch
+    takes all files that have arrived, unless the caller sets a limit.
     """
     folder, glob = path.rstrip("/"), None
     if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, glob = os.path.dirname(path.rstrip("/")), os.path.basename(path.rstrip("/"))
-    r = (spark.readStream.schema(MESSAGE_SCHEMA)
-         .option("maxFilesPerTrigger", str(max_files_per_trigger)))
+    r = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
         r = r.option("pathGlobFilter", glob)
     return r.parquet(folder)
@@ -69,7 +72,7 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def landing_lines(spark: SparkSession, root: str, max_files_per_trigger: int = 10,
+def landing_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                   glob: str = "*.jsonl", relative_to: str | None = None) -> DataFrame:
     """Lines of the files under a landing folder as a stream, oldest file first.
 
@@ -80,8 +83,8 @@ def landing_lines(spark: SparkSession, root: str, max_files_per_trigger: int = 1
     base = qualified(spark, relative_to or os.path.dirname(root.rstrip("/")))
     files = (spark.readStream.format("text").option("wholetext", "true")
              .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", str(max_files_per_trigger))
              .option("latestFirst", "false")
+             .options(**({"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}))
              .load(root)
              .select(F.col("_metadata.file_path").alias("_fp"),
                      F.col("_metadata.file_modification_time").alias("file_mtime"), "value"))
