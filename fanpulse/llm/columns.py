@@ -17,7 +17,7 @@ from fanpulse import session as ss
 
 # Texts are worked on in slices of about this many bytes, which bounds a
 # task's memory whatever the batch size; a longer text makes a slice alone.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 
 # Most keys of eight bytes that are sent to every task.
 BROADCAST_ROWS = 2_000_000
@@ -40,6 +40,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
             to = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        # Else a worker, which serves many tasks, keeps all that its largest batch took.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(df: DataFrame, text: str, keep: list[str], added: str,
