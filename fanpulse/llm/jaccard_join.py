@@ -40,6 +40,16 @@ def most_changes(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return size * (100 - percent) // percent
 
 
+def spare_blocks(changes):
+    """Blocks dealt beyond the possible changes: so many are equal in a linked pair."""
+    return 1 + (changes + 5) // 6
+
+
+def enough_shared(size: str, percent: int) -> str:
+    """SQL: whether `shared` blocks are enough for a pair whose smaller set has that size."""
+    return f"2 * shared >= 1 + ({size} * {100 - percent} div {percent} + 5) div 6"
+
+
 def light_limit(percent: int) -> int:
     """The largest size of the smaller set for which subsets are enumerated.
 
@@ -109,7 +119,7 @@ def block_contents(texts: pa.Array, size: int, percent: int) -> list:
     blocks, keys = np.zeros(len(counts), np.int64), []
     for band, used in ((own, own >= 0), (smallest, (smallest >= 0) & (smallest != own))):
         changes = most_changes(starts[np.minimum(band + 1, len(starts) - 1)] - 1, percent)
-        n = np.where(used, changes + 1 + -(-changes // 6), 0)
+        n = np.where(used, changes + spare_blocks(changes), 0)
         first = np.cumsum(n) - n
         content = np.zeros(int(n.sum()), np.uint64)
         inside = used[of]
@@ -117,10 +127,11 @@ def block_contents(texts: pa.Array, size: int, percent: int) -> list:
         np.add.at(content, first[of[inside]] + place.astype(np.int64), cl.mix(values[inside]))
         row = np.repeat(np.arange(len(n)), n)
         label = (band[row].astype(np.uint64) << np.uint64(32)) + (np.arange(len(row)) - first[row]).astype(np.uint64)
-        # n - changes blocks are equal in a linked pair; with fewer empty ones, a full one is among them.
+        # n - changes blocks are equal in a linked pair.  Where under half as many are
+        # empty, half of them are full; elsewhere the empty ones are listed too.
         full = content != 0
         empty = np.bincount(row[~full], minlength=len(n))
-        listed = full | (empty >= n - changes)[row]
+        listed = full | (2 * empty >= n - changes)[row]
         keys.append((row[listed], cl.mix(content + cl.mix(label))[listed]))
         blocks += np.bincount(row[listed], minlength=len(n))
     row, key = (np.concatenate(x) for x in zip(*keys))
@@ -133,7 +144,7 @@ def full_sets(texts: pa.Array, size: int) -> list:
 
 
 def plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sketches don't rule out that they are similar enough.
+    """The pairs (a, b, shared blocks) that blocks and sketches don't rule out.
 
     Every changed shingle changes one sketch byte at most, so none is lost.
     """
@@ -146,6 +157,7 @@ def plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     return (pairs.join(nodes.selectExpr("node AS a", "n_shingles AS m", "sketch AS x"), "a")
             .join(nodes.selectExpr("node AS b", "n_shingles AS n", "sketch AS y"), "b")
+            .where(enough_shared("least(m, n)", percent))
             .selectExpr("a", "b", "m + n AS size", "x", "y").mapInArrow(check, "a bigint, b bigint"))
 
 
@@ -167,7 +179,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def unsettled(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a list but no group, but for those whose sketches differ too much.
+    """Pairs (a, b) that share enough lists but no group, and whose sketches don't differ too much.
 
     Long lists are compared part against part, each pair of parts in
     a row of its own.
@@ -198,9 +210,12 @@ def unsettled(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: in
                     if near.any():
                         found = node[rest][near]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.minimum(found, node[i])), pa.array(np.maximum(found, node[i]))], ["a", "b"])
+                            [pa.array(np.minimum(found, node[i])), pa.array(np.maximum(found, node[i])),
+                             pa.array(np.minimum(size[rest][near], size[i]))], ["a", "b", "size"])
 
-    return meeting.select("p", "q", "members").mapInArrow(compare, "a bigint, b bigint").distinct()
+    return (meeting.select("p", "q", "members").mapInArrow(compare, "a bigint, b bigint, size bigint")
+            .groupBy("a", "b", "size").agg(F.count("*").alias("shared"))
+            .where(enough_shared("size", percent)).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3,
@@ -241,7 +256,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         return verified(pairs, cl.stored(cl.having(full, "node", wanted.select("node")).select("node", "shingles")
                                          .dropDuplicates(["node"]), "full-sets"), percent)
 
-    near_hub = plausible(lists.where("node <> hub").selectExpr("node AS a", "hub AS b").distinct(), nodes, percent)
+    near_hub = plausible(lists.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).agg(
+        F.count("*").alias("shared")), nodes, percent)
     groups = connected_components(light.union(similar(near_hub)))
     rest = similar(unsettled(lists, groups, nodes, percent))
     groups = connected_components(groups.selectExpr("node AS a", "component AS b").union(rest))
