@@ -89,9 +89,9 @@ def test_forest_bars_and_reload(spark, base):
     assert auc["auc"] >= 0.70
     acc = sentiment.holdout_accuracy(spark, base).first()
     assert acc["accuracy"] >= 0.65
-    rt = sentiment.save_and_reload_model(spark, base).collect()
-    assert rt and all(r["prediction_before"] == r["prediction_after"] and
-                      r["probability_before"] == r["probability_after"] for r in rt)
+    rt = sentiment.save_and_reload_model(spark, base)
+    assert rt.columns == ["NewIndex", "prediction_before", "prediction_after"]
+    assert rt.count() and not rt.where("prediction_before <> prediction_after").count()
 
 
 def test_score_table_keeps_columns_and_handles_null_text(spark, base):
