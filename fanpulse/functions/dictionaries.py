@@ -1,11 +1,10 @@
 """Small hand-kept dictionaries turned into literal expressions.
 
-Team tags, tracked terms and the word lexicon are caller-supplied tables of a
-few dozen to a few hundred rows.  They are read once on the driver with a hard
-size check and compiled into the plan as literals, so matching a post against
-them is a projection evaluated where the post already is: no join, no
-shuffle, and nothing that grows with the post volume.  A dictionary past the
-limit is refused rather than shipped to every task.
+Team tags and tracked terms are usually tables of a few dozen to a few hundred
+rows.  Such a table is read once on the driver and compiled into the plan as
+literals, so matching a post against it is a projection evaluated where the
+post already is: no join and no shuffle.  Only a table that `fits` is treated
+so; `fanpulse.operators.posts` joins a larger one.
 """
 
 from __future__ import annotations
@@ -30,6 +29,11 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def fits(df: DataFrame, limit: int = MAX_DICTIONARY_ROWS) -> bool:
+    """Whether a dictionary is small enough to be compiled into a plan."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def collect_bounded(df: DataFrame, columns: list[str],
                     limit: int = MAX_DICTIONARY_ROWS) -> list[tuple]:
     """Rows of a small dictionary table, refusing one larger than `limit`."""
@@ -105,32 +109,3 @@ def matched_topics_expr(tokens: Column, terms: dict[str, list[list[str]]]) -> Co
     if not parts:
         return tx.empty_string_array()
     return F.coalesce(F.array_compact(F.array(*parts)), tx.empty_string_array())
-
-
-def lexicon_words(lexicon: DataFrame, pos_tag: str) -> list[str]:
-    """Words of the lexicon carrying one part-of-speech tag."""
-    rows = collect_bounded(lexicon.where(F.col("pos_tag") == pos_tag), ["word"])
-    return sorted({w for (w,) in rows if w is not None})
-
-
-def lexicon_stems(lexicon: DataFrame) -> dict[str, str]:
-    """word -> stem for every lexicon word."""
-    return {w: s for w, s in collect_bounded(lexicon, ["word", "stem"])
-            if w is not None and s is not None}
-
-
-def keep_words_expr(tokens: Column, words: list[str]) -> Column:
-    """Tokens that equal (case-sensitively) one of `words`, order and repeats kept."""
-    if not words:
-        return tx.empty_string_array()
-    return F.filter(tokens, lambda t: t.isin(words))
-
-
-def stem_expr(tokens: Column, stems: dict[str, str]) -> Column:
-    """Replace each token by its stem when the lexicon has it."""
-    if not stems:
-        return tokens
-    keys = sorted(stems)
-    lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                               F.array(*[F.lit(stems[k]) for k in keys]))
-    return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lookup, t), t))

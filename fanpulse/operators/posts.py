@@ -1,7 +1,9 @@
 """Operators on the message stream and on decoded posts.
 
 Each takes and returns DataFrames and works unchanged on a batch table or a
-streaming DataFrame; none of them shuffles.
+streaming DataFrame.  None of them shuffles, unless a dictionary of tags or
+terms is too large to be compiled into the plan: it is then joined, which a
+streaming DataFrame can't do outside `foreachBatch`.
 """
 
 from __future__ import annotations
@@ -67,13 +69,48 @@ def filter_ads(posts: DataFrame, marker: str = "https") -> DataFrame:
     return posts.where(~F.col("text").contains(marker))
 
 
+# Leading characters of a tag on which a large tag dictionary is joined.
+TAG_START = 3
+
+
+def _teams_by_join(texts: DataFrame, tags: DataFrame) -> DataFrame:
+    """`team_list` of each `_text` naming a team; slices of the text meet the tags that start so."""
+    text = F.col("_text")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    slices = [F.transform(starts, lambda i: F.substring(text, i, n)) for n in range(1, TAG_START + 1)]
+    keyed = tags.where("tag IS NOT NULL AND topic IS NOT NULL").select(
+        "tag", "topic", F.substring("tag", 1, TAG_START).alias("_start"))
+    return (texts.select("_text", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *slices))).alias("_start"))
+            .join(keyed, "_start").where(text.contains(F.col("tag")))
+            .groupBy("_text").agg(F.array_sort(F.collect_set("topic")).alias("team_list")))
+
+
+def with_team_list(posts: DataFrame, tags: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add `team_list`, the sorted distinct topics of the tags found in the text."""
+    if posts.isStreaming or dic.fits(tags):
+        return posts.withColumn("team_list", dic.team_list_expr(F.col(text_col), dic.teams_by_tag(tags)))
+    keyed = posts.drop("team_list").withColumn("_text", F.coalesce(text_col, F.lit("")))
+    return (keyed.join(_teams_by_join(keyed.select("_text").distinct(), tags), "_text", "left").drop("_text")
+            .withColumn("team_list", F.coalesce("team_list", tx.empty_string_array())))
+
+
 def tag_teams(posts: DataFrame, tags: DataFrame, text_col: str = "text",
               no_team: str = tx.NO_TEAM) -> DataFrame:
     """Add `team_list` (sorted distinct topics of tags found in the text) and `teams`."""
-    by_topic = dic.teams_by_tag(tags)
-    return (posts
-            .withColumn("team_list", dic.team_list_expr(F.col(text_col), by_topic))
-            .withColumn("teams", dic.teams_string(F.col("team_list"), no_team)))
+    return with_team_list(posts, tags, text_col).withColumn(
+        "teams", dic.teams_string(F.col("team_list"), no_team))
+
+
+def _topics_by_join(texts: DataFrame, tracked: DataFrame) -> DataFrame:
+    """`matched_topics` of each `_text` with a match; a term meets the texts that hold its longest word."""
+    words = F.array_distinct(F.filter(F.split(F.lower("term"), " "), lambda w: w != ""))
+    terms = (tracking_list(tracked).where(F.col("topic").isNotNull()).select("topic", words.alias("_words"))
+             .where(F.size("_words") > 0)
+             .withColumn("_word", F.array_max(F.transform("_words", lambda w: F.struct(F.length(w), w.alias("w"))))["w"]))
+    return (texts.withColumn("_tokens", F.array_distinct(tx.track_tokens(F.col("_text"))))
+            .select("_text", "_tokens", F.explode("_tokens").alias("_word"))
+            .join(terms, "_word").where(F.forall("_words", lambda w: F.array_contains("_tokens", w)))
+            .groupBy("_text").agg(F.array_sort(F.collect_set("topic")).alias("matched_topics")))
 
 
 def track_filter(posts: DataFrame, tracked: DataFrame, languages: list[str] | None = None,
@@ -83,16 +120,16 @@ def track_filter(posts: DataFrame, tracked: DataFrame, languages: list[str] | No
     A term matches when each of its lower-cased words is a whole token of the
     lower-cased text, tokens being `[@#]?` followed by a word run.
     """
-    languages = ["en"] if languages is None else languages
+    spoken = posts.where(F.col("lang").isin(["en"] if languages is None else languages))
+    if not posts.isStreaming and not dic.fits(tracked):
+        keyed = spoken.withColumn("_text", F.col(text_col))
+        return keyed.join(_topics_by_join(keyed.select("_text").distinct(), tracked), "_text").drop("_text")
     terms = dic.terms_by_topic(tracked)
     # The tokens are bound once per row (as a lambda variable) and every term
     # test reads that binding, so the regular expression runs once per post.
     matched = dic.let(tx.track_tokens(F.col(text_col)),
                       lambda tokens: dic.matched_topics_expr(tokens, terms))
-    return (posts
-            .where(F.col("lang").isin(languages))
-            .withColumn("matched_topics", matched)
-            .where(F.size("matched_topics") > 0))
+    return spoken.withColumn("matched_topics", matched).where(F.size("matched_topics") > 0)
 
 
 def tracking_list(tracked: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.functions import dictionaries as dic
 from fanpulse.functions import text as tx
+from fanpulse.operators.posts import with_team_list
 
 REPORT_COLUMNS = ["id", "screen_name", "text", "followers", "created_at", "teams"]
 
@@ -82,10 +83,9 @@ def topic_counts(scored: DataFrame) -> DataFrame:
 
 def membership_topics(scored: DataFrame, tags: DataFrame, text_col: str = "text") -> DataFrame:
     """One row per (row, mentioned team); `Some Team` for rows naming none."""
-    by_topic = dic.teams_by_tag(tags)
-    topics = dic.let(dic.team_list_expr(F.col(text_col), by_topic),
+    topics = dic.let(F.col("team_list"),
                      lambda tl: F.when(F.size(tl) > 0, tl).otherwise(F.array(F.lit(tx.NO_TEAM))))
-    return scored.withColumn("topic", F.explode(topics))
+    return with_team_list(scored, tags, text_col).withColumn("topic", F.explode(topics)).drop("team_list")
 
 
 def topic_counts_membership(scored: DataFrame, tags: DataFrame) -> DataFrame:

@@ -57,10 +57,15 @@ def sentiment_by_team_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_serving_table(spark: SparkSession, base: str) -> DataFrame:
-    """The compacted serving table, published as a new complete table version."""
+    """The compacted serving table, published as a new complete table version.
+
+    Where `spark.fanpulse.servingTable` names the versioned table that reports
+    read, the version goes there and takes effect with their next run.
+    """
     from fanpulse.sinks import serving
     compacted = rp.dedupe_serving_table(tb.scored_tweets(spark, base))
-    return serving.publish_version(spark, compacted, "serving_compacted")
+    return serving.publish_version(spark, compacted, "serving_compacted",
+                                   spark.conf.get("spark.fanpulse.servingTable", None))
 
 
 def running_stored_total(spark: SparkSession, base: str) -> DataFrame:

@@ -32,9 +32,9 @@ def _hashed(spark: SparkSession, base: str, buckets: int) -> DataFrame:
 
 def _explode_vector(df: DataFrame, vec: str, value: str) -> DataFrame:
     """(bucket, value) rows for the non-zero entries of a vector column."""
-    return (df.select("*", F.posexplode(vector_to_array(F.col(vec))).alias("bucket", value))
-            .where(F.col(value) != 0)
-            .withColumn("bucket", F.col("bucket").cast("int")))
+    entries = F.transform(vector_to_array(F.col(vec)),
+                          lambda x, i: F.struct(i.cast("int").alias("bucket"), x.alias(value)))
+    return df.select("*", F.inline(F.filter(entries, lambda e: e[value] != 0)))
 
 
 def hashed_term_frequency(spark: SparkSession, base: str,

@@ -1,6 +1,7 @@
 """Text preparation jobs over the labelled training posts.
 
-All are projections of column expressions: one row out per row in, no shuffle.
+One row out per row in.  Most are projections of column expressions; those that
+need the lexicon join it.
 """
 
 from __future__ import annotations
@@ -8,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanpulse.functions import dictionaries as dic
 from fanpulse.functions import text as tx
+from fanpulse.operators.words import look_up_tokens
 from fanpulse.sources import tables as tb
 
 
@@ -48,21 +49,21 @@ def remove_stop_words(spark: SparkSession, base: str,
 
 def noun_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Singular common nouns (lexicon tag NN) among the word runs of stripped text."""
-    nouns = dic.lexicon_words(tb.lexicon(spark, base), "NN")
-    t = tb.training_tweets(spark, base)
+    nouns = tb.lexicon(spark, base).where("pos_tag = 'NN'").select("word", F.col("word").alias("value"))
     runs = tx.word_runs(tx.strip_markup("SentimentText"))
-    return t.select("NewIndex", dic.keep_words_expr(runs, nouns).alias("nouns"))
+    return look_up_tokens(tb.read_table(spark, base, "training_tweets"), runs, nouns, ["NewIndex"],
+                          others_stay=False).withColumnRenamed("found", "nouns")
 
 
 def stem_texts(spark: SparkSession, base: str,
                stop_words: list[str] | None = None) -> DataFrame:
     """Letter tokens minus stop words, each replaced by its lexicon stem, rejoined."""
-    stems = dic.lexicon_stems(tb.lexicon(spark, base))
+    stems = tb.lexicon(spark, base).select("word", F.col("stem").alias("value"))
     words = stop_words if stop_words is not None else stop_word_list()
-    t = tb.training_tweets(spark, base)
     kept = remove_stop_words_expr(tx.letter_tokens("SentimentText"), words)
-    normalised = F.array_join(dic.stem_expr(kept, stems), " ")
-    return (t.select("NewIndex", normalised.alias("normalised"))
+    stemmed = look_up_tokens(tb.read_table(spark, base, "training_tweets"), kept, stems, ["NewIndex"],
+                             others_stay=True)
+    return (stemmed.select("NewIndex", F.array_join("found", " ").alias("normalised"))
             .withColumn("length", F.length("normalised").cast("int")))
 
 

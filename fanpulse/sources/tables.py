@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse import session as ss
+from fanpulse.sinks.serving import current_version
 
 
 def table_path(base: str, name: str) -> str:
@@ -26,7 +27,18 @@ def tweet_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scored_tweets(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "scored_tweets")
+    """The serving table.
+
+    Where `spark.fanpulse.servingTable` names a versioned table, its newest
+    complete version is read; before there is one, or without the setting, the
+    table in the folder.
+    """
+    root = spark.conf.get("spark.fanpulse.servingTable", None)
+    newest = current_version(spark, root) if root else None
+    if newest is None:
+        return read_table(spark, base, "scored_tweets")
+    ss.apply_job_conf(spark)
+    return read_serving(spark, newest)
 
 
 def training_tweets(spark: SparkSession, base: str) -> DataFrame:

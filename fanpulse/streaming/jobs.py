@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse import session as ss
-from fanpulse.functions import dictionaries as dic
 from fanpulse.functions import text as tx
 from fanpulse.models import sentiment as sm
 from fanpulse.operators import posts as po
+from fanpulse.operators.words import with_tag
 from fanpulse.plans.archive import write_raw_archive
 from fanpulse.sinks import json_files as jf
 from fanpulse.sinks import serving
@@ -28,6 +28,8 @@ WINDOW_SECONDS = 60
 TREND_WINDOW_SECONDS = 20
 # The live job's batch interval and run time.
 BATCH_SECONDS = 20
+# Micro-batches after which a counting job merges its partial counts.
+MERGE_EVERY = 100
 RUN_MINUTES = 5
 
 
@@ -48,11 +50,38 @@ def _run(query, available_now: bool, minutes: float | None) -> None:
         query.stop()
 
 
-def run_partial_counts(stream: DataFrame, keys: list, out: str, checkpoint: str,
+def _batch_folders(spark: SparkSession, out: str) -> dict[int, str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(out)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in found]
+    return {int(n.split("=")[1]): f"{out}/{n}" for n in names if n.startswith("batch_id=")}
+
+
+def _summed(spark: SparkSession, out: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Counts of every batch up to one: the newest merged table and the partial counts after it."""
+    merged = serving.current_version(spark, f"{out}/merged")
+    done = int(merged.rsplit("=", 1)[1]) if merged else -1
+    later = [path for n, path in sorted(_batch_folders(spark, out).items())
+             if n > done and (upto is None or n <= upto)]
+    return spark.read.parquet(*([merged] if merged else []), *later).groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+def run_partial_counts(stream: DataFrame, keys: list[str], out: str, checkpoint: str,
                        available_now: bool = True, trigger_seconds: int | None = None,
-                       minutes: float | None = None) -> None:
-    """Write per-batch counts by `keys` under out/batch_id=N/ (replaced on replay)."""
+                       minutes: float | None = None, merge_every: int = MERGE_EVERY) -> None:
+    """Write per-batch counts by `keys` under out/batch_id=N/ (replaced on replay).
+
+    Every `merge_every` batches, the counts so far are merged into one table,
+    out/merged/v=<last batch>/, so that a reader never sums more partial counts
+    than that.  The running batch may be replayed and is never among them; a
+    merge that did not finish is ignored and made anew.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark, last = batch.sparkSession, batch_id - 1
+        if batch_id and batch_id % merge_every == 0:
+            target = f"{out}/merged/v={last:012d}"
+            if serving.current_version(spark, f"{out}/merged") != target:
+                _summed(spark, out, keys, last).write.mode("overwrite").parquet(target)
         (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
@@ -61,8 +90,8 @@ def run_partial_counts(stream: DataFrame, keys: list, out: str, checkpoint: str,
 
 
 def merged_counts(spark: SparkSession, out: str, keys: list[str], name: str) -> DataFrame:
-    """Sum the partial counts of every finished batch."""
-    return spark.read.parquet(out).groupBy(*keys).agg(F.sum("n").cast("bigint").alias(name))
+    """The counts of every finished batch, summed."""
+    return _summed(spark, out, keys).withColumnRenamed("n", name)
 
 
 def _windowed(posts: DataFrame, seconds: int) -> DataFrame:
@@ -95,7 +124,7 @@ def preview(stream: DataFrame, rows: int = 20, trigger_seconds: int | None = Non
 def live_topic_counts(spark: SparkSession, messages: DataFrame, tags: DataFrame,
                       run: StreamRun, **kw) -> DataFrame:
     posts = po.tag_teams(po.filter_ads(po.decode_messages(messages)), tags)
-    run_partial_counts(posts, [F.col("teams").alias("topic")], run.out, run.checkpoint, **kw)
+    run_partial_counts(posts.select(F.col("teams").alias("topic")), ["topic"], run.out, run.checkpoint, **kw)
     return merged_counts(spark, run.out, ["topic"], "counts")
 
 
@@ -141,11 +170,9 @@ def trending_nouns_per_window(spark: SparkSession, messages: DataFrame, lexicon:
                               run: StreamRun, seconds: int = TREND_WINDOW_SECONDS,
                               **kw) -> DataFrame:
     from pyspark.sql import Window
-    nouns = dic.lexicon_words(lexicon, "NN")
     posts = _windowed(po.filter_ads(po.decode_messages(messages)), seconds)
-    mentions = posts.select(
-        "window_start",
-        F.explode(dic.keep_words_expr(tx.word_runs(tx.strip_markup("text")), nouns)).alias("word"))
+    runs = posts.select("window_start", F.explode(tx.word_runs(tx.strip_markup("text"))).alias("word"))
+    mentions = with_tag(runs, lexicon, "NN")
     run_partial_counts(mentions, ["window_start", "word"], run.out, run.checkpoint, **kw)
     counts = merged_counts(spark, run.out, ["window_start", "word"], "mentions")
     w = Window.partitionBy("window_start").orderBy(F.col("mentions").desc(), F.col("word").asc())
@@ -198,7 +225,6 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
         spark.createDataFrame([], f"{LIVE_SCHEMA}, batch string").write.partitionBy("dt", "batch").parquet(table)
     checkpoint = f"{run.checkpoint}/{table.rsplit('/', 1)[1]}"
     run_tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]
-    by_topic = dic.teams_by_tag(tags)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"{run_tag}-{batch_id:09d}"
@@ -209,9 +235,7 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
                 F.when(F.col("is_post"), F.col("post.id")).alias("id"),
                 F.to_date("arrival_ts").alias("dt")), raw_path, name)
             posts = po.filter_ads(po.flatten_decoded(decoded, ["msg_offset", "arrival_ts"]))
-            tagged = (posts.withColumn("team_list", dic.team_list_expr(F.col("text"), by_topic))
-                      .withColumn("teams", dic.teams_string(F.col("team_list"))))
-            scored = (sm.score(model, tagged)
+            scored = (sm.score(model, po.tag_teams(posts, tags))
                       .withColumn("dt", F.to_date(F.coalesce("created_ts", "arrival_ts")))
                       .withColumn("batch", F.lit(name)).persist())
             try:

@@ -36,6 +36,22 @@ def test_live_counts_equal_batch_after_restart(spark, base):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_merged_counts_equal_batch(spark, base):
+    folder, msgs = _split_messages(spark, base, 6)
+    run = jobs.StreamRun(spark, "t_merge", root=tempfile.mkdtemp(prefix="fanpulse-run-"))
+    got = jobs.posts_per_window(spark, file_messages(spark, folder, 1), run, 60, merge_every=2)
+    batches = len([d for d in os.listdir(run.out) if d.startswith("batch_id=")])
+    merged = sorted(os.listdir(f"{run.out}/merged"))
+    assert merged == [f"v={n - 1:012d}" for n in range(2, batches, 2)] and len(merged) > 1
+    posts = po.decode_messages(msgs).where(F.col("created_ts").isNotNull())
+    want = spark_rows(posts.groupBy(F.window("created_ts", "60 seconds").alias("w")).count()
+                      .select("w.start", "w.end", "count"))
+    assert spark_rows(got) == want
+    # A merge that was cut short has no _SUCCESS file: the counts come from what it was made of.
+    os.remove(f"{run.out}/merged/{merged[-1]}/_SUCCESS")
+    assert spark_rows(jobs.merged_counts(spark, run.out, ["window_start", "window_end"], "posts")) == want
+
+
 def test_windows_equal_batch(spark, base):
     folder, msgs = _split_messages(spark, base)
     run = jobs.StreamRun(spark, "t_win", root=tempfile.mkdtemp(prefix="fanpulse-run-"))
