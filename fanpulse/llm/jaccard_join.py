@@ -13,8 +13,8 @@ The boundary is the size from which enumerating subsets costs more than the
 list entries and the verification of a set.
 
 A list of similar documents is not expanded into its pairs.  Its members are
-compared with one hub per group already found; only members that then still lie
-in different groups are compared with each other.
+compared with a few hubs among them; only members that then still lie in
+different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from fanpulse.sources import tables as tb
 
 LIST = "array<bigint>"
 SKETCH = 256    # bytes that sum up a set, for ruling out pairs
+HUBS = 4        # members of a list with which all others are compared first
 PART = 1024     # members of a list that are compared with each other at once
 
 
@@ -178,6 +179,14 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint"))
 
 
+def hub_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b, shared blocks) of a list's members with its hubs; two hubs of a list meet once."""
+    return (lists.select("node", "hubs", F.explode(F.array_distinct("hubs")).alias("hub"))
+            .where("node <> hub AND (node > hub OR NOT array_contains(hubs, node))")
+            .groupBy(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
+            .agg(F.count("*").alias("shared")))
+
+
 def unsettled(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that share enough lists but no group, and whose sketches don't differ too much.
 
@@ -243,8 +252,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
                           lambda t: block_contents(t, size, percent)).where("size(blocks) > 0")
     entries = blocks.groupBy("node").agg(F.any_value("blocks").alias("blocks")).select(
         "node", F.explode("blocks").alias("block")).repartition("block")
-    shared = entries.groupBy("block").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    lists = cl.stored(entries.join(shared, "block").select("block", "node", "hub"), "lists")
+    # Hubs are the first in orders that hold for all lists, so that similar documents share them; with
+    # one order only, an outlier that comes first would leave its whole group to pairwise comparison.
+    hubs = F.array(*[F.min_by("node", F.xxhash64("node", F.lit(order))) for order in range(HUBS)])
+    shared = entries.groupBy("block").agg(hubs.alias("hubs"), F.count("*").alias("n")).where("n > 1")
+    lists = cl.stored(entries.join(shared, "block").select("block", "node", "hubs"), "lists")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Verify pairs on full sets, made again from one text for each set that a pair names."""
@@ -256,8 +268,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         return verified(pairs, cl.stored(cl.having(full, "node", wanted.select("node")).select("node", "shingles")
                                          .dropDuplicates(["node"]), "full-sets"), percent)
 
-    near_hub = plausible(lists.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).agg(
-        F.count("*").alias("shared")), nodes, percent)
+    near_hub = plausible(hub_pairs(lists), nodes, percent)
     groups = connected_components(light.union(similar(near_hub)))
     rest = similar(unsettled(lists, groups, nodes, percent))
     groups = connected_components(groups.selectExpr("node AS a", "component AS b").union(rest))
