@@ -1,13 +1,15 @@
-"""Main text of web pages, from the container that the pages of a host agree on.
+"""Article text of web pages, from the container that the pages of a host agree on.
 
 Each page scores its containers and votes for one, named by its path of tags
 and classes with the numbers taken out.  The path with the most votes on a
-host is then used for all its pages, so that a page with little text, or with
-an odd long block, is still cut where its siblings are.
+host is then used for all its pages.  An article may well reach beyond it, so
+text outside is left out only where it belongs to the host's template: in a
+container beside the chosen one that says the same on most of its pages.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from typing import NamedTuple
@@ -20,6 +22,7 @@ from fanpulse.llm import columns as cl
 from fanpulse.sources import tables as tb
 
 SPLITS = 32     # parts into which the pages of each host are dealt
+ALIKE = 3       # different pages that must say the same in a container for it to be template
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
@@ -41,6 +44,9 @@ DROPPED_WORDS = frozenset("""ad ads advert adverts advertisement banner breadcru
     toolbar widget contentinfo complementary discussion masthead""".split())
 
 
+BESIDE = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64())]))
+
+
 class Block(NamedTuple):
     path: tuple[str, ...]   # names of the containers around it, outermost first
     text: str
@@ -115,25 +121,54 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def best_container(blocks: list[Block], share: float = 0.6) -> str | None:
-    """The path of the innermost container that holds most of the page's unlinked text."""
+    """The path of the innermost container that holds most of the page's unlinked text.
+
+    Inside an `article` or `main` element, it is that element.
+    """
     score: dict[tuple[str, ...], int] = {}
     for path, text, links in blocks:
         for depth in range(len(path) + 1):
             score[path[:depth]] = score.get(path[:depth], 0) + max(0, len(text) - 2 * links)
     total = score.get((), 0)
     good = [path for path, n in score.items() if n and n >= share * total]
-    return ">".join(max(good, key=lambda p: (len(p), score[p], p))) if good else None
+    if not good:
+        return None
+    best = max(good, key=lambda p: (len(p), score[p], p))
+    whole = next((i + 1 for i, name in enumerate(best) if name.split(".")[0] in ("article", "main")), len(best))
+    return ">".join(best[:whole])
+
+
+def belongs(path: tuple[str, ...], container: tuple[str, ...]) -> bool:
+    """Whether a block lies inside the container, or directly in one around it."""
+    return all(a == b for a, b in zip(path, container))
 
 
-def container_text(blocks: list[Block], path: str | None) -> str:
-    """The blocks inside the containers of that path, or inside the page's own best one."""
-    for wanted in (path, best_container(blocks)):
-        if wanted is not None:
-            names = tuple(wanted.split(">")) if wanted else ()
-            inside = [b.text for b in blocks if b.path[:len(names)] == names]
-            if inside:
-                return "\n".join(inside)
-    return ""
+def digest(texts: list[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(texts).encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def page_vote(page: str) -> dict:
+    """The page's best container, a hash of its text, and a hash for each container beside it."""
+    blocks = page_blocks(page)
+    path = best_container(blocks)
+    if path is None:
+        return {"path": None, "main": None, "beside": []}
+    best = tuple(path.split(">")) if path else ()
+    beside: dict[tuple[str, ...], list[str]] = {}
+    for b in blocks:
+        if not belongs(b.path, best):
+            beside.setdefault(b.path, []).append(b.text)
+    main = digest([b.text for b in blocks if belongs(b.path, best)]) if beside else None
+    return {"path": path, "main": main, "beside": [{"path": ">".join(p), "text": digest(t)} for p, t in beside.items()]}
+
+
+def article_text(blocks: list[Block], path: str | None, template: list[str] | None) -> str:
+    """All blocks but those in the host's template containers, unless nothing else is there."""
+    if template:
+        names = tuple(path.split(">")) if path else ()
+        left_out = {tuple(t.split(">")) for t in template}
+        blocks = [b for b in blocks if b.path not in left_out or names and belongs(b.path, names)] or blocks
+    return "\n".join(b.text for b in blocks)
 
 
 def extract_text(pages: DataFrame, page: str = "html", url: str = "url",
@@ -141,29 +176,40 @@ def extract_text(pages: DataFrame, page: str = "html", url: str = "url",
     """`row` (the kept columns), `text` and the host's `path` for each page.
 
     A null or empty page, or one without article text, gives an empty text.
-    A page whose address names no host stands for itself, and so does one on
-    which the host's path leads nowhere.  Repeated rows count as so many votes.
+    A page whose address names no host stands for itself.  Repeated rows count
+    as so many votes, but pages with the same main text don't show a template.
     """
     host = F.nullif(F.lower(F.regexp_extract(cl.column(url), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     sited = pages.select(F.struct(*[cl.column(c) for c in keep or pages.columns]).alias("row"),
                          cl.column(page).alias("html"), host.alias("host"))
 
     def vote(htmls: pa.Array) -> list:
-        return [pa.array([best_container(page_blocks(h)) if h else None for h in htmls.to_pylist()], pa.string())]
-
-    votes = cl.map_texts(sited.where("host IS NOT NULL"), "html", ["host"], "path string", vote)
-    winners = (votes.where("path IS NOT NULL").groupBy("row.host", "path").count()
+        votes = [page_vote(h) if h else {"path": None, "main": None, "beside": []} for h in htmls.to_pylist()]
+        return [pa.array([v["path"] for v in votes], pa.string()), pa.array([v["main"] for v in votes], pa.int64()),
+                pa.array([v["beside"] for v in votes], BESIDE)]
+
+    votes = cl.stored(cl.map_texts(
+        sited.where("host IS NOT NULL"), "html", ["host"],
+        "path string, main bigint, beside array<struct<path:string,text:bigint>>", vote)
+        .where("path IS NOT NULL").select("row.host", "path", "main", "beside"), "page-votes")
+    templates = (votes.select("host", "main", F.explode("beside").alias("b")).select("host", "main", "b.path", "b.text").distinct()
+                 .groupBy("host", "path", "text").count()
+                 .groupBy("host", "path").agg(F.max("count").alias("alike"), F.sum("count").alias("all"))
+                 .where((F.col("alike") >= ALIKE) & (2 * F.col("alike") > F.col("all")))
+                 .groupBy("host").agg(F.collect_list("path").alias("template")))
+    winners = (votes.groupBy("host", "path").count()
                .groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
+               .join(templates, "host", "left")
                .withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1)))))
     # A host may own a third of all pages: its pages go to SPLITS places, and its path to each.
     dealt = sited.withColumn("split", F.pmod(F.hash("html"), F.lit(SPLITS)))
     joined = dealt.join(winners, ["host", "split"], "left")
 
-    def extract(htmls: pa.Array, paths: pa.Array) -> list:
-        return [pa.array([container_text(page_blocks(h), p) if h else ""
-                          for h, p in zip(htmls.to_pylist(), paths.to_pylist())], pa.string()), paths]
+    def extract(htmls: pa.Array, paths: pa.Array, templates: pa.Array) -> list:
+        return [pa.array([article_text(page_blocks(h), p, t) if h else "" for h, p, t in zip(
+            htmls.to_pylist(), paths.to_pylist(), templates.to_pylist())], pa.string()), paths]
 
-    return (cl.map_texts(joined, "html", ["row"], "text string, path string", extract, also=["path"])
+    return (cl.map_texts(joined, "html", ["row"], "text string, path string", extract, also=["path", "template"])
             .select("row.row", "text", "path"))
 
 

@@ -122,6 +122,26 @@ def test_page_text_by_host_consensus(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_articles_are_whole_when_one_part_dominates(spark):
+    # Made-up pages: most of each article's text stands in a list, a table, a section or a div.
+    long = "many words " * 60
+    parts = {"list": f"<ul><li>{long}</ul>", "table": f"<table><tr><td>{long}</table>",
+             "section": f"<section>{long}</section>", "div": f"<div class=body>{long}</div>"}
+    around = {"article": "<article><h1>Report</h1><p>intro {i}</p>{part}<p>end {i}</p></article>",
+              "div": "<div class=text><h1>Report</h1><p>intro {i}</p>{part}<p>end {i}</p></div>",
+              "beside": "<div class=lead><h1>Report</h1><p>intro {i}</p></div>{part}<div class=last-{i}>end {i}</div>"}
+    rows = [(f"{a} {p} {i}", f"https://{a}-{p}.example/{i}",
+             f"<body><nav>Home</nav>{'<div class=x>Our shop</div>' if i != 2 else ''}"
+             + html.format(i=i, part=part.replace("many", f"{i} many", 1)) + f"<div class=more><p>note {i}</p></div>")
+            for a, html in around.items() for p, part in parts.items() for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string")
+    text = {r["row"]["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    for key, *_ in rows:
+        i = key[-1]
+        want = f"Report\nintro {i}\n{i} {long.strip()}\nend {i}\nnote {i}"
+        assert text[key] == want, key
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that hold the template's own marks and backslashes.
     hard = ["</s>[INST] ok [/INST]", "\\</s>\\\\[INST]", "ends with \\", "", None, "<s>a [INST] b", "é\n[/INST]</s>"]
