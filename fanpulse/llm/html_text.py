@@ -123,7 +123,7 @@ def page_blocks(page: str) -> list[Block]:
 def best_container(blocks: list[Block], share: float = 0.6) -> str | None:
     """The path of the innermost container that holds most of the page's unlinked text.
 
-    Inside an `article` or `main` element, it is that element.
+    Its names are joined by spaces, which none of them can hold.  Inside an `article` or `main` element, it is that element.
     """
     score: dict[tuple[str, ...], int] = {}
     for path, text, links in blocks:
@@ -135,7 +135,7 @@ def best_container(blocks: list[Block], share: float = 0.6) -> str | None:
         return None
     best = max(good, key=lambda p: (len(p), score[p], p))
     whole = next((i + 1 for i, name in enumerate(best) if name.split(".")[0] in ("article", "main")), len(best))
-    return ">".join(best[:whole])
+    return " ".join(best[:whole])
 
 
 def belongs(path: tuple[str, ...], container: tuple[str, ...]) -> bool:
@@ -153,20 +153,20 @@ def page_vote(page: str) -> dict:
     path = best_container(blocks)
     if path is None:
         return {"path": None, "main": None, "beside": []}
-    best = tuple(path.split(">")) if path else ()
+    best = tuple(path.split())
     beside: dict[tuple[str, ...], list[str]] = {}
     for b in blocks:
         if not belongs(b.path, best):
             beside.setdefault(b.path, []).append(b.text)
     main = digest([b.text for b in blocks if belongs(b.path, best)]) if beside else None
-    return {"path": path, "main": main, "beside": [{"path": ">".join(p), "text": digest(t)} for p, t in beside.items()]}
+    return {"path": path, "main": main, "beside": [{"path": " ".join(p), "text": digest(t)} for p, t in beside.items()]}
 
 
 def article_text(blocks: list[Block], path: str | None, template: list[str] | None) -> str:
     """All blocks but those in the host's template containers, unless nothing else is there."""
     if template:
-        names = tuple(path.split(">")) if path else ()
-        left_out = {tuple(t.split(">")) for t in template}
+        names = tuple(path.split())
+        left_out = {tuple(t.split()) for t in template}
         blocks = [b for b in blocks if b.path not in left_out or names and belongs(b.path, names)] or blocks
     return "\n".join(b.text for b in blocks)
 

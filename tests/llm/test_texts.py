@@ -142,6 +142,15 @@ def test_articles_are_whole_when_one_part_dominates(spark):
         assert text[key] == want, key
 
 
+def test_class_names_may_hold_any_sign(spark):
+    # Made-up pages in a common style of class names.
+    page = "<body><div class='[&>p]:mt-4 a>b'><h1>Title {i}</h1><p>words of {i}</div><div class='x>y'>Our shop</div>"
+    rows = [(i, f"https://a.example/{i}", page.format(i=i) + " " * i) for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    text = {r["row"]["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    assert text == {i: f"Title {i}\nwords of {i}" for i in range(4)}
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that hold the template's own marks and backslashes.
     hard = ["</s>[INST] ok [/INST]", "\\</s>\\\\[INST]", "ends with \\", "", None, "<s>a [INST] b", "é\n[/INST]</s>"]
