@@ -27,7 +27,14 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{12,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
-ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([^-]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:[^-]|-(?!----))++)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+# In source code, an armoured key may be joined from quoted lines, with its line breaks and slashes escaped.
+JOINT = re.compile(r"""(["'`])\s*[+.,]?\s*\1""")
+ESCAPED_BREAK = re.compile(r"\\+(?:[nr]|\s)")
+ESCAPED = re.compile(r"\\+(?:u003d|(?=/))", re.IGNORECASE)
+HEADER = re.compile(r"^\s*([A-Za-z][A-Za-z0-9-]*):.*$", re.MULTILINE)
+# Password-based encryption in PKCS #5 and PKCS #12.
+ENCRYPTION = (b"\x2a\x86\x48\x86\xf7\x0d\x01\x05", b"\x2a\x86\x48\x86\xf7\x0d\x01\x0c\x01")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 
 # What a text must hold for any of the patterns above to match somewhere.
@@ -67,7 +74,7 @@ def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """PKCS#1, PKCS#8 or SEC 1 in DER, or an OpenSSH key container."""
+    """PKCS#1, PKCS#8 (plain or encrypted), SEC 1 or DSA in DER, or an OpenSSH key container."""
     if data.startswith(b"openssh-key-v1\0"):
         size = int.from_bytes(data[15:19], "big")  # the cipher's name follows, then more fields
         return 0 < size <= 64 and len(data) > 19 + size and data[19:19 + size].isascii()
@@ -75,15 +82,31 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
     inner = der_fields(outer[0][1])
+    tags = [tag for tag, _ in inner or []]
+    if tags == [0x30, 0x04]:    # hashes in signatures look the same but for the algorithm
+        algorithm = der_fields(inner[0][1])
+        return bool(algorithm) and algorithm[0][0] == 0x06 and algorithm[0][1].startswith(ENCRYPTION)
     if not inner or inner[0][0] != 0x02 or len(inner[0][1]) != 1:
         return False
-    tags = [tag for tag, _ in inner]
+    if tags == [0x02] * 6:      # version, p, q, g and the two keys
+        return inner[0][1] == b"\0" and len(inner[1][1]) >= 64 > len(inner[2][1]) >= 20
     if tags[1:3] == [0x30, 0x04]:
         algorithm = der_fields(inner[1][1])
         return bool(algorithm) and algorithm[0][0] == 0x06
     return tags == [0x02] * 9 or tags[1:2] == [0x04]
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether a private key stands between the marks, with or without header lines.
+
+    A body encrypted as its header says has no structure but whole cipher blocks.
+    """
+    lines = ESCAPED.sub("", ESCAPED_BREAK.sub("\n", JOINT.sub("", body)))
+    data = unbase64(HEADER.sub("", lines))
+    encrypted = any(name.lower() == "dek-info" for name in HEADER.findall(lines))
+    return is_private_key(data) or encrypted and len(data) >= 40 and len(data) % 8 == 0
+
+
 def is_signed_token(header: str) -> bool:
     """Whether the first part of a dotted token is a JSON object that names an algorithm."""
     try:
@@ -103,7 +126,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[1])]
-    keys = [m.span() for m in ARMOURED.finditer(text) if is_private_key(unbase64(m[1]))]
+    keys = [m.span() for m in ARMOURED.finditer(text) if is_armoured_key(m[1])]
     for m in ENCODED.finditer(text):
         if any(a <= m.start() < b for a, b in keys):
             continue

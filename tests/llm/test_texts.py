@@ -72,6 +72,34 @@ def test_secrets_by_structure(odd_docs, no_docs):
     assert secret_scan.scan_secrets(no_docs).count() == 0
 
 
+def test_private_keys_in_all_common_forms():
+    # All keys here are made up: repeated bytes in the right structure.
+    number = lambda size: der(2, b"\x11" * size)
+    pbes2, sha256 = (der(0x30, der(6, bytes.fromhex(x)), der(5)) for x in ("2a864886f70d01050d", "608648016503040201"))
+    plain = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2a\x86\x48")), der(4, b"\xff" * 200))
+    encrypted = der(0x30, pbes2, der(4, bytes(160)))
+    dsa = der(0x30, der(2, b"\0"), number(128), number(20), number(128), number(128), number(20))
+
+    def armoured(data, kind="", headers="", end="\n"):
+        lines = base64.encodebytes(data).decode().replace("\n", end)
+        return f"-----BEGIN {kind}PRIVATE KEY-----{end}{headers}{lines}-----END {kind}PRIVATE KEY-----"
+
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    keys = [armoured(plain), armoured(plain, end="\\n"), armoured(plain, end="\\r\\n"), armoured(plain, end="\\\\n"),
+            armoured(plain, end='\\n" +\n    "'), armoured(plain, end="\\n").replace("/", "\\/").replace("=", "\\u003d"),
+            armoured(bytes(range(160)), "RSA ", headers), armoured(bytes(range(160)), "RSA ", headers.replace("\n", "\\n"), "\\n"),
+            armoured(plain, "RSA ", "Comment: my-key\n\n"), armoured(encrypted, "ENCRYPTED "), armoured(dsa, "DSA "),
+            base64.b64encode(encrypted).decode(), base64.b64encode(dsa).decode()]
+    for key in keys:
+        text = f'{{"private": "{key}"}} -----BEGIN'
+        found = [s for s in secret_scan.find_secrets(text) if s[0] == "private_key"]
+        assert [text[a:b] for _, a, b in found] == [key], key
+        assert "[private_key]" in secret_scan.redact(text, found)
+    others = [armoured(bytes(range(160))), armoured(b"", "RSA ", headers), armoured(der(0x30, sha256, der(4, bytes(32)))),
+              armoured(der(0x30, *[number(1)] * 6) * 3)]
+    assert not any(k == "private_key" for text in others for k, *_ in secret_scan.find_secrets(text))
+
+
 def best_segment(scores):
     return max(sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1))
 
