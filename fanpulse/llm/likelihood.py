@@ -2,9 +2,12 @@
 
 Word counts cover all training documents.  The most frequent words are single
 outputs of the model; every other word belongs to an open group named by its
-ending, which the model predicts, and counts for its share of that group.  The
-network's weights are fitted to a sample of whole training documents whose
-expected number is fixed (`fit_documents`).
+ending, which the model predicts, and counts for its share of that group.
+
+The network's weights get a start from a sample of training documents, whose
+expected number is fixed (`fit_documents`).  Then all tasks learn from all
+training documents: in each of a few rounds every task goes through its share,
+from the same weights, and the results are averaged for the next round.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ CLOSED = 32             # groups of single words
 OPEN = 64               # groups of all other words
 NEARBY = 1 << 21        # words at least as frequent as one in so many tokens are known to every task
 FIT_DOCUMENTS = 4000
+ROUNDS = 4              # in which the training documents are dealt out
+RATE = 0.004            # of learning in the first round, falling to a fourth in the last
+MERGERS = 16            # tasks that add up the others' weights
 SMOOTH = 0.1            # added to each word's count
 SLICE = 16 << 20
 END = "\n"              # the token after a document's last word; no word can equal it
@@ -75,7 +81,7 @@ class Lookup:
 
 
 def fit_weights(sample: DataFrame, lookup: Lookup) -> rn.Model:
-    """Fit the network to the sampled texts, in one task."""
+    """Start the network from the sampled texts, in one task."""
 
     def fit(batches):
         parts = [(code, bounds, lookup.find(hashed, ending)[0]) for code, bounds, hashed, ending in (
@@ -97,6 +103,52 @@ def fit_weights(sample: DataFrame, lookup: Lookup) -> rn.Model:
     return rn.Model(*(np.frombuffer(r["weights"], np.float32).reshape(r["shape"]) for r in rows))
 
 
+def learn_round(texts: DataFrame, lookup: Lookup, model: rn.Model, rate: float) -> tuple[rn.Model, int]:
+    """The mean of what all tasks make of the model, each from its own texts, and the number of tokens."""
+
+    def row(weights: np.ndarray, n: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([n])], names=["weights", "n"])
+
+    def learn(batches):
+        own, n = rn.Model(*(p.copy() for p in model)), 0
+        adam = rn.Adam(own)
+        for part in cl.slices(batches, max_bytes=SLICE):
+            code, bounds, hashed, ending = tokens_of(part.column("text"))
+            tokens = lookup.find(hashed, ending)[0][code]
+            for steps in rn.windows(own, tokens, bounds):
+                adam.step(steps, tokens, rate)
+            n += len(tokens)
+        if n:
+            yield row(np.concatenate([p.ravel() for p in own]).astype(np.float64) * n, n)
+
+    def add(batches):
+        total, n = np.zeros(sum(p.size for p in model)), 0
+        for batch in batches:
+            for weights, tokens in zip(batch.column("weights").to_pylist(), batch.column("n").to_pylist()):
+                total += np.frombuffer(weights)
+                n += tokens
+        if n:
+            yield row(total, n)
+
+    kind = "weights binary, n bigint"
+    rows = texts.select("text").mapInArrow(learn, kind).repartition(MERGERS).mapInArrow(add, kind).collect()
+    n = sum(r["n"] for r in rows)
+    if not n:
+        return model, 0
+    mean = (sum(np.frombuffer(r["weights"]) for r in rows) / n).astype(np.float32)
+    ends = np.cumsum([p.size for p in model])
+    return rn.Model(*(part.reshape(p.shape) for part, p in zip(np.split(mean, ends[:-1]), model))), n
+
+
+def learn_all(training: DataFrame, lookup: Lookup, model: rn.Model) -> tuple[rn.Model, int]:
+    """Take the model once through all training texts; also gives their number of tokens."""
+    placed, seen = training.select("text", F.monotonically_increasing_id().alias("place")), 0
+    for k in range(ROUNDS):
+        model, n = learn_round(placed.where(F.col("place") % ROUNDS == k), lookup, model, RATE * (1 - k / ROUNDS))
+        seen += n
+    return model, seen
+
+
 def log_likelihood(docs: DataFrame, training: DataFrame, text: str = "text", keep: list[str] | None = None,
                    fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
     """`row` (the kept columns), n_tokens, n_known, train_tokens, base_score and score per document.
@@ -123,8 +175,11 @@ def log_likelihood(docs: DataFrame, training: DataFrame, text: str = "text", kee
     share = np.log10(rest[:, 0] + SMOOTH * (rest[:, 1] + 1))
 
     n_training = counts.where(F.col("word") == int(cl.word_hashes(pa.array([END])).view(np.int64)[0])).select("n").first()
-    part = min(1.0, fit_documents / max(1, n_training["n"] if n_training else 1))
-    model = fit_weights(training.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < int(part * (1 << 30))), lookup)
+    part = fit_documents / max(1, n_training["n"] if n_training else 1)
+    # Drawn row by row, so that copies of a text are in the sample as often as in the corpus.
+    model = fit_weights(training.where(F.rand(0) < part), lookup)
+    if part < 1:
+        model, _ = learn_all(training, lookup, model)
 
     def score(texts: pa.Array) -> list:
         code, bounds, hashed, ending = tokens_of(texts)

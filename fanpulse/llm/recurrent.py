@@ -164,19 +164,28 @@ def gradients(model: Model, steps: list, tokens: np.ndarray) -> tuple[Model, flo
     return learn, -float(log.mean())
 
 
+class Adam:
+    """Changes a model's weights in place, by gradients scaled with their recent size."""
+
+    def __init__(self, model: Model):
+        self.model, self.done = model, 0
+        self.mean, self.square = ([np.zeros_like(p) for p in model] for _ in range(2))
+
+    def step(self, steps: list, tokens: np.ndarray, rate: float) -> None:
+        """Learn from one window."""
+        self.done += 1
+        for p, g, m, v in zip(self.model, gradients(self.model, steps, tokens)[0], self.mean, self.square):
+            m += 0.1 * (g - m)
+            v += 0.005 * (g * g - v)
+            p -= rate * (m / (1 - 0.9 ** self.done)) / (np.sqrt(v / (1 - 0.995 ** self.done)) + 1e-7)
+
+
 def fit(model: Model, tokens: np.ndarray, bounds: np.ndarray, updates: int = 900, rate: float = 0.01) -> Model:
     """Adam over the windows of the texts, again from the start when they run out."""
-    mean = [np.zeros_like(p) for p in model]
-    square = [np.zeros_like(p) for p in model]
-    done = 0
-    while done < updates and len(tokens):
+    adam = Adam(model)
+    while adam.done < updates and len(tokens):
         for steps in windows(model, tokens, bounds):
-            if done == updates:
+            if adam.done == updates:
                 break
-            done += 1
-            step = rate * min(1.0, 2 * (1 - done / (updates + 1)))
-            for p, g, m, v in zip(model, gradients(model, steps, tokens)[0], mean, square):
-                m += 0.1 * (g - m)
-                v += 0.005 * (g * g - v)
-                p -= step * (m / (1 - 0.9 ** done)) / (np.sqrt(v / (1 - 0.995 ** done)) + 1e-7)
+            adam.step(steps, tokens, rate * min(1.0, 2 * (1 - (adam.done + 1) / (updates + 1))))
     return model

@@ -146,6 +146,16 @@ def test_likelihood(odd_docs, no_docs):
     assert likelihood.log_likelihood(no_docs, no_docs).count() == 0
 
 
+def test_all_training_texts_reach_the_network(spark):
+    # A made-up language of two words that take turns; no text is in the first sample.
+    docs = spark.createDataFrame([("a b " * 750,)] * 800, "text string").repartition(2).localCheckpoint()
+    rows = likelihood.log_likelihood(docs.limit(20), docs, fit_documents=0).collect()
+    assert sum(r["score"] for r in rows) > 0.9 * sum(r["base_score"] for r in rows)
+    model = recurrent.new_model(np.ones(likelihood.CLOSED * recurrent.GROUP + likelihood.OPEN), likelihood.CLOSED)
+    none = likelihood.Lookup(np.zeros(0, np.int64), np.zeros(0, np.int64))
+    assert likelihood.learn_all(docs.limit(50), none, model)[1] == 50 * 1501
+
+
 def test_all_words_of_a_model_sum_to_one():
     model = recurrent.new_model(np.arange(70.0), 2)
     states = np.random.default_rng(0).normal(size=(1, recurrent.WIDTH)).astype(np.float32)
