@@ -8,6 +8,8 @@ whole, one is compared for all.
 Stretches with the same anchor meet in one task.  A suffix array over their
 words gives the longest run of words that each place shares with any other;
 windows whose whole words lie in such a run are then confirmed on their bytes.
+An anchor with more stretches than one task should hold, as around a passage
+that much of the corpus shares, has its windows counted by all tasks instead.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from fanpulse.sources import tables as tb
 LENGTH = 200
 ANCHOR = 32
 COMPARED = 4 << 20      # bytes of stretches that share a suffix array, unless one anchor has more
+CROWD = COMPARED // (2 * LENGTH)    # most different stretches of one anchor that meet in a task
 
 
 class Stretches(NamedTuple):
@@ -138,6 +141,41 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, anchor: np.ndarray) -
     return out
 
 
+def each_window(stretches: DataFrame) -> DataFrame:
+    """(content, at, window): place and hash of every window of (content, first, bytes)."""
+
+    def split(batches):
+        for part in cl.slices(batches, "bytes", max_bytes=1 << 19):
+            data, bounds = cl.text_bytes(part.column("bytes").cast(pa.large_binary()))
+            start = np.arange(max(0, len(data) - LENGTH + 1))
+            of = np.searchsorted(bounds, start, side="right") - 1
+            inside = start + LENGTH <= bounds[1:][of]
+            start, of = start[inside], of[inside]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part.column("content").to_numpy()[of]), pa.array(part.column("first").to_numpy()[of] + start - bounds[of]),
+                 pa.array(hashes(data, LENGTH)[0][start].view(np.int64))], names=["content", "at", "window"])
+
+    return stretches.select("content", "first", "bytes").mapInArrow(split, "content bigint, at bigint, window bigint")
+
+
+def counted_spans(stretches: DataFrame) -> DataFrame:
+    """(content, first, last): runs of windows that stand more than once among the stretches."""
+    windows = each_window(stretches)
+    twice = cl.stored(windows.groupBy("window").count().where("count > 1").select("window"), "windows")
+
+    def join_up(batches):
+        for batch in batches:
+            content, at = batch.column("content").to_numpy(), batch.column("at").to_numpy()
+            if len(at):
+                new = np.flatnonzero(np.append(True, (content[1:] != content[:-1]) | (at[1:] != at[:-1] + 1)))
+                last = np.append(new[1:], len(at)) - 1
+                yield pa.RecordBatch.from_arrays([pa.array(content[new]), pa.array(at[new]), pa.array(at[last])],
+                                                 names=["content", "first", "last"])
+
+    return cl.having(windows, "window", twice).select("content", "at").mapInArrow(
+        join_up, "content bigint, first bigint, last bigint")
+
+
 def spans_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last-but-one places of the runs of true."""
     edge = np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))
@@ -176,29 +214,32 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .withColumn("sent", (F.col("kinds") > 1) & (F.col("shown") == F.struct("content", "place")))
         .where("whole OR sent").groupBy(F.col("content").alias("wanted")).agg(
             F.collect_list(F.when(F.col("whole"), F.col("place"))).alias("whole"),
-            F.collect_list(F.when(F.col("sent"), F.col("place"))).alias("sent")), "wanted")
+            F.collect_list(F.when(F.col("sent") & (F.col("kinds") <= CROWD), F.col("place"))).alias("sent"),
+            F.collect_list(F.when(F.col("sent") & (F.col("kinds") > CROWD), F.col("place"))).alias("crowded")), "wanted")
 
     one_each = docs.groupBy("content").agg(F.any_value("text").alias("text"))
     chosen = one_each.join(wanted, F.col("content") == F.col("wanted")).drop("wanted")
     kind = pa.list_(pa.struct([("anchor", pa.int64()), ("first", pa.int64()), ("bytes", pa.binary())]))
 
-    def cut(texts: pa.Array, whole: pa.Array, sent: pa.Array) -> list:
+    def cut(texts: pa.Array, whole: pa.Array, *sent: pa.Array) -> list:
         data, bounds = cl.text_bytes(texts)
         found = find_stretches(data, bounds)
         base = np.searchsorted(found.text, np.arange(len(texts)))
-        done, out = [], []
+        done, out = [], [[] for _ in sent]
         for i in range(len(texts)):
             at = np.sort(whole[i].values.to_numpy()) + base[i]
             first = found.start[at] - bounds[i]
             done.append([{"first": a, "last": b} for a, b in zip(first.tolist(), (first + found.windows[at] - 1).tolist())])
-            out.append([{"anchor": int(found.anchor[j]), "first": int(found.start[j] - bounds[i]),
-                         "bytes": data[found.start[j]:found.start[j] + found.windows[j] + LENGTH - 1].tobytes()}
-                        for j in (sent[i].values.to_numpy() + base[i]).tolist()])
-        return [pa.array(done, SPANS), pa.array(out, kind)]
+            for places, pieces in zip(sent, out):
+                pieces.append([{"anchor": int(found.anchor[j]), "first": int(found.start[j] - bounds[i]),
+                                "bytes": data[found.start[j]:found.start[j] + found.windows[j] + LENGTH - 1].tobytes()}
+                               for j in (places[i].values.to_numpy() + base[i]).tolist()])
+        return [pa.array(done, SPANS), *(pa.array(pieces, kind) for pieces in out)]
 
     pieces = cl.stored(cl.map_texts(
         chosen, "text", ["content"], "done array<struct<first:bigint,last:bigint>>, "
-        "sent array<struct<anchor:bigint,first:bigint,bytes:binary>>", cut, also=["whole", "sent"]), "stretches")
+        "sent array<struct<anchor:bigint,first:bigint,bytes:binary>>, "
+        "crowded array<struct<anchor:bigint,first:bigint,bytes:binary>>", cut, also=["whole", "sent", "crowded"]), "stretches")
 
     def compare(batches):
         held, size = [], 0
@@ -247,6 +288,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     answers = sent.repartition("anchor").sortWithinPartitions("anchor").select("content", "anchor", "first", "bytes").mapInArrow(
         compare, "content bigint, first bigint, last bigint")
     spans = pieces.select("row.content", F.explode("done").alias("s")).select("content", "s.*").union(answers)
+    if not wanted.where("size(crowded) > 0").isEmpty():
+        spans = spans.union(counted_spans(pieces.select("row.content", F.explode("crowded").alias("s")).select("content", "s.*")))
     return (found.select("content", "copies").join(
         spans.groupBy("content").agg(F.collect_list(F.struct("first", "last")).alias("windows")), "content", "left")
         .where("copies > 1 OR windows IS NOT NULL"))

@@ -68,10 +68,20 @@ def test_suffix_array_equals_sorting():
         assert suffixes.suffix_array(np.array(s, np.int64)).tolist() == sorted(range(len(s)), key=lambda i: s[i:])
 
 
-def test_repeats_equal_a_search_of_all_windows(odd_docs, no_docs, prose_of):
+@pytest.mark.parametrize("crowd", [repeats.COMPARED, 2])
+def test_repeats_equal_a_search_of_all_windows(odd_docs, no_docs, prose_of, monkeypatch, crowd):
+    compare = repeats.repeated_windows
+
+    def bounded(data, bounds, anchor):
+        assert np.unique(anchor, return_counts=True)[1].max() <= crowd, "too many stretches of one anchor in a task"
+        return compare(data, bounds, anchor)
+
+    monkeypatch.setattr(repeats, "CROWD", crowd, raising=False)
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
     shared, size = prose_of(2, 60), repeats.LENGTH
     texts = [shared, prose_of(9, 40) + " " + shared[13:230] + prose_of(8, 30), "é" * 150, "ab " * 100,
              prose_of(7, 50) + shared[:199] + "!", prose_of(7, 50), prose_of(6, 30) + shared[100:301]]
+    texts += [f"{i} own start {i} " + shared[20:300] + f" {i % 3} own end {i}" for i in range(12)]
     docs = odd_docs(texts)
     rows = [((r["text"] or "").encode(), r["doc_id"]) for r in docs.collect()]
     seen = collections.Counter(t[i:i + size] for t, _ in rows for i in range(len(t) - size + 1))
