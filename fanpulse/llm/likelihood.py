@@ -177,7 +177,8 @@ def log_likelihood(docs: DataFrame, training: DataFrame, text: str = "text", kee
     n_training = counts.where(F.col("word") == int(cl.word_hashes(pa.array([END])).view(np.int64)[0])).select("n").first()
     part = fit_documents / max(1, n_training["n"] if n_training else 1)
     # Drawn row by row, so that copies of a text are in the sample as often as in the corpus.
-    model = fit_weights(training.where(F.rand(0) < part), lookup)
+    # Written first, so that all tasks share the scan and the fitting one reads the sample alone.
+    model = fit_weights(cl.stored(training.where(F.rand(0) < part), "sample"), lookup)
     if part < 1:
         model, _ = learn_all(training, lookup, model)
 

@@ -156,10 +156,13 @@ def test_likelihood(odd_docs, no_docs):
     assert likelihood.log_likelihood(no_docs, no_docs).count() == 0
 
 
-def test_all_training_texts_reach_the_network(spark):
+def test_all_training_texts_reach_the_network(spark, monkeypatch):
     # A made-up language of two words that take turns; no text is in the first sample.
     docs = spark.createDataFrame([("a b " * 750,)] * 800, "text string").repartition(2).localCheckpoint()
+    fit, files = likelihood.fit_weights, []
+    monkeypatch.setattr(likelihood, "fit_weights", lambda sample, lookup: files.extend(sample.inputFiles()) or fit(sample, lookup))
     rows = likelihood.log_likelihood(docs.limit(20), docs, fit_documents=0).collect()
+    assert files, "the fitting task would scan all training texts"
     assert sum(r["score"] for r in rows) > 0.9 * sum(r["base_score"] for r in rows)
     model = recurrent.new_model(np.ones(likelihood.CLOSED * recurrent.GROUP + likelihood.OPEN), likelihood.CLOSED)
     none = likelihood.Lookup(np.zeros(0, np.int64), np.zeros(0, np.int64))
