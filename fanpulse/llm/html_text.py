@@ -26,10 +26,10 @@ ALIKE = 3       # different pages that must say the same in a container for it t
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|button)\b.*?(?:</(?P=raw)\s*>|$)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe)\b.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>[^'\">]*(?:\"[^\"]*\"[^'\">]*|'[^']*'[^'\">]*)*)>"
     r"|<[/!?a-z][^>]*(?:>|$)", re.IGNORECASE | re.DOTALL)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary
@@ -37,11 +37,18 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 # An element that ends when one of the same kind starts inside its parent.
 SELF_CLOSING = frozenset("p li dt dd td th tr option".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote hr dt dd td th tr tbody thead tfoot".split())
-DROPPED = frozenset("nav header footer aside form dialog".split())
-DROPPED_WORDS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
+# Elements without text of their own; one that isn't closed ends at the next block.
+CONTROLS = frozenset("svg select button".split())
+FURNITURE = frozenset("nav header footer aside form dialog".split())
+# A class, id or role names furniture if it is made of these words ...
+FURNITURE_WORDS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer header login menu modal nav navbar navigation newsletter notice popup
     promo related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget contentinfo complementary discussion masthead""".split())
+# ... alone or with these, which say nothing about what an element holds.
+PLAIN_WORDS = frozenset("""area articles bar block bottom box buttons container form global group inner item items
+    left links list main page policy posts primary right secondary section site slot stories sub thread top
+    unit wrap wrapper""".split())
 
 
 BESIDE = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64())]))
@@ -53,40 +60,51 @@ class Block(NamedTuple):
     links: int              # characters inside links
 
 
+def names_furniture(name: str) -> bool:
+    """Whether a class, id or role such as `site-header` says furniture; `article-header` and `has-sidebar` don't."""
+    words = {w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w}
+    return bool(words & FURNITURE_WORDS) and words <= FURNITURE_WORDS | PLAIN_WORDS
+
+
 def name_of(tag: str, attributes: str) -> tuple[str, bool]:
-    """`tag.class` with numbers taken out, and whether the element holds no article text."""
-    found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
-    words = set(re.split(r"[^a-z]+", " ".join(found.values()).lower())) if found else set()
-    classes = sorted(re.sub(r"\d+", "#", c) for c in found.get("class", "").split())
-    drop = tag in DROPPED or "hidden" in found or tag not in ("html", "body", "main", "article") and bool(
-        words & DROPPED_WORDS)
-    return ".".join([tag, *classes]), drop
+    """`tag.class` with numbers taken out, and whether the element looks like furniture or is hidden."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
+        found.setdefault(name.lower(), value.strip("\"'"))
+    classes = found.get("class", "").split()
+    looks = tag in FURNITURE or "hidden" in found or tag not in ("html", "body", "main", "article") and any(
+        map(names_furniture, [*classes, found.get("id", ""), found.get("role", "")]))
+    return ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in classes)]), looks
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page outside menus, forms, notices and the like, in page order.
 
-    Tags may be unclosed, wrongly nested or cut off at the end of the page.
+    Such furniture is told by its tag or name, but never an element that the
+    article itself stands in (see `wrappers`).  Tags may be unclosed, wrongly
+    nested or cut off at the end of the page.
     """
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []     # tag, name, dropped
+    blocks: list[tuple[Block, tuple[int, ...]]] = []
+    stack: list[tuple[str, str, tuple[int, ...]]] = []     # tag, name, numbers of the furniture around
+    headed: set[tuple[int, ...]] = set()                   # furniture around each main heading
     parts: list[str] = []
-    links = link_from = at = size = 0
+    links = link_from = at = size = pieces = 0
     in_link = False
+    control = ""
 
     def flush() -> None:
         nonlocal links, link_from, size
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
-            if text and not (stack and stack[-1][2]):
+            if text:
                 path = tuple(name for tag, name, _ in stack if tag not in PARAGRAPHS)
-                blocks.append(Block(path, text, links + (size - link_from) * in_link))
+                blocks.append((Block(path, text, links + (size - link_from) * in_link), stack[-1][2] if stack else ()))
             parts.clear()
         links = link_from = size = 0
 
     def keep(text: str) -> None:
         nonlocal size
-        if text:
+        if text and not control:
             parts.append(text)
             size += len(text)
 
@@ -94,13 +112,16 @@ def page_blocks(page: str) -> list[Block]:
         keep(page[at:m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if tag == "a":
+        if tag in CONTROLS:
+            control = "" if m["end"] or m["attributes"].endswith("/") else tag
+        elif tag == "a":
             if in_link:
                 links += size - link_from
             in_link, link_from = not m["end"], size
         elif tag == "br":
             keep(" ")
         elif tag in BLOCKS:
+            control = ""
             flush()
             in_link = False
             if m["end"]:
@@ -111,13 +132,31 @@ def page_blocks(page: str) -> list[Block]:
             if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
                 stack.pop()
             if tag != "hr":
-                name, drop = name_of(tag, m["attributes"])
+                name, looks = name_of(tag, m["attributes"])
                 if tag == "header" and any(t in ("article", "main") for t, _, _ in stack):
-                    drop = False
-                stack.append((tag, name, drop or bool(stack) and stack[-1][2]))
+                    looks = False
+                around = stack[-1][2] if stack else ()
+                if tag in ("h1", "main"):
+                    headed.add(around)
+                pieces += looks
+                stack.append((tag, name, (*around, pieces) if looks else around))
     keep(page[at:])
     flush()
-    return blocks
+    kept = wrappers(blocks, headed)
+    return [b for b, around in blocks if kept.issuperset(around)]
+
+
+def wrappers(blocks: list[tuple[Block, tuple[int, ...]]], headed: set[tuple[int, ...]]) -> set[int]:
+    """The elements that look like furniture, but hold the article.
+
+    Text belongs to the innermost such element around it.  The one with most text is no furniture if the main heading
+    stands in it too, or if there is next to nothing, and no main heading, outside all of them.
+    """
+    held: dict[tuple[int, ...], int] = {(): 0}
+    for block, around in blocks:
+        held[around] = held.get(around, 0) + len(block.text)
+    most = max(held, key=held.__getitem__)
+    return set(most) if most in headed or () not in headed and held[most] > 10 * held[()] else set()
 
 
 def best_container(blocks: list[Block], share: float = 0.6) -> str | None:

@@ -7,6 +7,7 @@ import json
 import re
 
 import numpy as np
+import pytest
 
 from fanpulse.llm import chat, html_text, quality, secret_scan, toxicity
 
@@ -170,6 +171,35 @@ def test_articles_are_whole_when_one_part_dominates(spark):
         assert text[key] == want, key
 
 
+# Made-up pages: the article stands in, or beside, something that looks like furniture at first sight.
+WRAPPED = {
+    "class of two words": "<div class='content has-sidebar'>{article}</div>",
+    "style": "<div style='overflow: hidden'>{article}</div>",
+    "shown": "<div aria-hidden='false' data-hidden=no>{article}</div>",
+    "one form": "<form id='aspnetForm'>{menu}{article}</form>",
+    "closed icon": "<svg class='icon'/>{article}",
+    "open button": "<button>Go{article}",
+    "own header": "<div class='article-header'><h1>Title</h1></div><p>one</p><div id='cookie-recipe'>two <svg><text>no</text></svg></div>"
+                  "<section id='related-work'><p>three</section>",
+}
+
+
+@pytest.mark.parametrize("around", WRAPPED)
+def test_articles_survive_what_looks_like_furniture(around):
+    article = "<h1>Title</h1><p>one</p><p>two</p><ul><li>three</ul>"
+    menu = "<nav><a href=/>Home</a></nav><div class='site-header'>Shop</div><div id=cookieNotice>We use cookies</div>"
+    end = "<ul class='comment-list'><li>first</ul><div hidden>secret</div><footer>Legal</footer>"
+    for menu_inside in (True, False):
+        page = "<body>" + menu * menu_inside + WRAPPED[around].format(article=article, menu=menu) + end
+        assert [b.text for b in html_text.page_blocks(page)] == ["Title", "one", "two", "three"]
+
+
+def test_long_comments_are_no_article():
+    # Made-up page with more comments than text.
+    page = "<body><h1>Title</h1><p>short text</p><div class=comments>" + "<p>I say a lot about this</p>" * 50 + "</div>"
+    assert [b.text for b in html_text.page_blocks(page)] == ["Title", "short text"]
+
+
 def test_class_names_may_hold_any_sign(spark):
     # Made-up pages in a common style of class names.
     page = "<body><div class='[&>p]:mt-4 a>b'><h1>Title {i}</h1><p>words of {i}</div><div class='x>y'>Our shop</div>"
