@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,10 @@ from fanpulse import session as ss
 # task's memory whatever the batch size; a longer text makes a slice alone.
 SLICE_BYTES = 3 << 20
 
+# Rows go to and from Python in batches of about this many bytes; else rows with
+# long texts or sets fill a worker, and the JVM's memory outside its heap.
+BATCH_BYTES = 4 << 20
+
 # Most keys of eight bytes that are sent to every task.
 BROADCAST_ROWS = 2_000_000
 
@@ -44,6 +48,10 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
         pa.default_memory_pool().release_unused()
 
 
+def small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def map_texts(df: DataFrame, text: str, keep: list[str], added: str,
               make: Callable[..., list], also: list[str] | None = None,
               slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -53,6 +61,7 @@ def map_texts(df: DataFrame, text: str, keep: list[str], added: str,
     added column; the columns named in `also` follow as further arguments.  Keeping the input's columns in a struct means that none of
     them can clash with an added name.
     """
+    small_batches(df.sparkSession)
     source = df.select(F.struct(*[column(c) for c in keep]).alias("row"), column(text).alias("text"),
                        *[column(c).alias(f"also{i}") for i, c in enumerate(also or [])])
     fields = T.StructType([source.schema["row"], *T.StructType.fromDDL(added).fields])
@@ -167,6 +176,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     that several of them need is done once.
     """
     spark = df.sparkSession
+    small_batches(spark)
     path = ss.run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
