@@ -30,6 +30,7 @@ BRANCHES = 8
 LEAF_ROWS = 200           # rows a leaf should hold ...
 LEAF_SAMPLE = 8           # ... unless that takes fewer rows of the sample than this
 MEASURED = 256            # vectors compared with all others to set the number of visits
+FIRST = 8                 # leaves that are visited before the others
 BLOCK_BYTES = 1 << 20     # of 8-byte components in a block of vectors or queries
 
 
@@ -158,6 +159,34 @@ def needed_visits(rows: DataFrame, tree: Tree, k: int, recall: float) -> int:
     return int(places[int(np.ceil(recall * len(places))) - 1]) + 1 if len(places) else 1
 
 
+def in_leaves(rows: DataFrame, calls: DataFrame, k: int, width: int) -> DataFrame:
+    """(k1, k2, vec_id, r1, r2, score): the k best rows of blocks of a leaf for each query that calls there, if they score `least` or more."""
+    # As many rows as the tree has leaves, however large the tables are.
+    size = max(1, BLOCK_BYTES // (8 * width))
+    parts = F.broadcast(rows.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks")).join(
+        calls.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias("groups")), "leaf"))
+    held = (rows.join(parts, "leaf").withColumn("block", F.pmod("k1", "blocks").cast("int"))
+            .groupBy("leaf", "block").agg(F.collect_list(F.struct("id", "k1", "k2", "vector")).alias("rows")))
+    calling = (calls.join(parts, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .groupBy("leaf", "block", F.pmod("k1", "groups").alias("group"))
+               .agg(F.collect_list(F.struct("k1", "k2", "least", "vector")).alias("queries")))
+
+    def compare(batches):
+        for batch in batches:
+            for called, there in zip(batch.column("queries"), batch.column("rows")):
+                called, there = called.values, there.values
+                q, r, score = best_pairs(matrix(called.field("vector")), matrix(there.field("vector")), k)
+                good = score >= called.field("least").to_numpy()[q]
+                q, r, score = pa.array(q[good]), pa.array(r[good]), score[good]
+                yield pa.RecordBatch.from_arrays(
+                    [*[called.field(c).take(q) for c in ("k1", "k2")],
+                     *[there.field(c).take(r) for c in ("id", "k1", "k2")], pa.array(score)],
+                    names=["k1", "k2", "vec_id", "r1", "r2", "score"])
+
+    return calling.join(held, ["leaf", "block"]).select("queries", "rows").mapInArrow(
+        compare, "k1 bigint, k2 bigint, vec_id bigint, r1 bigint, r2 bigint, score double")
+
+
 def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95,
                        key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the k rows of `table` with the largest cosine to each row of `queries` that were found.
@@ -202,31 +231,13 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 5, recall:
 
     asked = cl.stored(_usable(queries, key, vector).where(F.size("vector") == width).selectExpr("cast(id AS bigint) AS id", "k1", "k2", "vector"), "queries")
     different = asked.dropDuplicates(["k1", "k2"]).mapInArrow(visit, fields + ", leaves array<bigint>")
-    calls = cl.stored(different.select("k1", "k2", "vector", F.explode("leaves").alias("leaf")), "visits")
-
-    # As many rows as the tree has leaves, however large the tables are.
-    size = max(1, BLOCK_BYTES // (8 * width))
-    parts = F.broadcast(rows.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks")).join(
-        calls.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias("groups")), "leaf"))
-    held = (rows.join(parts, "leaf").withColumn("block", F.pmod("k1", "blocks").cast("int"))
-            .groupBy("leaf", "block").agg(F.collect_list(F.struct("id", "k1", "k2", "vector")).alias("rows")))
-    calling = (calls.join(parts, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .groupBy("leaf", "block", F.pmod("k1", "groups").alias("group"))
-               .agg(F.collect_list(F.struct("k1", "k2", "vector")).alias("queries")))
-
-    def compare(batches):
-        for batch in batches:
-            for called, there in zip(batch.column("queries"), batch.column("rows")):
-                called, there = called.values, there.values
-                q, r, score = best_pairs(matrix(called.field("vector")), matrix(there.field("vector")), k + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [*[called.field(c).take(pa.array(q)) for c in ("k1", "k2")],
-                     *[there.field(c).take(pa.array(r)) for c in ("id", "k1", "k2")], pa.array(score)],
-                    names=["k1", "k2", "vec_id", "r1", "r2", "score"])
-
-    pairs = calling.join(held, ["leaf", "block"]).select("queries", "rows").mapInArrow(
-        compare, "k1 bigint, k2 bigint, vec_id bigint, r1 bigint, r2 bigint, score double")
-    near = _nearest(pairs, ["k1", "k2"], k + 1).drop("rank")
+    calls = cl.stored(different.select("k1", "k2", "vector", F.posexplode("leaves").alias("place", "leaf")), "visits")
+    # The first leaves give each query a score that the rest must reach, so that widening adds few candidates.
+    near = cl.stored(_nearest(in_leaves(rows, calls.where(F.col("place") < FIRST).withColumn("least", F.lit(-2.0)), k + 1, width),
+                              ["k1", "k2"], k + 1).drop("rank"), "first-found")
+    least = near.groupBy("k1", "k2").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") > k)
+    wider = calls.where(F.col("place") >= FIRST).join(least.drop("n"), ["k1", "k2"], "left").fillna(-2.0, "least")
+    near = _nearest(near.union(in_leaves(rows, wider, k + 1, width)), ["k1", "k2"], k + 1).drop("rank")
     others = (asked.select("id", "k1", "k2").distinct().join(near, ["k1", "k2"])
               .where("NOT (id = vec_id AND k1 = r1 AND k2 = r2)"))
     return _nearest(others, ["id", "k1", "k2"], k).select(F.col("id").alias("query_id"), "rank", "vec_id", "score")
