@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CAUSE_COLUMNS = ["WeatherDelay", "CarrierDelay", "NASDelay", "SecurityDelay",
@@ -107,6 +107,28 @@ def tail_histories(flights: DataFrame, hot_share: float = 0.001, min_hot_rows: i
             s["Dest"].alias("Dest"))).alias("Flights"))
 
 
+def late_aircraft_chains(flights: DataFrame) -> DataFrame:
+    """Each flight delayed by a late aircraft, with the flight that the aircraft flew before.
+
+    One row per flight with a late-aircraft delay and a tail number; flights
+    equal in all columns count once.  The previous flight is the latest one of the same tail
+    number that left (its departure delay is known) and was scheduled
+    earlier; of several, the greatest by arrival time, carrier, number, origin, destination and arrival delay.
+
+    The search is one window over each aircraft's flights by scheduled time, so nothing is joined.
+    Flights without a tail number, which grow with the data, leave before the one shuffle.
+    """
+    shown = ["FlightDate", "Carrier", "FlightNum", "TailNum", "Origin", "Dest", "CRSDepTime", "LateAircraftDelay"]
+    earlier = ["CRSDepTime", "FlightNum", "Origin", "Dest", "ArrDelay"]
+    ranked = F.struct("CRSDepTime", "CRSArrTime", "Carrier", "FlightNum", "Origin", "Dest", "ArrDelay")
+    before = (Window.partitionBy("TailNum").orderBy(F.unix_micros("CRSDepTime"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    found = (flights.where("TailNum <> ''").repartition("TailNum").distinct()
+             .withColumn("prev", F.max(F.when(F.col("DepDelay").isNotNull() & F.col("CRSDepTime").isNotNull(), ranked)).over(before))
+             .where("LateAircraftDelay > 0"))
+    return found.select(*shown, *[F.when(F.col("CRSDepTime").isNotNull(), F.col(f"prev.{c}")).alias(f"prev_{c}") for c in earlier])
+
+
 def _is_hot(key: str, hot_values: dict) -> Column:
     """True for rows whose key is one of the hot values (a null key included)."""
     values = [v for v in hot_values if v is not None]

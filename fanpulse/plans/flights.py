@@ -38,6 +38,10 @@ def tail_histories(spark: SparkSession, base: str) -> DataFrame:
     return fo.tail_histories(tb.flights(spark, base))
 
 
+def late_aircraft_chains(spark: SparkSession, base: str) -> DataFrame:
+    return fo.late_aircraft_chains(tb.flights(spark, base))
+
+
 def lateness_summary(spark: SparkSession, base: str) -> DataFrame:
     return fo.lateness_summary(tb.flights(spark, base))
 
@@ -207,3 +211,15 @@ SELECT CAST(1 AS INTEGER) AS "key",
        list({'label': lower, 'value': value} ORDER BY bin) AS data
 FROM counts
 """
+
+LATE_AIRCRAFT_CHAINS_SQL = """
+WITH f AS (SELECT *, row_number() OVER () AS i FROM (SELECT DISTINCT * FROM flights WHERE TailNum <> ''))
+SELECT a.FlightDate, a.Carrier, a.FlightNum, a.TailNum, a.Origin, a.Dest, a.CRSDepTime, a.LateAircraftDelay,
+       b.CRSDepTime AS prev_CRSDepTime, b.FlightNum AS prev_FlightNum, b.Origin AS prev_Origin,
+       b.Dest AS prev_Dest, b.ArrDelay AS prev_ArrDelay
+FROM f a LEFT JOIN f b ON a.TailNum = b.TailNum AND b.DepDelay IS NOT NULL AND b.CRSDepTime < a.CRSDepTime
+WHERE a.LateAircraftDelay > 0
+QUALIFY row_number() OVER (PARTITION BY a.i ORDER BY b.CRSDepTime DESC NULLS LAST, b.CRSArrTime DESC NULLS LAST,
+    b.Carrier DESC NULLS LAST, b.FlightNum DESC NULLS LAST, b.Origin DESC NULLS LAST, b.Dest DESC NULLS LAST,
+    b.ArrDelay DESC NULLS LAST) = 1
+"""

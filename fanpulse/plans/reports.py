@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fanpulse import session as ss
 from fanpulse.operators import reports as rp
+from fanpulse.sinks import versions
 from fanpulse.sources import tables as tb
 
 
@@ -56,16 +59,37 @@ def sentiment_by_team_day(spark: SparkSession, base: str) -> DataFrame:
     return rp.sentiment_by_team_day(tb.scored_tweets(spark, base), tb.team_tags(spark, base))
 
 
-def dedupe_serving_table(spark: SparkSession, base: str) -> DataFrame:
-    """The compacted serving table, published as a new complete table version.
+def publish_compacted(spark: SparkSession, base: str, root: str | None = None, fmt: str | None = None) -> DataFrame:
+    """Publish one row per post as the table's next version, and give that version.
 
-    Where `spark.fanpulse.servingTable` names the versioned table that reports
-    read, the version goes there and takes effect with their next run.
+    The versioned table is `root`, else the one that `spark.fanpulse.servingTable`
+    names and reports read, else a new one.  Readers keep the version before until
+    this one is complete; rows that are appended meanwhile stay.
     """
-    from fanpulse.sinks import serving
-    compacted = rp.dedupe_serving_table(tb.scored_tweets(spark, base))
-    return serving.publish_version(spark, compacted, "serving_compacted",
-                                   spark.conf.get("spark.fanpulse.servingTable", None))
+    served = spark.conf.get("spark.fanpulse.servingTable", None)
+    root = root or served or ss.run_dir(spark, "serving_table")
+    replaces = versions.current_version(spark, root) if root == served else None
+    stored = versions.read(spark, root, replaces) if replaces else tb.scored_tweets(spark, base)
+    return versions.read(spark, root, versions.publish(rp.dedupe_serving_table(stored), root, fmt, replaces))
+
+
+def dedupe_serving_table(spark: SparkSession, base: str) -> DataFrame:
+    """The compacted serving table, published as its next version."""
+    return publish_compacted(spark, base)
+
+
+def refresh_serving_reports(spark: SparkSession, base: str, root: str | None = None, fmt: str | None = None) -> DataFrame:
+    """Compact the serving table, publish it, and report each topic from the published version beside its stored rows."""
+    stored = tb.scored_tweets(spark, base).groupBy("teams").agg(F.count("*").alias("stored_rows"))
+    # One row per topic, kept before the table changes under the setting's name.
+    ss.ensure_checkpoint_dir(spark)
+    stored = stored.checkpoint(eager=True)
+    published = publish_compacted(spark, base, root, fmt)
+    counts = published.groupBy("teams").agg(
+        F.count("*").alias("posts"), *[F.count_if(F.col("prediction") == v).alias(c) for c, v in (("positive", 1.0), ("negative", 0.0))])
+    return (stored.join(counts.withColumnRenamed("teams", "topic"), F.col("teams").eqNullSafe(F.col("topic")), "left")
+            .select(F.col("teams").alias("topic"), "stored_rows",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("posts", "positive", "negative")]))
 
 
 def running_stored_total(spark: SparkSession, base: str) -> DataFrame:
@@ -172,3 +196,12 @@ SELECT day, topic, count(*) AS posts, count(*) FILTER (WHERE prediction = 1.0) A
        count(*) FILTER (WHERE prediction = 1.0) / count(*) AS positive_share
 FROM exploded GROUP BY day, topic
 """
+
+REFRESH_SERVING_REPORTS_SQL = f"""
+SELECT teams AS topic, stored_rows, coalesce(posts, 0) AS posts, coalesce(positive, 0) AS positive,
+       coalesce(negative, 0) AS negative
+FROM (SELECT teams, count(*) AS stored_rows FROM scored_tweets GROUP BY teams)
+LEFT JOIN (SELECT teams AS topic, count(*) AS posts, count(*) FILTER (WHERE prediction = 1.0) AS positive,
+                  count(*) FILTER (WHERE prediction = 0.0) AS negative
+           FROM ({DEDUPE_SERVING_TABLE_SQL}) GROUP BY teams) ON teams IS NOT DISTINCT FROM topic
+"""

@@ -12,6 +12,7 @@ from fanpulse.operators import reports as rp
 from fanpulse.plans.archive import capture_posts
 from fanpulse.plans.sentiment import saved_model
 from fanpulse.sinks import json_files as jf
+from fanpulse.sinks import versions
 from fanpulse.sources import tables as tb
 
 SCORED_CAPTURE_SCHEMA = ("file_path string, line_no int, id bigint, screen_name string, "
@@ -33,6 +34,24 @@ def score_capture_files(spark: SparkSession, base: str, path: str | None = None)
     return jf.read_json_lines(spark, out, SCORED_CAPTURE_SCHEMA)
 
 
+def rescore_serving_table(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Score every stored post again with the current model, publish the new labels, and show which ones changed.
+
+    The versioned table is `root`, else the one that `spark.fanpulse.servingTable` names, else a new one.  A table
+    without versions is taken from the folder.  The old version stays readable, and
+    rows appended while this runs stay in the new one with their old labels.
+    """
+    root = root or spark.conf.get("spark.fanpulse.servingTable", None) or ss.run_dir(spark, "serving_table")
+    before = versions.current_version(spark, root)
+    stored = rp.dedupe_serving_table(versions.read(spark, root, before) if before else tb.scored_tweets(spark, base))
+    scored = sm.score(saved_model(spark, base), stored, prediction="new_prediction")
+    ss.ensure_checkpoint_dir(spark)
+    scored = scored.select(*stored.columns, "new_prediction").checkpoint(eager=True)
+    versions.publish(scored.withColumn("prediction", F.col("new_prediction")).select(*stored.columns), root, replaces=before or None)
+    return scored.select("id", "text", "teams", "batch_time", F.col("prediction").alias("old_prediction"), "new_prediction",
+                         (~F.col("prediction").eqNullSafe(F.col("new_prediction"))).alias("changed"))
+
+
 def score_day(messages: DataFrame, tags: DataFrame, model, day) -> DataFrame:
     """One arrival day's link-free posts, tagged and scored, ready for the serving table."""
     posts = (po.decode_messages(messages.where(F.to_date("arrival_ts") == F.lit(day).cast("date")))

@@ -7,6 +7,7 @@ available input is consumed, and returns the job's result table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fanpulse.plans import posts, text
 from fanpulse.plans.sentiment import saved_model
@@ -66,6 +67,24 @@ def score_stream(spark: SparkSession, base: str) -> DataFrame:
     return jobs.score_stream(spark, _messages(spark, base), tb.team_tags(spark, base), model, run)
 
 
+def reset_and_reload(spark: SparkSession, base: str, since: str | None = None,
+                     run: jobs.StreamRun | None = None) -> DataFrame:
+    """Empty the serving table, refill it from past messages, and let live scoring carry on.
+
+    Messages that arrived before `since` (a UTC time; by default the middle of the
+    topic's time) come in one batch, the others as a stream; the result,
+    one row per post with its latest message, is the same for any such time.
+    """
+    past = tb.tweet_messages(spark, base)
+    if since is None:
+        since = past.selectExpr("timestamp_micros((min(unix_micros(arrival_ts)) + max(unix_micros(arrival_ts))) div 2)"
+                                " AS middle").select(F.coalesce(F.col("middle").cast("string"), F.lit("1970-01-01"))).first()[0]
+    table = jobs.live_scoring_job(
+        spark, _messages(spark, base), tb.team_tags(spark, base), saved_model(spark, base),
+        run or jobs.StreamRun(spark, "reset_and_reload"), reset=True, past=past, since=since, available_now=True)
+    return jobs.newest_posts(table)
+
+
 def live_scoring_job(spark: SparkSession, base: str) -> DataFrame:
     model = saved_model(spark, base)
     run = jobs.StreamRun(spark, "live_scoring_job")

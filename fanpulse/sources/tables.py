@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse import session as ss
-from fanpulse.sinks.serving import current_version
+from fanpulse.sinks import versions
 
 
 def table_path(base: str, name: str) -> str:
@@ -34,11 +34,11 @@ def scored_tweets(spark: SparkSession, base: str) -> DataFrame:
     table in the folder.
     """
     root = spark.conf.get("spark.fanpulse.servingTable", None)
-    newest = current_version(spark, root) if root else None
+    newest = versions.read(spark, root) if root else None
     if newest is None:
         return read_table(spark, base, "scored_tweets")
     ss.apply_job_conf(spark)
-    return read_serving(spark, newest)
+    return newest
 
 
 def training_tweets(spark: SparkSession, base: str) -> DataFrame:
@@ -79,17 +79,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(tasks)) if tasks else df
 
 
-def read_serving(spark: SparkSession, path: str, fmt: str = "parquet",
-                 options: dict[str, str] | None = None) -> DataFrame:
-    """The serving table from any source format (Parquet by default)."""
-    return spark.read.format(fmt).options(**(options or {})).load(path)
-
-
-def dimension_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small caller-supplied table (a dictionary, a lookup) from rows and a schema."""
-    return spark.createDataFrame(rows, schema)
-
-
 def register_views(spark: SparkSession, base: str, names: list[str]) -> None:
     """Register tables as temporary views so they can be queried with Spark SQL."""
     for name in names:

@@ -199,12 +199,19 @@ LIVE_SCHEMA = ("msg_offset bigint, id bigint, screen_name string, text string, f
 LIVE_COLUMNS = [c.split()[0] for c in LIVE_SCHEMA.split(", ")]
 
 
+def _not_archived(rows: DataFrame, archived: DataFrame, run_tag: str) -> DataFrame:
+    """The rows whose message no other run has put into the archive, which is read for their days only."""
+    days = rows.agg(F.min("dt"), F.max("dt")).first()
+    other = archived.where(F.col("dt").between(*map(F.lit, days)) & ~F.col("batch").startswith(run_tag))
+    return rows.join(other.select("msg_offset"), "msg_offset", "left_anti")
+
+
 def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame, model,
                      run: StreamRun, serving_path: str | None = None,
                      archive_path: str | None = None, raw_path: str | None = None,
                      reset: bool = False, available_now: bool = False,
-                     trigger_seconds: int = BATCH_SECONDS,
-                     minutes: float = RUN_MINUTES) -> DataFrame:
+                     trigger_seconds: int = BATCH_SECONDS, minutes: float = RUN_MINUTES,
+                     past: DataFrame | None = None, since: str | None = None) -> DataFrame:
     """The main ingest job: archive every raw message, drop link posts, tag teams,
     score, append to the serving table and write the dated gzip archive.
 
@@ -212,41 +219,61 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
     sinks, all laid out as dt=<day>/batch=<run>-<id>/.  Days come from the
     data, so a batch replayed after a restart replaces exactly its own folders.
     The serving table has versions, each with a checkpoint of its own: a run
-    goes on with the newest, and one with `reset` starts a new, empty one.  The
-    model is loaded once by the caller and reused by every batch.
+    goes on with the newest, and one with `reset` starts a new one.  The archives have none: a
+    message that a run before the reset archived isn't archived again.  The model is loaded
+    once by the caller and reused by every batch.
+
+    A new version is empty, or holds the messages of the table `past` that arrived before `since`, a UTC time; it
+    counts once they are all in.  The stream then leaves out what arrived before
+    `since`, in later runs too, so nothing is lost or doubled at that time.
     """
     import hashlib
     root = serving_path or f"{run.root}/serving"
     archive_path = archive_path or f"{run.root}/archive"
     raw_path = raw_path or f"{run.root}/raw"
-    table = None if reset else serving.current_version(spark, root)
-    if table is None:
-        table = f"{root}/{serving.version_name()}"
-        spark.createDataFrame([], f"{LIVE_SCHEMA}, batch string").write.partitionBy("dt", "batch").parquet(table)
-    checkpoint = f"{run.checkpoint}/{table.rsplit('/', 1)[1]}"
+    current = serving.current_version(spark, root)
+    table = serving.next_version(spark, root) if reset or current is None else current
+    name = table.rsplit("/", 1)[1]
+    checkpoint = f"{run.checkpoint}/{name}"
     run_tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]
+    handover = f"{root}/_since/{name}"
+    again = serving.has_other_versions(spark, root, name)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        name = f"{run_tag}-{batch_id:09d}"
+    def ingest(batch: DataFrame, name: str) -> DataFrame:
+        """Archive a batch, and give its scored posts."""
         decoded = po.with_decoded(spread(batch)).persist()
-        try:
-            write_raw_archive(decoded.select(
-                "msg_offset", "arrival_ts", "payload", "is_post",
-                F.when(F.col("is_post"), F.col("post.id")).alias("id"),
-                F.to_date("arrival_ts").alias("dt")), raw_path, name)
-            posts = po.filter_ads(po.flatten_decoded(decoded, ["msg_offset", "arrival_ts"]))
-            scored = (sm.score(model, po.tag_teams(posts, tags))
-                      .withColumn("dt", F.to_date(F.coalesce("created_ts", "arrival_ts")))
-                      .withColumn("batch", F.lit(name)).persist())
-            try:
-                serving.replace_partitions(scored.select(*LIVE_COLUMNS, "batch"), table, ["dt", "batch"])
-                jf.replace_json_partitions(scored.select(
-                    "id", "screen_name", "text", "followers", "created_at", "teams", "prediction",
-                    "arrival_ts", F.to_date("arrival_ts").alias("dt"), "batch"), archive_path, ["dt", "batch"])
-            finally:
-                scored.unpersist()
-        finally:
-            decoded.unpersist()
+        raw = decoded.select("msg_offset", "arrival_ts", "payload", "is_post",
+                             F.when(F.col("is_post"), F.col("post.id")).alias("id"), F.to_date("arrival_ts").alias("dt"))
+        if again and serving.exists(spark, raw_path):
+            raw = _not_archived(raw, spark.read.schema("msg_offset bigint, dt date, batch string").parquet(raw_path), run_tag)
+        write_raw_archive(raw, raw_path, name)
+        posts = po.filter_ads(po.flatten_decoded(decoded, ["msg_offset", "arrival_ts"]))
+        scored = (sm.score(model, po.tag_teams(posts, tags))
+                  .withColumn("dt", F.to_date(F.coalesce("created_ts", "arrival_ts")))
+                  .withColumn("batch", F.lit(name)).persist())
+        dated = scored.select("msg_offset", "id", "screen_name", "text", "followers", "created_at", "teams", "prediction",
+                              "arrival_ts", F.to_date("arrival_ts").alias("dt"), "batch")
+        if again and serving.exists(spark, archive_path):
+            dated = _not_archived(dated, spark.read.schema("msg_offset bigint, dt date, batch string").json(archive_path), run_tag)
+        jf.replace_json_partitions(dated, archive_path, ["dt", "batch"])
+        decoded.unpersist()
+        return scored
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        scored = ingest(batch, f"{run_tag}-{batch_id:09d}")
+        serving.replace_partitions(scored.select(*LIVE_COLUMNS, "batch"), table, ["dt", "batch"])
+        scored.unpersist()
+
+    if table != current:
+        rows = spark.createDataFrame([], f"{LIVE_SCHEMA}, batch string")
+        if since is not None:
+            serving.write_note(spark, handover, str(spark.range(1).select(F.unix_micros(F.lit(since).cast("timestamp"))).first()[0]))
+            if past is not None:
+                rows = ingest(past.where(F.col("arrival_ts") < F.lit(since).cast("timestamp")), f"{run_tag}-past")
+        rows.select(*LIVE_COLUMNS, "batch").write.partitionBy("dt", "batch").parquet(table)
+    note = serving.read_note(spark, handover)
+    if note:
+        messages = messages.where(F.col("arrival_ts").isNull() | (F.col("arrival_ts") >= F.timestamp_micros(F.lit(int(note)))))
 
     q = _start(messages.writeStream.foreachBatch(per_batch), checkpoint, available_now,
                trigger_seconds)
@@ -254,6 +281,14 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
     return spark.read.schema(f"{LIVE_SCHEMA}, batch string").parquet(table).select(*LIVE_COLUMNS)
 
 
+def newest_posts(table: DataFrame) -> DataFrame:
+    """One row per post of the live table: its latest message."""
+    shown = ["screen_name", "text", "followers", "created_at", "teams", "prediction"]
+    newest = table.groupBy("id").agg(F.max("msg_offset").alias("msg_offset"),
+                                     F.max_by(F.struct(*shown), "msg_offset").alias("row"))
+    return newest.select("id", "msg_offset", "row.*")
+
+
 def capture_topic(spark: SparkSession, messages: DataFrame, run: StreamRun,
                   max_slices: int = 10, slice_seconds: int = 5,
                   available_now: bool = True) -> DataFrame:

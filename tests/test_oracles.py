@@ -60,6 +60,8 @@ CASES = [
     (reports.topic_sentiment_membership, reports.TOPIC_SENTIMENT_MEMBERSHIP_SQL),
     (text.remove_stop_words, text.REMOVE_STOP_WORDS_SQL),
     (text.stem_texts, text.STEM_TEXTS_SQL),
+    (flights.late_aircraft_chains, flights.LATE_AIRCRAFT_CHAINS_SQL),
+    (reports.refresh_serving_reports, reports.REFRESH_SERVING_REPORTS_SQL),
 ]
 
 

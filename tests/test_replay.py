@@ -10,7 +10,7 @@ import pytest
 from compare import spark_rows
 from fanpulse.models import sentiment as sm
 from fanpulse.operators import posts as po
-from fanpulse.plans import archive, scoring
+from fanpulse.plans import archive, scoring, streams
 from fanpulse.plans.sentiment import saved_model
 from fanpulse.streaming import jobs
 from fanpulse.streaming.sources import file_messages
@@ -79,8 +79,33 @@ def test_live_job_replays_and_resets(spark, base, topic):
         if os.path.exists(p):
             os.remove(p)    # as if the job had died before it noted the batch
     assert go() == first
-    assert go(reset=True)[0] == first[0]
-    assert go()[0] == first[0]
+    assert go(reset=True) == first      # the archives keep each message once
+    assert go() == first
+
+
+def test_reload_gives_the_same_table_for_every_handover(spark, base):
+    folder = tempfile.mkdtemp(prefix="fanpulse-reload-")
+    messages = spark.read.parquet(f"{base}/tweet_messages.parquet").where("msg_offset % 8 < 3")
+    messages.write.parquet(f"{folder}/tweet_messages.parquet")
+    for name in ("team_tags", "training_tweets"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    run = jobs.StreamRun(spark, "reload", root=tempfile.mkdtemp(prefix="fanpulse-run-"))
+    posts = po.filter_ads(po.decode_messages(messages))
+    want = {r["id"]: r["m"] for r in posts.groupBy("id").agg({"msg_offset": "max"}).toDF("id", "m").collect()}
+
+    def archived():
+        return spark.read.parquet(f"{run.root}/raw").count(), spark.read.json(f"{run.root}/archive").count()
+
+    results = [spark_rows(streams.reset_and_reload(spark, folder, since, run))
+               for since in (None, "1999-01-01", "2099-01-01")]
+    assert results[0] == results[1] == results[2]
+    table = streams.reset_and_reload(spark, folder, None, run)
+    assert {r["id"]: r["msg_offset"] for r in table.collect()} == want
+    assert archived() == (messages.count(), posts.count())
+    # An ordinary run goes on from there, and finds nothing that the reload has taken already.
+    live = jobs.live_scoring_job(spark, file_messages(spark, f"{folder}/tweet_messages.parquet"), spark.read.parquet(f"{base}/team_tags.parquet"),
+                                 saved_model(spark, folder), run, available_now=True)
+    assert live.count() == posts.count() and spark_rows(jobs.newest_posts(live)) == results[0]
 
 
 def test_a_stream_takes_all_files_at_once(spark, base, topic):
