@@ -16,17 +16,22 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.llm import columns as cl
 
 NODE = ["depth", "k1", "k2"]
-PARENT = [F.expr("depth - 1").alias("depth"), F.col("p1").alias("k1"), F.col("p2").alias("k2")]
+PARENT = ["depth - 1", "p1", "p2"]   # the parent's NODE
 RUN = 1 << 16     # conversation numbers that are joined to one text before the digest
 CROWDED = 10_000  # a node with over one in so many of all nodes as children is sent to every task; there are no more than so many
 
 
+def _parent(name: str) -> Column:
+    """A column of the parent's NODE."""
+    return F.expr(PARENT[NODE.index(name)]).alias(name)
+
+
 def prefixes(turns: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:
     """(conv, depth, k1, k2, p1, p2, chars): a row for each turn, with the keys of the prefix that it ends and of the one before."""
     said = turns.select(
@@ -122,7 +127,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, conver
         F.sum("weight").alias("n_convs"), F.count("leaf").alias("n_leaves"),
         F.sum(F.col("weight") * F.col("all") - F.col("once")).alias("saved_tokens"))
 
-    children = cl.stored(first.where("depth > 0").groupBy(*PARENT).agg(F.count("*").alias("n_children")), "children")
+    children = cl.stored(first.where("depth > 0").groupBy(*map(_parent, NODE)).agg(F.count("*").alias("n_children")), "children")
     told = first.join(named, "conv").withColumn("own", F.col("depth") > F.col("named"))
     return (told.join(parent_names(told, first, children), [*NODE], "left").join(totals, NODE).join(children, NODE, "left")
             .join(end_lists(whole), NODE, "left")
@@ -137,7 +142,7 @@ def parent_names(told: DataFrame, first: DataFrame, children: DataFrame) -> Data
 
     The few parents that hold a large share of all nodes go to every task, so that their children needn't meet in one.
     """
-    asked = told.where("depth > 0 AND NOT own").select(*NODE, *[c.alias(f"of_{n}") for c, n in zip(PARENT, NODE)])
+    asked = told.where("depth > 0 AND NOT own").select(*NODE, *[_parent(n).alias(f"of_{n}") for n in NODE])
     total = first.count()
     crowded = F.col("n_children") * CROWDED > total
     known = first.join(children, NODE).select(*[F.col(c).alias(f"of_{c}") for c in NODE], F.col("conv").alias("parent"), crowded.alias("crowded"))
