@@ -74,3 +74,17 @@ def feature_vectors(flights: DataFrame, model: PipelineModel) -> DataFrame:
 def forest(max_bins: int, seed: int = FOREST_SEED) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol="Features_vec", labelCol="ArrDelayBucket",
                                   maxBins=max_bins, maxMemoryInMB=TREE_MEMORY_MB, seed=seed)
+
+
+def forecast_model(past: DataFrame, seed: int = FOREST_SEED) -> PipelineModel:
+    """Every step from flight row to forecast class, fitted to past flights, as one model that can be saved.
+
+    Values that the past doesn't hold share an index of their own, and an unknown distance counts as 0.
+    """
+    known = past.where(F.col("DepDelay").isNotNull() & F.col("ArrDelay").isNotNull())
+    steps = Pipeline(stages=[SQLTransformer(statement=ROUTE_SQL), indexer(), SQLTransformer(
+        statement="SELECT *, coalesce(Distance, 0D) AS KnownDistance FROM __THIS__")]).fit(known)
+    vector = VectorAssembler(inputCols=["DepDelay", "KnownDistance", *[f"{c}_index" for c in CATEGORY_COLUMNS]], outputCol="Features_vec")
+    prepared = vector.transform(steps.transform(known)).withColumn("ArrDelayBucket", delay_class())
+    widest = max(len(labels) for labels in steps.stages[1].labelsArray)
+    return PipelineModel([*steps.stages, vector, forest(max(32, widest + 1), seed).fit(prepared)])

@@ -20,12 +20,13 @@ POST_COLUMNS = ["msg_offset", "arrival_ts", "id", "screen_name", "followers", "t
 
 
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add `payload` (unwrapped JSON text), `post` (parsed struct) and `is_post`."""
+    """Add `payload` (unwrapped JSON text), `post` (parsed struct), `is_post` and `is_object`."""
     return (messages
             .withColumn("payload", msg.unwrap_payload(F.col(value_col)))
             .withColumn("_object", msg.parse_object("payload"))
             .withColumn("post", msg.post_fields(F.col("_object")))
-            .withColumn("is_post", msg.is_post(F.col("_object"))).drop("_object"))
+            .withColumn("is_post", msg.is_post(F.col("_object")))
+            .withColumn("is_object", F.col("_object").isNotNull()).drop("_object"))
 
 
 def decode_posts(df: DataFrame, value_col: str = "value",

@@ -153,6 +153,42 @@ def sentiment_by_team_day(scored: DataFrame, tags: DataFrame) -> DataFrame:
     return sentiment_counts(membership_topics(dated, tags).groupBy("day", "topic"))
 
 
+def fan_profiles(scored: DataFrame, tags: DataFrame) -> DataFrame:
+    """One row per author: posts, share of positive ones, first and last post, followers and favourite team.
+
+    A post counts once, with its latest score.  Posts are first counted per author and set of
+    named teams, on the map side too, so the busiest author is a few rows when
+    the teams are taken apart.  `followers` is the newest known value.
+    """
+    posts = with_team_list(dedupe_serving_table(scored), tags, "text").withColumn("created_ts", tx.parse_created_at("created_at"))
+    newest = F.when(F.col("followers").isNotNull(), F.struct("created_ts", "id", "followers"))
+    grouped = posts.groupBy("screen_name", "team_list").agg(
+        F.count("*").alias("n"), F.count_if(F.col("prediction") == 1.0).alias("positive"),
+        F.min("created_ts").alias("first"), F.max("created_ts").alias("last"), F.max(newest).alias("newest"))
+    authors = grouped.groupBy("screen_name").agg(
+        F.sum("n").alias("posts"), (F.sum("positive") / F.sum("n")).alias("positive_share"), F.min("first").alias("first_post"),
+        F.max("last").alias("last_post"), F.max("newest")["followers"].alias("followers"))
+    teams = (grouped.select("screen_name", "n", F.explode("team_list").alias("team"))
+             .groupBy("screen_name", "team").agg(F.sum("n").alias("n"))
+             .groupBy(F.col("screen_name").alias("author")).agg(F.min(F.struct(-F.col("n"), "team"))["team"].alias("favourite_team")))
+    return (authors.join(teams, F.col("screen_name").eqNullSafe(F.col("author")), "left").drop("author"))
+
+
+def daily_fan_report(scored: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each day's posts and mood per team, the change from the calendar day before, and the post with the most followers."""
+    posts = dedupe_serving_table(scored).withColumn("day", F.to_date(tx.parse_created_at("created_at"))).where("day IS NOT NULL")
+    daily = membership_topics(posts, tags).groupBy("day", "topic").agg(
+        F.count("*").alias("posts"), F.avg((F.col("prediction") == 1.0).cast("int")).alias("positive_share"),
+        F.max_by(F.struct("id", "screen_name", "text"), F.struct("followers", "id")).alias("top"))
+    order = Window.partitionBy("topic").orderBy("day")
+    eve = F.lag("day").over(order) == F.date_sub("day", 1)
+    return daily.select(
+        "day", "topic", "posts", "positive_share",
+        (F.col("posts") - F.when(eve, F.lag("posts").over(order)).otherwise(0)).alias("posts_change"),
+        F.when(eve, F.col("positive_share") - F.lag("positive_share").over(order)).alias("share_change"),
+        F.col("top.id").alias("top_id"), F.col("top.screen_name").alias("top_screen_name"), F.col("top.text").alias("top_text"))
+
+
 def running_stored_total(scored: DataFrame) -> DataFrame:
     """Rows per write batch and the table size after it.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanpulse.models import delays as dm
+from fanpulse.models import sentiment as sm
 from fanpulse.models.sentiment import unit_hash
 from fanpulse.sources import tables as tb
 
@@ -63,6 +64,22 @@ def delay_class_forest(spark: SparkSession, base: str) -> DataFrame:
                                       "ArrDelayBucket", "prediction")
 
 
+def forecast_flight_delays(spark: SparkSession, base: str, since: str | None = None, root: str | None = None) -> DataFrame:
+    """Forecast the delay class of flights from the day `since` on, once they have left, by a model of the flights before.
+
+    `since` defaults to the first day of the latest month.  The model is saved under `root` as a new version, and the
+    forecast comes from the saved one.
+    """
+    f = tb.flights(spark, base)
+    since = since or f.select(F.trunc(F.max("FlightDate"), "month")).first()[0]
+    day = F.lit(since).cast("date")
+    root = root or sm.model_root(spark, tb.table_path(base, "flights"), "delay-forecast")
+    model = sm.load_model(sm.publish_model(spark, dm.forecast_model(f.where(F.col("FlightDate") < day)), root))
+    later = f.where((F.col("FlightDate") >= day) & F.col("DepDelay").isNotNull())
+    return model.transform(later).select("FlightDate", "Carrier", "FlightNum", "Origin", "Dest", "DepDelay",
+                                         dm.delay_class().alias("ArrDelayBucket"), "prediction")
+
+
 def delay_class_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Held-out accuracy of the delay classifier and the majority-class share."""
     return class_accuracy(delay_class_forest(spark, base))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanpulse.functions import text as tx
+from fanpulse.operators import ingest as ig
 from fanpulse.operators import posts as po
 from fanpulse.sources import tables as tb
 
@@ -77,6 +78,11 @@ def json_lines_scan(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.json(out)
 
 
+def ingest_quality_report(spark: SparkSession, base: str, limit: str = "1 hour") -> DataFrame:
+    """Per arrival day: messages, posts, other objects, unreadable ones, and posts with links, sent again or late."""
+    return ig.daily_quality(ig.message_kinds(tb.tweet_messages(spark, base), limit))
+
+
 # ------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views) stating what each job returns.
 

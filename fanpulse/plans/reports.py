@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fanpulse import session as ss
 from fanpulse.operators import reports as rp
 from fanpulse.sinks import versions
+from fanpulse.sinks.html_report import write_daily_pages
 from fanpulse.sources import tables as tb
 
 
@@ -92,6 +93,19 @@ def refresh_serving_reports(spark: SparkSession, base: str, root: str | None = N
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("posts", "positive", "negative")]))
 
 
+def fan_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return rp.fan_profiles(tb.scored_tweets(spark, base), tb.team_tags(spark, base))
+
+
+def daily_fan_report(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The fans' daily report, also written to `path` as one HTML page per day."""
+    ss.ensure_checkpoint_dir(spark)
+    # A row per day and team.
+    report = rp.daily_fan_report(tb.scored_tweets(spark, base), tb.team_tags(spark, base)).checkpoint(eager=True)
+    write_daily_pages(report, path or ss.run_dir(spark, "fan_report"), "Fan report")
+    return report
+
+
 def running_stored_total(spark: SparkSession, base: str) -> DataFrame:
     return rp.running_stored_total(tb.scored_tweets(spark, base))
 
@@ -205,3 +219,31 @@ LEFT JOIN (SELECT teams AS topic, count(*) AS posts, count(*) FILTER (WHERE pred
                   count(*) FILTER (WHERE prediction = 0.0) AS negative
            FROM ({DEDUPE_SERVING_TABLE_SQL}) GROUP BY teams) ON teams IS NOT DISTINCT FROM topic
 """
+
+_LATEST_POSTS_SQL = f"""
+latest AS MATERIALIZED (SELECT *, timezone('UTC', {_CREATED_TS_SQL}) AS ts FROM ({DEDUPE_SERVING_TABLE_SQL})),
+hits AS MATERIALIZED (SELECT DISTINCT l.id, t.topic FROM latest l JOIN team_tags t ON contains(l.text, t.tag))
+"""
+
+FAN_PROFILES_SQL = f"""
+WITH {_LATEST_POSTS_SQL},
+teams AS (SELECT DISTINCT ON (screen_name) screen_name, topic FROM (
+            SELECT screen_name, topic, count(*) AS n FROM latest JOIN hits USING (id) GROUP BY ALL)
+          ORDER BY screen_name, n DESC, topic)
+SELECT l.screen_name, count(*) AS posts, count(*) FILTER (WHERE prediction = 1.0) / count(*) AS positive_share,
+       min({_CREATED_TS_SQL}) AS first_post, max({_CREATED_TS_SQL}) AS last_post,
+       first(followers ORDER BY ts DESC NULLS LAST, id DESC) FILTER (WHERE followers IS NOT NULL) AS followers,
+       any_value(topic) AS favourite_team
+FROM latest l LEFT JOIN teams t ON l.screen_name IS NOT DISTINCT FROM t.screen_name GROUP BY l.screen_name
+"""
+
+DAILY_FAN_REPORT_SQL = f"""
+WITH {_LATEST_POSTS_SQL},
+named AS (SELECT CAST(ts AS DATE) AS day, coalesce(topic, 'Some Team') AS topic, l.*
+          FROM latest l LEFT JOIN hits h ON l.id = h.id WHERE ts IS NOT NULL),
+daily AS (SELECT day, topic, count(*) AS posts, count(*) FILTER (WHERE prediction = 1.0) / count(*) AS share FROM named GROUP BY ALL),
+top AS (SELECT DISTINCT ON (day, topic) * FROM named ORDER BY day, topic, followers DESC NULLS LAST, id DESC)
+SELECT d.day, d.topic, d.posts, d.share AS positive_share, d.posts - coalesce(e.posts, 0) AS posts_change,
+       d.share - e.share AS share_change, t.id AS top_id, t.screen_name AS top_screen_name, t.text AS top_text
+FROM daily d JOIN top t USING (day, topic) LEFT JOIN daily e ON e.topic = d.topic AND e.day = d.day - 1
+"""

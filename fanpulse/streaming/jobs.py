@@ -289,26 +289,37 @@ def newest_posts(table: DataFrame) -> DataFrame:
     return newest.select("id", "msg_offset", "row.*")
 
 
+def capture_lines(messages: DataFrame) -> DataFrame:
+    """Each message as one line of text: offset, tab, `v`, tab and the value as received.
+
+    A value with line breaks has `e` for `v`, and its backslashes and line breaks are escaped.
+    """
+    broken = F.col("value").rlike("[\r\n]")
+    escaped = F.replace(F.replace(F.replace("value", F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    return messages.where("value IS NOT NULL").select(F.concat_ws(
+        "\t", F.col("msg_offset").cast("string"), F.when(broken, "e").otherwise("v"),
+        F.when(broken, escaped).otherwise(F.col("value"))).alias("value"))
+
+
+def read_capture(spark: SparkSession, path: str) -> DataFrame:
+    """(msg_offset, line) from captured text files, the values as they were received."""
+    parts = F.split("value", "\t", 3)
+    unescaped = F.regexp_replace(F.regexp_replace(F.regexp_replace(
+        parts[2], r"(?<!\\)((?:\\\\)*)\\n", "$1\n"), r"(?<!\\)((?:\\\\)*)\\r", "$1\r"), r"\\\\", r"\\")
+    return spark.read.schema("value string").text(path).select(
+        parts[0].cast("bigint").alias("msg_offset"), F.when(parts[1] == "e", unescaped).otherwise(parts[2]).alias("line"))
+
+
 def capture_topic(spark: SparkSession, messages: DataFrame, run: StreamRun,
                   max_slices: int = 10, slice_seconds: int = 5,
                   available_now: bool = True) -> DataFrame:
-    """Capture the topic into text files, one folder per slice, one line per message.
+    """Capture the topic into text files, one for each slice of a few seconds, one line per message.
 
-    Each slice writes its lines exactly as received, plus a small manifest of
-    (msg_offset, line) used to check the capture; a replayed slice replaces its
-    own folder, and the checkpoint makes a restart continue after the last
-    captured message.
+    A replayed slice replaces its own file, and the checkpoint makes a restart
+    continue after the last captured message.  The result is read back from the files.
     """
     def per_slice(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("value").isNotNull()).select("msg_offset",
-                                                              F.col("value").alias("line"))
-        rows = rows.persist()
-        try:
-            rows.select("line").write.mode("overwrite").text(
-                f"{run.out}/text/slice={batch_id}")
-            rows.write.mode("overwrite").parquet(f"{run.out}/manifest/slice={batch_id}")
-        finally:
-            rows.unpersist()
+        capture_lines(batch).repartition(1).write.mode("overwrite").text(f"{run.out}/slice={batch_id}")
 
     q = _start(messages.writeStream.foreachBatch(per_slice), run.checkpoint, available_now,
                slice_seconds)
@@ -317,7 +328,7 @@ def capture_topic(spark: SparkSession, messages: DataFrame, run: StreamRun,
     else:
         q.awaitTermination(max_slices * slice_seconds)
         q.stop()
-    return spark.read.parquet(f"{run.out}/manifest").select("msg_offset", "line")
+    return read_capture(spark, run.out)
 
 
 def ingest_landing(spark: SparkSession, lines: DataFrame, run: StreamRun,

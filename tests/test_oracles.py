@@ -61,6 +61,9 @@ CASES = [
     (text.remove_stop_words, text.REMOVE_STOP_WORDS_SQL),
     (text.stem_texts, text.STEM_TEXTS_SQL),
     (flights.late_aircraft_chains, flights.LATE_AIRCRAFT_CHAINS_SQL),
+    (reports.fan_profiles, reports.FAN_PROFILES_SQL),
+    (reports.daily_fan_report, reports.DAILY_FAN_REPORT_SQL),
+    (posts.ingest_quality_report, archive.INGEST_QUALITY_REPORT_SQL),
     (reports.refresh_serving_reports, reports.REFRESH_SERVING_REPORTS_SQL),
 ]
 

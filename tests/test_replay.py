@@ -108,12 +108,18 @@ def test_reload_gives_the_same_table_for_every_handover(spark, base):
     assert live.count() == posts.count() and spark_rows(jobs.newest_posts(live)) == results[0]
 
 
-def test_a_stream_takes_all_files_at_once(spark, base, topic):
+def test_a_capture_is_one_file_a_slice_and_keeps_every_value(spark):
+    # Made-up values with every sign that a line of text could lose.
+    odd = ["a\nb", "\\n", "\\\n\\", "x\r\n\\r\\\\n", "\t\ttab", "", " ", '{"text": "a\\nb"}', None, "e\t\n"]
+    folder = tempfile.mkdtemp(prefix="fanpulse-msgs-")
+    rows = [(i, v) for i, v in enumerate(odd)]
+    (spark.createDataFrame(rows, "msg_offset long, value string").selectExpr(
+        "msg_offset", "'t' AS topic", "0 AS partition", "timestamp'2025-11-01' AS arrival_ts", "binary(NULL) AS key", "value")
+     .repartition(3).write.mode("overwrite").parquet(folder))
     run = jobs.StreamRun(spark, "all", root=tempfile.mkdtemp(prefix="fanpulse-run-"))
-    lines = jobs.capture_topic(spark, file_messages(spark, topic), run)
-    assert len(os.listdir(f"{run.out}/text")) == 1
-    want = sorted(x for r in lines.collect() for x in r["line"].split("\n"))
-    assert sorted(r["value"] for r in spark.read.text(f"{run.out}/text").collect()) == want
+    lines = jobs.capture_topic(spark, file_messages(spark, folder), run)
+    assert sorted(tuple(r) for r in lines.collect()) == [r for r in rows if r[1] is not None]
+    assert len(glob.glob(f"{run.out}/slice=*/part-*")) == 1
 
 
 def test_empty_days_and_captures(spark, base):
