@@ -107,7 +107,7 @@ def fit_tokens(labelled: DataFrame) -> ToxicTokens:
     """Learn from rows (text, toxic); callers bound their number.
 
     A token counts once per text, and texts that share their lowest shingle
-    hash (as copies and near copies do) count once, so that a text copied many
+    hash (as copies and near copies do) count once, by the first of them in code-point order, so that a text copied many
     times doesn't make its words look typical.
     """
 
@@ -116,7 +116,7 @@ def fit_tokens(labelled: DataFrame) -> ToxicTokens:
 
     labelled = cl.stored(cl.map_texts(labelled.where("toxic IS NOT NULL"), "text", ["text", "toxic"],
                                       "sketch bigint", sketch)
-                         .select("row.*", "sketch").dropDuplicates(["sketch", "toxic"]), "labelled")
+                         .select("row.*", "sketch").groupBy("sketch", "toxic").agg(F.min("text").alias("text")), "labelled")
 
     def count(batches):
         for part in cl.slices(batches):

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from fanpulse.llm import decontaminate, jaccard_join, likelihood, pieces, recurrent, repeats, suffixes
+from fanpulse.llm import columns, decontaminate, jaccard_join, likelihood, pieces, recurrent, repeats, suffixes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -158,7 +158,7 @@ def test_likelihood(odd_docs, no_docs):
 
 def test_all_training_texts_reach_the_network(spark, monkeypatch):
     # A made-up language of two words that take turns; no text is in the first sample.
-    docs = spark.createDataFrame([("a b " * 750,)] * 800, "text string").repartition(2).localCheckpoint()
+    docs = columns.stored(spark.createDataFrame([("a b " * 750,)] * 800, "text string").repartition(2), "texts")
     fit, files = likelihood.fit_weights, []
     monkeypatch.setattr(likelihood, "fit_weights", lambda sample, lookup: files.extend(sample.inputFiles()) or fit(sample, lookup))
     rows = likelihood.log_likelihood(docs.limit(20), docs, fit_documents=0).collect()
@@ -225,3 +225,27 @@ def test_pipeline_stages(spark, odd_docs, prose_of):
     text = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert {*range(20), 23} <= {*text} and 22 not in text and len({20, 21} & {*text}) == 1 and 900 not in text
     assert text[23].endswith(" [assign]")
+
+
+def test_small_corpora_of_long_texts_are_read_whole(spark, monkeypatch):
+    # Made-up texts, all of which fit into the first sample.
+    docs = spark.createDataFrame([("a b " * 750,)] * 30, "text string")
+    learn, seen = likelihood.learn_all, []
+
+    def counted(*args):
+        model, n = learn(*args)
+        seen.append(n)
+        return model, n
+
+    monkeypatch.setattr(likelihood, "learn_all", counted)
+    assert likelihood.log_likelihood(docs.limit(3), docs).count() == 3
+    assert seen == [30 * 1501]
+
+
+def test_stages_take_maps_and_a_column_named_pieces(spark):
+    rows = [(1, "one two three four five six", {"a": 1}, "x"), (2, "one two three four five six", {"a": 2}, "y"), (3, "else", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tags map<string,int>, pieces string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == 2
+    if "TOKENIZER_DIR" in os.environ:
+        assert corpus_pipeline.cut_into_pieces(spark, kept, "").columns == docs.columns
