@@ -31,11 +31,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     """Keep one document of each group that shares 80 % of its five-word shingles.
 
     A row goes by the hash of all its columns, so that ids may be missing or
-    repeated; of rows that are equal throughout, one stays.
+    repeated; of rows that are equal throughout, one stays.  Columns that hold maps are hashed as JSON.
     """
     columns = [cl.column(c) for c in docs.columns]
+    hashed = [F.to_json(c) if "map<" in kind else c for c, (_, kind) in zip(columns, docs.dtypes)]
     keyed = docs.select(F.struct(*columns).alias("row"), cl.column("text").alias("text"),
-                        F.xxhash64(*columns).alias("key"))
+                        F.xxhash64(*hashed).alias("key"))
     first = cl.stored(similar_groups(keyed, "key", size=5, percent=80).where("key = component")
                       .groupBy("key").count(), "first-of-group")
     once, repeated = (cl.having(keyed.select("row", "key"), "key", first.where(n).select("key"))
@@ -57,9 +58,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Add `pieces`, a sampled segmentation under the vocabulary in the folder TOKENIZER_DIR."""
+    """Add `pieces`, a sampled segmentation under the vocabulary in the folder TOKENIZER_DIR; it replaces a column of that name."""
     pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    return encode(docs, pieces).select("row.*", "pieces")
+    return encode(docs, pieces).select(*[cl.column(c, "row") for c in docs.columns if c != "pieces"], "pieces")
 
 
 STAGES = [
