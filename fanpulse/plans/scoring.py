@@ -12,7 +12,7 @@ from fanpulse.operators import reports as rp
 from fanpulse.plans.archive import capture_posts
 from fanpulse.plans.sentiment import saved_model
 from fanpulse.sinks import json_files as jf
-from fanpulse.sinks import versions
+from fanpulse.sinks import serving, versions
 from fanpulse.sources import tables as tb
 
 SCORED_CAPTURE_SCHEMA = ("file_path string, line_no int, id bigint, screen_name string, "
@@ -66,7 +66,8 @@ def daily_scoring_run(spark: SparkSession, base: str, day: str | None = None,
     """Score day D, replace that day in the serving table, and report per-topic sentiment.
 
     Only D's folder is rewritten, so a rerun of the same day leaves the table as
-    it was, and one that finds no posts empties the day.  The day defaults to
+    it was, and one that finds no posts empties the day.  The rows are scored and written aside
+    first and then take the old ones' place, so a run that fails on the way leaves the day alone.  The day defaults to
     the newest arrival day.
     """
     messages = tb.tweet_messages(spark, base)
@@ -78,7 +79,13 @@ def daily_scoring_run(spark: SparkSession, base: str, day: str | None = None,
     rows = scored.select("msg_offset", "id", "screen_name", "text", "followers", "created_at",
                          "teams", "prediction", F.col("arrival_ts").alias("batch_time"))
     folder = f"{out}/dt={day}"
-    rows.write.mode("overwrite").parquet(folder)
+    aside = ss.run_dir(spark, "scored-day")
+    rows.write.parquet(aside)
+    staged = spark.read.schema(rows.schema).parquet(aside)
+    if staged.isEmpty():
+        staged.write.mode("overwrite").parquet(folder)
+    else:
+        serving.replace_partitions(staged.withColumn("dt", F.lit(day).cast("date")), out, ["dt"])
     written = spark.read.schema(rows.schema).parquet(folder)
     # The report (one row per teams value) is checkpointed to the shared folder,
     # so it stays valid after a later run replaces the day's files.

@@ -10,6 +10,8 @@ with the number of windows.  Scoring jobs append through checkpointed sinks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +70,11 @@ def _summed(spark: SparkSession, out: str, keys: list[str], upto: int | None = N
 
 def run_partial_counts(stream: DataFrame, keys: list[str], out: str, checkpoint: str,
                        available_now: bool = True, trigger_seconds: int | None = None,
-                       minutes: float | None = None, merge_every: int = MERGE_EVERY) -> None:
+                       minutes: float | None = None, merge_every: int = MERGE_EVERY,
+                       prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
     """Write per-batch counts by `keys` under out/batch_id=N/ (replaced on replay).
 
+    `prepare` makes the rows to count from a batch; it may join large tables, as a stream itself can't.
     Every `merge_every` batches, the counts so far are merged into one table,
     out/merged/v=<last batch>/, so that a reader never sums more partial counts
     than that.  The running batch may be replayed and is never among them; a
@@ -82,7 +86,7 @@ def run_partial_counts(stream: DataFrame, keys: list[str], out: str, checkpoint:
             target = f"{out}/merged/v={last:012d}"
             if serving.current_version(spark, f"{out}/merged") != target:
                 _summed(spark, out, keys, last).write.mode("overwrite").parquet(target)
-        (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        (prepare(batch).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
     _run(_start(stream.writeStream.foreachBatch(write), checkpoint, available_now,
@@ -123,8 +127,10 @@ def preview(stream: DataFrame, rows: int = 20, trigger_seconds: int | None = Non
 
 def live_topic_counts(spark: SparkSession, messages: DataFrame, tags: DataFrame,
                       run: StreamRun, **kw) -> DataFrame:
-    posts = po.tag_teams(po.filter_ads(po.decode_messages(messages)), tags)
-    run_partial_counts(posts.select(F.col("teams").alias("topic")), ["topic"], run.out, run.checkpoint, **kw)
+    def topics(batch: DataFrame) -> DataFrame:
+        return po.tag_teams(po.filter_ads(po.decode_messages(batch)), tags).select(F.col("teams").alias("topic"))
+
+    run_partial_counts(messages, ["topic"], run.out, run.checkpoint, prepare=topics, **kw)
     return merged_counts(spark, run.out, ["topic"], "counts")
 
 
@@ -183,14 +189,20 @@ def trending_nouns_per_window(spark: SparkSession, messages: DataFrame, lexicon:
 
 def score_stream(spark: SparkSession, messages: DataFrame, tags: DataFrame, model,
                  run: StreamRun, **kw) -> DataFrame:
-    """Score link-free posts of the stream with a model loaded once for the run."""
-    posts = po.tag_teams(po.filter_ads(po.decode_messages(messages)), tags)
-    scored = sm.score(model, posts).select("msg_offset", "id", "text", "teams", "prediction")
+    """Score link-free posts of the stream with a model loaded once for the run.
+
+    Each batch has a folder of its own, which a replay after a restart replaces.
+    """
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        posts = po.tag_teams(po.filter_ads(po.decode_messages(batch)), tags)
+        (sm.score(model, posts).select("msg_offset", "id", "text", "teams", "prediction")
+         .write.mode("overwrite").parquet(f"{run.out}/batch_id={batch_id}"))
+
     available_now = kw.pop("available_now", True)
-    q = _start(scored.writeStream.format("parquet").option("path", run.out), run.checkpoint,
+    q = _start(messages.writeStream.foreachBatch(score_batch), run.checkpoint,
                available_now, kw.pop("trigger_seconds", None))
     _run(q, available_now, kw.pop("minutes", None))
-    return spark.read.parquet(run.out)
+    return spark.read.parquet(run.out).drop("batch_id")
 
 
 LIVE_SCHEMA = ("msg_offset bigint, id bigint, screen_name string, text string, followers bigint, "

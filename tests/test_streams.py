@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from fanpulse.functions import dictionaries
 from fanpulse.operators import posts as po
 from fanpulse.operators import reports as rp
 from fanpulse.streaming import jobs
@@ -74,3 +75,15 @@ def test_stream_scores_equal_batch_scores(spark, base):
     batch = sm.score(model, po.tag_teams(po.filter_ads(po.decode_messages(msgs)), tags))
     assert spark_rows(got.select("msg_offset", "prediction")) == \
         spark_rows(batch.select("msg_offset", "prediction"))
+
+
+def test_streams_take_large_dictionaries(spark, base, monkeypatch):
+    monkeypatch.setattr(dictionaries.fits, "__defaults__", (10,))
+    monkeypatch.setattr(dictionaries.collect_bounded, "__defaults__", (10,))    # as if a larger one couldn't be compiled
+    folder = tempfile.mkdtemp(prefix="fanpulse-msgs-")
+    messages = spark.read.parquet(f"{base}/tweet_messages.parquet").limit(200)
+    messages.write.mode("overwrite").parquet(folder)
+    tags = spark.read.parquet(f"{base}/team_tags.parquet")
+    got = jobs.live_topic_counts(spark, file_messages(spark, folder), tags, jobs.StreamRun(spark, "large"))
+    tagged = po.tag_teams(po.filter_ads(po.decode_messages(messages)), tags)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in tagged.groupBy("teams").count().collect()}
