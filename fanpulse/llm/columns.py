@@ -49,7 +49,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
 
 
 def small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    wanted = spark.conf.get("spark.fanpulse.batchBytes", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", wanted)
 
 
 def map_texts(df: DataFrame, text: str, keep: list[str], added: str,

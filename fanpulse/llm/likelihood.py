@@ -158,6 +158,8 @@ def log_likelihood(docs: DataFrame, training: DataFrame, text: str = "text", kee
     word frequencies, `score` that of the model.  A null or empty text is its
     end alone.  Repeated rows are scored each by itself.
     """
+    # The network reads many texts side by side, so it needs batches as large as its slices.
+    docs.sparkSession.conf.set("spark.fanpulse.batchBytes", str(SLICE))
     training = training.select(cl.column(text).alias("text"))
     counts = cl.stored(count_words(training), "word-counts")
     whole = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
@@ -201,6 +203,7 @@ def log_likelihood(docs: DataFrame, training: DataFrame, text: str = "text", kee
         docs, text, keep or docs.columns, "n_tokens bigint, near bigint, seen double, model double, "
         "words array<bigint>, times array<bigint>", score, slice_bytes=SLICE)
         .withColumn("place", F.monotonically_increasing_id()), "scored")
+    docs.sparkSession.conf.unset("spark.fanpulse.batchBytes")
     # The counts of all other words come by a join on the word.
     far = (found.select("place", F.explode(F.arrays_zip("words", "times")).alias("w")).select("place", "w.words", "w.times")
            .join(counts.withColumnRenamed("word", "words").select("words", "n"), "words", "left")
