@@ -5,9 +5,9 @@ substrings.  Equal windows have equal anchors, so only the stretches of text
 around a repeated anchor need comparing.  Of stretches that are equal as a
 whole, one is compared for all.
 
-Stretches with the same anchor meet in one task.  A suffix array over their
-words gives the longest run of words that each place shares with any other;
-windows whose whole words lie in such a run are then confirmed on their bytes.
+Stretches with the same anchor meet in one task.  In a suffix array over their
+words, places that begin with the same run of words stand together: windows
+are equal if their whole words do so and the parts of words at their ends agree.
 An anchor with more stretches than one task should hold, as around a passage
 that much of the corpus shares, has its windows counted by all tasks instead.
 """
@@ -127,20 +127,46 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, anchor: np.ndarray) -
     start = np.arange(len(data) - LENGTH + 1)
     of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(start)]
     start = start[start + LENGTH <= bounds[1:][of]]
-    # The words at a stretch's ends may be cut short, so they prove nothing.
+    # A window is the end of a word, some whole words and the beginning of another word.
     next_word = np.searchsorted(cuts, start, side="right")
     whole = np.searchsorted(cuts, start + LENGTH - 1, side="right") - 1 - next_word
-    word = np.minimum(next_word, len(at) - 1)
-    start = start[(whole <= 0) | (longest[at[word]] >= whole)]
-
-    key = cl.mix(hashes(data, LENGTH)[0][start] + cl.mix(anchor.view(np.uint64))[
-        np.searchsorted(bounds, start, side="right") - 1])
+    first = at[np.minimum(next_word, len(at) - 1)]
+    may = (whole <= 0) | (longest[first] >= whole)
+    start, next_word, whole, first = start[may], next_word[may], whole[may], first[may]
+
+    # Places that share their whole words stand together in the order.
+    rank = np.zeros(len(order) + 1, np.int64)
+    rank[order] = np.arange(len(order))
+    group = np.zeros(len(start), np.int64)
+    by = np.argsort(whole, kind="stable")
+    counts, begin = np.unique(whole[by], return_index=True)
+    for k, some in zip(counts, np.split(by, begin[1:])):
+        if k > 0:
+            group[some] = np.cumsum(np.append(1, shared[:-1] < k))[rank[first[some]]]
+    left = np.where(whole < 0, start + LENGTH, cuts[next_word])
+    right = np.where(whole < 0, start + LENGTH, cuts[next_word + np.maximum(whole, 0)])
+    ends = end_hashes(data, start, left) + cl.mix(end_hashes(data, right, start + LENGTH) + cl.mix((left - start).astype(np.uint64)))
+    words_and_anchor = cl.mix(group.astype(np.uint64) * np.uint64(LENGTH + 1) + np.maximum(whole, 0).astype(np.uint64)) + cl.mix(
+        anchor.view(np.uint64))[np.searchsorted(bounds, start, side="right") - 1]
+    key = cl.mix(cl.mix(ends) + words_and_anchor)
     by = np.argsort(key, kind="stable")
     equal = key[by][1:] == key[by][:-1]
     out[start[by[1:][equal]]] = out[start[by[:-1][equal]]] = True
     return out
 
 
+def end_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of data[start:stop], for substrings of up to LENGTH bytes: polynomials modulo 2**64."""
+    base = 0x9E3779B97F4A7C15
+
+    def powers(of: int) -> np.ndarray:
+        return np.cumprod(np.append(np.uint64(1), np.full(len(data), of, np.uint64)), dtype=np.uint64)
+
+    terms = cl.mix(data.astype(np.uint64) + np.uint64(1)) * powers(base)[:-1]
+    upto = np.append(np.uint64(0), np.cumsum(terms, dtype=np.uint64))
+    return (upto[stop] - upto[start]) * powers(pow(base, -1, 1 << 64))[start]
+
+
 def each_window(stretches: DataFrame) -> DataFrame:
     """(content, at, window): place and hash of every window of (content, first, bytes)."""
 
