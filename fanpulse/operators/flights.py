@@ -8,9 +8,12 @@ number of bins, never the data.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,6 +132,118 @@ def late_aircraft_chains(flights: DataFrame) -> DataFrame:
     return found.select(*shown, *[F.when(F.col("CRSDepTime").isNotNull(), F.col(f"prev.{c}")).alias(f"prev_{c}") for c in earlier])
 
 
+def root_delay_causes(flights: DataFrame) -> DataFrame:
+    """Late-aircraft minutes handed back along each aircraft's earlier flights to the causes that began them.
+
+    A flight hands its late-aircraft minutes to the aircraft's flight before (the one `late_aircraft_chains`
+    names), which divides them over its own five causes in proportion; what falls to a late aircraft again goes on to
+    the flight before that.  Minutes end as Unknown where there is no tail number, no flight before, or
+    none with a cause.  Flights equal in all columns count once; null, NaN and negative minutes are 0.  Five rows, also for an empty table.
+
+    Each aircraft's flights pass through one task from last to first, which holds two numbers at a
+    time.  Flights without a tail number are dealt to all tasks by their content.
+    """
+    *roots, _ = CAUSE_COLUMNS
+    named = F.coalesce(F.col("TailNum") != "", F.lit(False))
+    minutes = [F.when((F.col(c) > 0) & ~F.isnan(c), F.col(c)).otherwise(0.0).alias(f"m{i}") for i, c in enumerate(CAUSE_COLUMNS)]
+    chain = F.when(named, F.concat(F.lit("t"), "TailNum")).otherwise(F.xxhash64(*flights.columns).cast("string"))
+    ranked = ["CRSDepTime", "CRSArrTime", "Carrier", "FlightNum", "Origin", "Dest", "ArrDelay"]
+    last_first = (flights.withColumn("chain", chain).repartition("chain").distinct()
+                  .select("chain", *ranked, (named & F.col("DepDelay").isNotNull() & F.col("CRSDepTime").isNotNull()).alias("flew"), *minutes)
+                  .sortWithinPartitions("chain", *[F.desc(c) for c in [*ranked, *(f"m{i}" for i in range(5))]])
+                  .select("chain", F.unix_micros("CRSDepTime").alias("at"), "flew", *(f"m{i}" for i in range(5))))
+    names = [*(f"own{i}" for i in range(4)), *(f"inherited{i}" for i in range(5))]
+    sums = last_first.mapInArrow(_hand_back, ", ".join(f"{n} double" for n in names)).agg(
+        *[F.coalesce(F.sum(n), F.lit(0.0)).alias(n) for n in names])
+    rows = F.array(*[F.struct(F.lit(cause).alias("cause"), (F.col(f"own{i}") if i < 4 else F.lit(0.0)).alias("own_minutes"),
+                              F.col(f"inherited{i}").alias("inherited_minutes")) for i, cause in enumerate([*roots, "Unknown"])])
+    total = reduce(add, [F.col(n) for n in names])
+    return sums.select(total.alias("total"), F.inline(rows)).select(
+        "cause", "own_minutes", "inherited_minutes",
+        F.when(F.col("total") > 0, (F.col("own_minutes") + F.col("inherited_minutes")) / F.col("total") * 100).alias("pct"))
+
+
+def _hand_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Own and inherited minutes per cause, of flights that come by aircraft, the last first."""
+    chain = time = None
+    handed = held = 0.0         # minutes for the flight before: from later departures, and from those at `time`
+    own, inherited = np.zeros(4), [0.0] * 5
+    for batch in batches:
+        minutes = [c.to_numpy() for c in batch.columns[3:]]
+        own += [m.sum() for m in minutes[:4]]
+        for key, at, flew, *causes in zip(*(c.to_pylist() for c in batch.columns[:3]), *(m.tolist() for m in minutes)):
+            if key != chain:
+                inherited[4] += handed + held
+                handed, held, chain, time = 0.0, 0.0, key, at
+            elif at != time:
+                handed, held, time = handed + held, 0.0, at
+            if flew and handed:
+                total = sum(causes)
+                if total:
+                    for i in range(4):
+                        inherited[i] += handed * causes[i] / total
+                    held += handed * causes[4] / total
+                else:
+                    inherited[4] += handed
+                handed = 0.0
+            held += causes[4]
+    inherited[4] += handed + held
+    values = [*own.tolist(), *inherited]
+    yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values],
+                                     names=[*(f"own{i}" for i in range(4)), *(f"inherited{i}" for i in range(5))])
+
+
+def airport_delays_before_departure(flights: DataFrame, hours: int = 3) -> DataFrame:
+    """Each flight with how late other flights left and reached its origin in the hours before its scheduled departure.
+
+    Only what had really happened by the scheduled time counts, so the columns can
+    feed a forecast.  Every row of the table stays, repeats too; among the other flights, equal
+    rows count once, and a flight never counts for itself.  Null, NaN and infinite delays never count.
+
+    Time is cut into slots as long as the window.  An event goes to its own slot and the next one, so
+    each flight finds its whole window in one group of an airport and a slot, however busy the airport.
+    """
+    span = hours * 3_600_000_000
+    shown = ["FlightDate", "Carrier", "FlightNum", "Origin", "Dest", "CRSDepTime"]
+    due = F.unix_micros("CRSDepTime")
+
+    def micros(delay: str) -> Column:       # longer delays than this lead out of the calendar
+        return F.when(F.abs(delay) < 1e10, F.round(F.col(delay) * 60e6).cast("long"))
+
+    def at(airport: str, time: Column, slot: Column, left: Column, landed: Column, flight: Column) -> Column:
+        return F.struct(F.col(airport).alias("airport"), time.alias("at"), slot.cast("long").alias("slot"), left.alias("left"),
+                        landed.alias("landed"), flight.alias("flight"))
+
+    left, landed = micros("DepDelay"), micros("ArrDelay")
+    left_at, landed_at = due + left, F.unix_micros("CRSArrTime") + landed
+    none = F.lit(None).cast("long")
+    flight = F.struct(*shown, "copies", F.when(left_at.between(due - span, due - 1), left).alias("own_left"),
+                      F.when((F.col("Dest") == F.col("Origin")) & landed_at.between(due - span, due - 1), landed).alias("own_landed"))
+    no_flight = F.when(F.lit(False), flight)
+    events = [at("Origin", due, F.floor(due / span), none, none, flight)]
+    for later in (0, 1):
+        events += [at("Origin", left_at, F.floor(left_at / span) + later, left, none, no_flight),
+                   at("Dest", landed_at, F.floor(landed_at / span) + later, none, landed, no_flight)]
+    before = Window.partitionBy("airport", "slot").orderBy("at").rangeBetween(-span, -1)
+    found = (flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("copies"))
+             .select(F.inline(F.array(*events))).where("flight IS NOT NULL OR at IS NOT NULL")
+             .select("flight", *[f(c).over(before).alias(f"{n}_{c}") for c in ("left", "landed") for n, f in (("n", F.count), ("sum", F.sum))])
+             .where("flight IS NOT NULL"))
+
+    def others(c: str) -> tuple[Column, Column]:
+        own = F.col(f"flight.own_{c}")
+        n = F.col(f"n_{c}") - own.isNotNull().cast("long")
+        return n, F.when(n > 0, (F.col(f"sum_{c}") - F.coalesce(own, F.lit(0))) / n / 60e6)
+
+    (departures, mean_dep), (arrivals, mean_arr) = others("left"), others("landed")
+    block = 100_000             # repeats are written out in blocks, so no list of them grows with the table
+    return (found.select("flight.*", departures.alias("departures"), mean_dep.alias("mean_dep_delay"),
+                         arrivals.alias("arrivals"), mean_arr.alias("mean_arr_delay"))
+            .withColumn("done", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(block).cast("long"))))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("copies") - F.col("done"), F.lit(block)))))
+            .select(*shown, "departures", "mean_dep_delay", "arrivals", "mean_arr_delay"))
+
+
 def _is_hot(key: str, hot_values: dict) -> Column:
     """True for rows whose key is one of the hot values (a null key included)."""
     values = [v for v in hot_values if v is not None]

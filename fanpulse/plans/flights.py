@@ -42,6 +42,14 @@ def late_aircraft_chains(spark: SparkSession, base: str) -> DataFrame:
     return fo.late_aircraft_chains(tb.flights(spark, base))
 
 
+def root_delay_causes(spark: SparkSession, base: str) -> DataFrame:
+    return fo.root_delay_causes(tb.flights(spark, base))
+
+
+def airport_delays_before_departure(spark: SparkSession, base: str, hours: int = 3) -> DataFrame:
+    return fo.airport_delays_before_departure(tb.flights(spark, base), hours)
+
+
 def lateness_summary(spark: SparkSession, base: str) -> DataFrame:
     return fo.lateness_summary(tb.flights(spark, base))
 
@@ -223,3 +231,53 @@ QUALIFY row_number() OVER (PARTITION BY a.i ORDER BY b.CRSDepTime DESC NULLS LAS
     b.Carrier DESC NULLS LAST, b.FlightNum DESC NULLS LAST, b.Origin DESC NULLS LAST, b.Dest DESC NULLS LAST,
     b.ArrDelay DESC NULLS LAST) = 1
 """
+
+ROOT_DELAY_CAUSES_SQL = """
+WITH RECURSIVE f AS MATERIALIZED (
+    SELECT *, w + c + n + s + l AS total FROM (
+        SELECT row_number() OVER () AS i, nullif(TailNum, '') AS tail, DepDelay IS NOT NULL AS flew,
+               CRSDepTime, CRSArrTime, Carrier, FlightNum, Origin, Dest, ArrDelay,
+               CASE WHEN WeatherDelay > 0 AND NOT isnan(WeatherDelay) THEN WeatherDelay ELSE 0 END AS w,
+               CASE WHEN CarrierDelay > 0 AND NOT isnan(CarrierDelay) THEN CarrierDelay ELSE 0 END AS c,
+               CASE WHEN NASDelay > 0 AND NOT isnan(NASDelay) THEN NASDelay ELSE 0 END AS n,
+               CASE WHEN SecurityDelay > 0 AND NOT isnan(SecurityDelay) THEN SecurityDelay ELSE 0 END AS s,
+               CASE WHEN LateAircraftDelay > 0 AND NOT isnan(LateAircraftDelay) THEN LateAircraftDelay ELSE 0 END AS l
+        FROM (SELECT DISTINCT * FROM flights))),
+before AS MATERIALIZED (
+    SELECT a.i, a.l, a.total, b.i AS previous
+    FROM f a LEFT JOIN f b ON a.tail = b.tail AND b.flew AND b.CRSDepTime < a.CRSDepTime
+    WHERE a.l > 0
+    QUALIFY row_number() OVER (PARTITION BY a.i ORDER BY b.CRSDepTime DESC NULLS LAST, b.CRSArrTime DESC NULLS LAST,
+        b.Carrier DESC NULLS LAST, b.FlightNum DESC NULLS LAST, b.Origin DESC NULLS LAST, b.Dest DESC NULLS LAST,
+        b.ArrDelay DESC NULLS LAST, b.w DESC, b.c DESC, b.n DESC, b.s DESC, b.l DESC) = 1),
+handed AS (
+    SELECT previous AS i, l AS minutes FROM before
+    UNION ALL
+    SELECT before.previous, handed.minutes * before.l / before.total FROM handed JOIN before USING (i)),
+causes AS (
+    SELECT unnest([{'cause': 'WeatherDelay', 'own': w, 'share': w / nullif(total, 0)}, {'cause': 'CarrierDelay', 'own': c, 'share': c / nullif(total, 0)},
+                   {'cause': 'NASDelay', 'own': n, 'share': n / nullif(total, 0)}, {'cause': 'SecurityDelay', 'own': s, 'share': s / nullif(total, 0)},
+                   {'cause': 'Unknown', 'own': 0, 'share': CASE WHEN total = 0 THEN 1 ELSE 0 END}], recursive := true), minutes
+    FROM f LEFT JOIN (SELECT i, sum(minutes) AS minutes FROM handed GROUP BY i) USING (i)
+    UNION ALL SELECT 'Unknown', 0, 1, sum(minutes) FROM handed WHERE i IS NULL),
+sums AS (
+    SELECT cause, sum(own)::DOUBLE AS own_minutes,
+           coalesce(sum(CASE WHEN share > 0 THEN minutes * share END), 0)::DOUBLE AS inherited_minutes
+    FROM causes GROUP BY cause)
+SELECT *, (own_minutes + inherited_minutes) / nullif(sum(own_minutes + inherited_minutes) OVER (), 0) * 100 AS pct FROM sums
+"""
+
+AIRPORT_DELAYS_BEFORE_DEPARTURE_SQL = """
+WITH f AS MATERIALIZED (SELECT *, row_number() OVER () AS i FROM (SELECT *, count(*) AS copies FROM flights GROUP BY ALL)),
+events AS (
+    SELECT i, Origin AS airport, CRSDepTime + to_microseconds(round(DepDelay * 60000000)::BIGINT) AS at, DepDelay AS dep, NULL AS arr
+    FROM f WHERE isfinite(DepDelay)
+    UNION ALL
+    SELECT i, Dest, CRSArrTime + to_microseconds(round(ArrDelay * 60000000)::BIGINT), NULL, ArrDelay FROM f WHERE isfinite(ArrDelay)),
+found AS (
+    SELECT f.i, count(dep) AS departures, avg(dep) AS mean_dep_delay, count(arr) AS arrivals, avg(arr) AS mean_arr_delay
+    FROM f LEFT JOIN events e ON e.airport = f.Origin AND e.i <> f.i AND e.at >= f.CRSDepTime - INTERVAL 3 HOUR AND e.at < f.CRSDepTime
+    GROUP BY f.i)
+SELECT FlightDate, Carrier, FlightNum, Origin, Dest, CRSDepTime, departures, mean_dep_delay, arrivals, mean_arr_delay
+FROM f JOIN found USING (i), range(copies) AS repeats
+"""

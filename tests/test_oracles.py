@@ -61,6 +61,8 @@ CASES = [
     (text.remove_stop_words, text.REMOVE_STOP_WORDS_SQL),
     (text.stem_texts, text.STEM_TEXTS_SQL),
     (flights.late_aircraft_chains, flights.LATE_AIRCRAFT_CHAINS_SQL),
+    (flights.root_delay_causes, flights.ROOT_DELAY_CAUSES_SQL),
+    (flights.airport_delays_before_departure, flights.AIRPORT_DELAYS_BEFORE_DEPARTURE_SQL),
     (reports.fan_profiles, reports.FAN_PROFILES_SQL),
     (reports.daily_fan_report, reports.DAILY_FAN_REPORT_SQL),
     (posts.ingest_quality_report, archive.INGEST_QUALITY_REPORT_SQL),
