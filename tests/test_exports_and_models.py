@@ -45,3 +45,10 @@ def test_the_best_cross_validated_setting_is_chosen(spark, base):
     chosen = [r for r in rows if r["chosen"]]
     assert len(chosen) == 1 and chosen[0]["mean_auc"] == max(r["mean_auc"] for r in rows)
     assert chosen[0]["mean_auc"] > 0.70
+
+
+def test_many_small_batches_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id", "timestamp_seconds(1762000000 + 20 * id) AS batch_time")
+    archive.write_dated_archive(archive.dated_rows(rows), str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("dt=*/batch_label=*/part-*.json.gz"))
+    assert len(files) == 600 and len({f.name[:10] for f in files}) == 3
