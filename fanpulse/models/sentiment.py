@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -46,12 +47,13 @@ INTERNAL_COLS = [TOKENS_COL, TERMS_COL, TF_COL, FEATURES_COL, RAW_COL, PROB_COL,
 
 # The scoring tokenizer in Spark SQL, equal to fanpulse.functions.text.post_tokens:
 # split on Python white space, drop @mentions, #tags and `RT`, rejoin, then take
-# lower-cased ASCII letter runs.  Null text is scored as empty text.
+# lower-cased ASCII letter runs.  Null text is scored as empty text.  Letters are lowered
+# once for the text, which costs far less than a call of lower() for every word.
 POST_TOKENS_SQL = (
-    "SELECT *, transform(regexp_extract_all(array_join(filter("
+    "SELECT *, regexp_extract_all(translate(array_join(filter("
     "split(coalesce(" + TEXT_COL + ", ''), '[\\\\t-\\\\r\\\\x1c-\\\\x20\\\\x85\\\\p{Z}]+'), "
     "t -> t != '' AND NOT startswith(t, '@') AND NOT startswith(t, '#') AND t != 'RT'), ' '), "
-    "'[a-zA-Z]+', 0), w -> lower(w)) AS " + TOKENS_COL + " FROM __THIS__"
+    "'" + ascii_uppercase + "', '" + ascii_lowercase + "'), '[a-z]+', 0) AS " + TOKENS_COL + " FROM __THIS__"
 )
 
 

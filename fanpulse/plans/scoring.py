@@ -54,7 +54,7 @@ def rescore_serving_table(spark: SparkSession, base: str, root: str | None = Non
 
 def score_day(messages: DataFrame, tags: DataFrame, model, day) -> DataFrame:
     """One arrival day's link-free posts, tagged and scored, ready for the serving table."""
-    posts = (po.decode_messages(messages.where(F.to_date("arrival_ts") == F.lit(day).cast("date")))
+    posts = (po.decode_messages(tb.dealt(messages.where(F.to_date("arrival_ts") == F.lit(day).cast("date"))))
              .transform(po.filter_ads))
     tagged = po.tag_teams(posts, tags)
     scored = sm.score(model, tagged)

@@ -139,7 +139,7 @@ def retrain(spark: SparkSession, training: DataFrame, model_root: str):
     refitted on the training rows only, so no held-out row shapes the model.
     """
     ss.ensure_checkpoint_dir(spark)
-    data = sm.labelled(training).cache()
+    data = sm.labelled(tb.dealt(training)).cache()
     try:
         train = data.where(F.col("split") == "train")
         test = data.where(F.col("split") == "test")

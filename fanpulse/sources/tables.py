@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fanpulse import session as ss
 from fanpulse.sinks import versions
 
+# Rows of heavy work that a task gets: fewer aren't worth a task of their own, more are split.
+FEWEST_ROWS = 20_000
+MOST_ROWS = 250_000
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -79,6 +86,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(tasks)) if tasks else df
 
 
+def dealt(df: DataFrame) -> DataFrame:
+    """The rows on enough tasks for heavy work on each of them.
+
+    A file is read by as few tasks as it has row groups, however large they are.  Where
+    that leaves a task far more than its share, the rows are dealt out anew.
+    """
+    if df.sparkSession.conf.get("spark.fanpulse.inputTasks", None):
+        return spread(df)
+    rows, largest = (df.groupBy(F.spark_partition_id()).count()
+                     .agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first())
+    tasks = max(math.ceil(rows / MOST_ROWS), min(df.sparkSession.sparkContext.defaultParallelism, rows // FEWEST_ROWS))
+    return df.repartition(tasks) if tasks > 1 and largest > 2 * rows / tasks else df
+
+
 def register_views(spark: SparkSession, base: str, names: list[str]) -> None:
     """Register tables as temporary views so they can be queried with Spark SQL."""
     for name in names:
