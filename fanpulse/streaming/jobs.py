@@ -10,6 +10,7 @@ with the number of windows.  Scoring jobs append through checkpointed sinks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ BATCH_SECONDS = 20
 # Micro-batches after which a counting job merges its partial counts.
 MERGE_EVERY = 100
 RUN_MINUTES = 5
+# Messages in one file of a capture.
+CAPTURE_FILE_ROWS = 100_000
 
 
 def _start(writer, checkpoint: str, available_now: bool, trigger_seconds: int | None):
@@ -327,11 +330,14 @@ def capture_topic(spark: SparkSession, messages: DataFrame, run: StreamRun,
                   available_now: bool = True) -> DataFrame:
     """Capture the topic into text files, one for each slice of a few seconds, one line per message.
 
-    A replayed slice replaces its own file, and the checkpoint makes a restart
+    A slice that catches up with a long topic is cut into files of about
+    `CAPTURE_FILE_ROWS` messages, each written by a task of its own.
+    A replayed slice replaces its own files, and the checkpoint makes a restart
     continue after the last captured message.  The result is read back from the files.
     """
     def per_slice(batch: DataFrame, batch_id: int) -> None:
-        capture_lines(batch).repartition(1).write.mode("overwrite").text(f"{run.out}/slice={batch_id}")
+        files = max(1, math.ceil(batch.count() / CAPTURE_FILE_ROWS))
+        capture_lines(batch).repartition(files).write.mode("overwrite").text(f"{run.out}/slice={batch_id}")
 
     q = _start(messages.writeStream.foreachBatch(per_slice), run.checkpoint, available_now,
                slice_seconds)

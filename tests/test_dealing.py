@@ -33,3 +33,11 @@ def test_the_model_s_tokens_are_those_of_the_shared_tokenizer(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
     got = SQLTransformer(statement=sm.POST_TOKENS_SQL).transform(rows)
     assert got.where(~F.col(sm.TOKENS_COL).eqNullSafe(tx.post_tokens("text"))).count() == 0
+
+
+def test_a_long_slice_is_captured_into_several_files(spark, base, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "CAPTURE_FILE_ROWS", 1000)
+    run = jobs.StreamRun(spark, "capture", root=str(tmp_path / "capture"))
+    got = jobs.capture_topic(spark, file_messages(spark, tb.table_path(base, "tweet_messages")), run)
+    assert got.count() == tb.tweet_messages(spark, base).where("value IS NOT NULL").count()
+    assert len(list((tmp_path / "capture/out").glob("slice=0/part-*"))) == 4
