@@ -24,7 +24,7 @@ from fanpulse.operators.words import with_tag
 from fanpulse.plans.archive import write_raw_archive
 from fanpulse.sinks import json_files as jf
 from fanpulse.sinks import serving
-from fanpulse.sources.tables import spread
+from fanpulse.sources.tables import dealt, spread
 
 # Default window lengths, in seconds.
 WINDOW_SECONDS = 60
@@ -197,7 +197,7 @@ def score_stream(spark: SparkSession, messages: DataFrame, tags: DataFrame, mode
     Each batch has a folder of its own, which a replay after a restart replaces.
     """
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = po.tag_teams(po.filter_ads(po.decode_messages(batch)), tags)
+        posts = po.tag_teams(po.filter_ads(po.decode_messages(dealt(batch))), tags)
         (sm.score(model, posts).select("msg_offset", "id", "text", "teams", "prediction")
          .write.mode("overwrite").parquet(f"{run.out}/batch_id={batch_id}"))
 

@@ -41,3 +41,11 @@ def test_a_long_slice_is_captured_into_several_files(spark, base, tmp_path, monk
     got = jobs.capture_topic(spark, file_messages(spark, tb.table_path(base, "tweet_messages")), run)
     assert got.count() == tb.tweet_messages(spark, base).where("value IS NOT NULL").count()
     assert len(list((tmp_path / "capture/out").glob("slice=0/part-*"))) == 4
+
+
+def test_stream_batches_are_dealt_out(spark, base, tmp_path, small_shares):
+    messages, tags = (tb.table_path(base, t) for t in ("tweet_messages", "team_tags"))
+    model = sentiment.saved_model(spark, base)
+    run = jobs.StreamRun(spark, "scores", root=str(tmp_path / "scores"))
+    jobs.score_stream(spark, file_messages(spark, messages), spark.read.parquet(tags), model, run)
+    assert len(list((tmp_path / "scores/out").glob("batch_id=0/part-*"))) > 1
