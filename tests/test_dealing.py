@@ -49,3 +49,11 @@ def test_stream_batches_are_dealt_out(spark, base, tmp_path, small_shares):
     run = jobs.StreamRun(spark, "scores", root=str(tmp_path / "scores"))
     jobs.score_stream(spark, file_messages(spark, messages), spark.read.parquet(tags), model, run)
     assert len(list((tmp_path / "scores/out").glob("batch_id=0/part-*"))) > 1
+
+
+def test_live_batches_are_dealt_out(spark, base, tmp_path, small_shares):
+    messages, tags = (tb.table_path(base, t) for t in ("tweet_messages", "team_tags"))
+    run = jobs.StreamRun(spark, "live", root=str(tmp_path / "live"))
+    jobs.live_scoring_job(spark, file_messages(spark, messages), spark.read.parquet(tags),
+                          sentiment.saved_model(spark, base), run, available_now=True)
+    assert len({f.name[:10] for f in (tmp_path / "live/raw").glob("dt=*/batch=*/part-*")}) > 1
