@@ -20,7 +20,7 @@ from fanpulse.sources import tables as tb
 
 
 def _training(spark: SparkSession, base: str) -> DataFrame:
-    return sm.labelled(tb.training_tweets(spark, base))
+    return sm.labelled(tb.dealt(tb.read_table(spark, base, "training_tweets")))
 
 
 def _hashed(spark: SparkSession, base: str, buckets: int) -> DataFrame:

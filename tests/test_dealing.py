@@ -57,3 +57,8 @@ def test_live_batches_are_dealt_out(spark, base, tmp_path, small_shares):
     jobs.live_scoring_job(spark, file_messages(spark, messages), spark.read.parquet(tags),
                           sentiment.saved_model(spark, base), run, available_now=True)
     assert len({f.name[:10] for f in (tmp_path / "live/raw").glob("dt=*/batch=*/part-*")}) > 1
+
+
+def test_training_rows_are_dealt_out(spark, base, small_shares):
+    sizes = sentiment._training(spark, base).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1
