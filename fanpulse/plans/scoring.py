@@ -28,7 +28,7 @@ def score_capture(lines: DataFrame, model) -> DataFrame:
 
 def score_capture_files(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Score captured lines, export as JSON lines, and return the export read back."""
-    scored = score_capture(tb.capture_lines(spark, base), saved_model(spark, base))
+    scored = score_capture(tb.dealt(tb.capture_lines(spark, base)), saved_model(spark, base))
     out = path or ss.run_dir(spark, "scored_capture")
     jf.write_json_lines(scored, out, mode="overwrite")
     return jf.read_json_lines(spark, out, SCORED_CAPTURE_SCHEMA)

@@ -62,3 +62,8 @@ def test_live_batches_are_dealt_out(spark, base, tmp_path, small_shares):
 def test_training_rows_are_dealt_out(spark, base, small_shares):
     sizes = sentiment._training(spark, base).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 1
+
+
+def test_scored_captures_are_dealt_out(spark, base, tmp_path, small_shares):
+    scoring.score_capture_files(spark, base, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*"))) > 1
