@@ -32,6 +32,7 @@ from fanpulse.sources import tables as tb
 
 LIST = "array<bigint>"
 SKETCH = 256    # bytes that sum up a set, for ruling out pairs
+FIRST = 16      # lists by which a member tells whether it met another one before
 HUBS = 4        # members of a list with which all others are compared first
 PART = 1024     # members of a list that are compared with each other at once
 
@@ -100,13 +101,24 @@ def outlines(texts: pa.Array, size: int, percent: int) -> list:
     counts = np.diff(bounds)
     of = np.repeat(np.arange(len(counts)), counts)
     total = fingerprints(values, bounds)
-    sketch = np.zeros(len(counts) * SKETCH, np.uint64)
-    np.add.at(sketch, of * SKETCH + (cl.mix(values + np.uint64(2)) % np.uint64(SKETCH)).astype(np.int64), cl.mix(values))
+    # Each shingle flips one bit, so two sketches differ in one bit a changed shingle at most.
+    bit = (cl.mix(values + np.uint64(2)) % np.uint64(8 * SKETCH)).astype(np.int64)
+    sketch = np.zeros((len(counts), SKETCH), np.uint8)
+    np.bitwise_xor.at(sketch, (of, bit >> 3), np.left_shift(1, bit & 7).astype(np.uint8))
     # A set with one shingle more than a small one must have enough for the pair to be linked.
     light = (counts <= light_limit(percent) + 1) & (100 * (counts - 1) >= percent * counts) & (counts > 1)
     subsets = total[of[light[of]]] - cl.mix(values[light[of]])
     return [counts, total.view(np.int64), _rows(subsets, np.where(light, counts, 0)),
-            pa.array([s.tobytes() for s in (sketch >> np.uint64(56)).astype(np.uint8).reshape(-1, SKETCH)], pa.binary())]
+            pa.array([s.tobytes() for s in sketch], pa.binary())]
+
+
+def sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH // 8)
+
+
+def few_changes(x: np.ndarray, y: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these sketches, and so many shingles together, may be linked."""
+    return np.bitwise_count(x ^ y).sum(1, dtype=np.int64) * (100 + percent) <= size * (100 - percent)
 
 
 def block_contents(texts: pa.Array, size: int, percent: int) -> list:
@@ -145,15 +157,11 @@ def full_sets(texts: pa.Array, size: int) -> list:
 
 
 def plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, shared blocks) that blocks and sketches don't rule out.
-
-    Every changed shingle changes one sketch byte at most, so none is lost.
-    """
+    """The pairs (a, b, shared blocks) that blocks and sketches don't rule out."""
 
     def check(batches):
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in "xy")
-            good = (x != y).sum(1) * (100 + percent) <= batch.column("size").to_numpy() * (100 - percent)
+            good = few_changes(*(sketches(batch.column(c)) for c in "xy"), batch.column("size").to_numpy(), percent)
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
     return (pairs.join(nodes.selectExpr("node AS a", "n_shingles AS m", "sketch AS x"), "a")
@@ -187,44 +195,61 @@ def hub_pairs(lists: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("shared")))
 
 
-def unsettled(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share enough lists but no group, and whose sketches don't differ too much.
+def met_pairs(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a list but no group, and whose sketches don't differ too much.
 
     Long lists are compared part against part, each pair of parts in
-    a row of its own.
+    a row of its own.  Similar sets share many lists.  They are paired in the
+    first of them only, as far as the first lists of each member tell.  `size` is that of the smaller set
+    where the sets are too large for their sketches to say much, and else 0.
     """
     member = lists.join(groups, "node", "left").select(
         "block", "node", F.coalesce("component", "node").alias("component"))
     mixed = member.groupBy("block").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     parts = F.ceil(F.col("n") / PART).cast("int")
-    dealt = (member.join(mixed, "block").join(nodes.select("node", "n_shingles", "sketch"), "node")
+    # Sets of different groups make each list that they share a mixed one, so all of them are compared.
+    none = F.array_repeat(F.lit(np.iinfo(np.int64).max), FIRST)
+    first = lists.groupBy("node").agg(F.slice(F.concat(F.sort_array(F.collect_list("block")), none), 1, FIRST).alias("first"))
+    dealt = (member.join(mixed, "block").join(nodes.select("node", "n_shingles", "sketch"), "node").join(first, "node")
              .withColumn("part", F.pmod(F.hash("node"), parts))
              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))))
     meeting = dealt.groupBy("block", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q")).agg(
-        F.collect_list(F.struct("node", "component", "n_shingles", "part", "sketch")).alias("members"))
+        F.collect_list(F.struct("node", "component", "n_shingles", "part", "sketch", "first")).alias("members"))
 
     def compare(batches):
         for batch in batches:
-            for p, q, members in zip(*(batch.column(c) for c in ("p", "q", "members"))):
+            for block, p, q, members in zip(*(batch.column(c).to_pylist() for c in ("block", "p", "q")), batch.column("members")):
                 node, group, size, part = (members.values.field(i).to_numpy() for i in range(4))
-                sketch = np.frombuffer(b"".join(members.values.field(4).to_pylist()), np.uint8).reshape(len(node), -1)
+                sketch = sketches(members.values.field(4))
+                first = members.values.field(5).flatten().to_numpy().reshape(-1, FIRST)
                 for i in range(len(node) - 1):
-                    rest = slice(i + 1, None)
-                    changed = (sketch[rest] != sketch[i]).sum(1)
-                    near = (group[rest] != group[i]) & (
-                        changed * (100 + percent) <= (size[rest] + size[i]) * (100 - percent))
-                    if p.as_py() != q.as_py():
-                        near &= part[rest] != part[i]
-                    if near.any():
-                        found = node[rest][near]
+                    near = (group[i + 1:] != group[i]) & few_changes(sketch[i + 1:], sketch[i], size[i + 1:] + size[i], percent)
+                    if p != q:
+                        near &= part[i + 1:] != part[i]
+                    if not near.any():
+                        continue
+                    other = i + 1 + np.flatnonzero(near)
+                    other = other[~np.isin(first[other], first[i][first[i] < block]).any(1)]
+                    told = (size[other] + size[i]) * (100 - percent) <= 7 * SKETCH // 2 * (100 + percent)
+                    if len(other):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.minimum(found, node[i])), pa.array(np.maximum(found, node[i])),
-                             pa.array(np.minimum(size[rest][near], size[i]))], ["a", "b", "size"])
+                            [pa.array(np.minimum(node[other], node[i])), pa.array(np.maximum(node[other], node[i])),
+                             pa.array(np.where(told, 0, np.minimum(size[other], size[i])))], ["a", "b", "size"])
+
+    return meeting.select("block", "p", "q", "members").mapInArrow(compare, "a bigint, b bigint, size bigint")
 
-    return (meeting.select("p", "q", "members").mapInArrow(compare, "a bigint, b bigint, size bigint")
-            .groupBy("a", "b", "size").agg(F.count("*").alias("shared"))
-            .where(enough_shared("size", percent)).select("a", "b"))
+
+def unsettled(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may be linked; large sets must also share enough lists."""
+    pairs = cl.stored(met_pairs(lists, groups, nodes, percent).distinct(), "met")
+    large = pairs.where("size > 0")
+    listed = cl.having(lists, "node", large.select("a").union(large.select("b")).distinct()).groupBy("node").agg(
+        F.collect_list("block").alias("blocks"))
+    sharing = (large.join(listed.selectExpr("node AS a", "blocks AS x"), "a")
+               .join(listed.selectExpr("node AS b", "blocks AS y"), "b")
+               .withColumn("shared", F.size(F.array_intersect("x", "y"))).where(enough_shared("size", percent)))
+    return pairs.where("size = 0").select("a", "b").union(sharing.select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3,

@@ -61,6 +61,27 @@ def test_groups_equal_all_pairs(odd_docs, no_docs, prose_of, size, percent):
     assert jaccard_join.similar_groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("n", [1500, 6000])
+def test_long_texts_with_many_common_lists_meet_about_once(spark, n):
+    """The second text is linked with the first; the third shares half of it, and so many lists, but is not."""
+    first = [f"w{i}" for i in range(n)]
+    texts = [" ".join(first[:k] + [f"{k}x{i}" for i in range(n - k)]) for k in (n, n * 19 // 20, n // 2)]
+    column = pa.array(texts)
+    size, node, _, sketch = jaccard_join.outlines(column, 5, 80)
+    blocks = jaccard_join.block_contents(column, 5, 80)[1].to_pylist()
+    nodes = spark.createDataFrame([(int(a), int(b), bytes(c.as_py())) for a, b, c in zip(node, size, sketch)],
+                                  "node bigint, n_shingles bigint, sketch binary")
+    lists = spark.createDataFrame([(b, int(a)) for a, of in zip(node, blocks) for b in of], "block bigint, node bigint")
+    alone = spark.createDataFrame([], "node bigint, component bigint")
+    linked = (int(max(node[:2])), int(min(node[:2])))
+    met = jaccard_join.met_pairs(lists, alone, nodes, 80).collect()
+    assert linked in {(r["b"], r["a"]) for r in met} and len(met) < 10
+    proposed = jaccard_join.unsettled(lists, alone, nodes, 80).collect()
+    assert linked in {(r["b"], r["a"]) for r in proposed}
+    if n == 1500:
+        assert len(proposed) == 1
+
+
 def test_suffix_array_equals_sorting():
     rng = np.random.default_rng(1)
     for _ in range(500):
