@@ -100,6 +100,19 @@ def dealt(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if tasks > 1 and largest > 2 * rows / tasks else df
 
 
+def dealt_in_order(df: DataFrame, *order: str) -> DataFrame:
+    """The rows on enough tasks for heavy work on each of them, every task with its own range of `order`.
+
+    Dealt by time, a task meets few days.  A table with a folder for each day then gets
+    about as many files as there are tasks and days, not one a day from every task.
+    """
+    tasks = df.sparkSession.conf.get("spark.fanpulse.inputTasks", None)
+    if tasks is None:
+        rows = df.count()
+        tasks = max(math.ceil(rows / MOST_ROWS), min(df.sparkSession.sparkContext.defaultParallelism, rows // FEWEST_ROWS))
+    return df.repartitionByRange(int(tasks), *order) if int(tasks) > 1 else df
+
+
 def register_views(spark: SparkSession, base: str, names: list[str]) -> None:
     """Register tables as temporary views so they can be queried with Spark SQL."""
     for name in names:

@@ -24,7 +24,7 @@ from fanpulse.operators.words import with_tag
 from fanpulse.plans.archive import write_raw_archive
 from fanpulse.sinks import json_files as jf
 from fanpulse.sinks import serving
-from fanpulse.sources.tables import dealt
+from fanpulse.sources.tables import dealt, dealt_in_order
 
 # Default window lengths, in seconds.
 WINDOW_SECONDS = 60
@@ -256,7 +256,7 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
 
     def ingest(batch: DataFrame, name: str) -> DataFrame:
         """Archive a batch, and give its scored posts."""
-        decoded = po.with_decoded(dealt(batch)).persist()
+        decoded = po.with_decoded(dealt_in_order(batch, "arrival_ts", "msg_offset")).persist()
         raw = decoded.select("msg_offset", "arrival_ts", "payload", "is_post",
                              F.when(F.col("is_post"), F.col("post.id")).alias("id"), F.to_date("arrival_ts").alias("dt"))
         if again and serving.exists(spark, raw_path):

@@ -59,6 +59,25 @@ def test_live_batches_are_dealt_out(spark, base, tmp_path, small_shares):
     assert len({f.name[:10] for f in (tmp_path / "live/raw").glob("dt=*/batch=*/part-*")}) > 1
 
 
+def live_files(spark, base, folder):
+    """Part files of each sink by day, after a batch of 600 made-up messages that mix 20 days."""
+    (spark.range(600).selectExpr(
+        "id AS msg_offset", "'t' AS topic", "0 AS partition", "date_add(DATE'2025-11-01', int(id % 20))::timestamp AS arrival_ts",
+        "binary(NULL) AS key", "to_json(struct(id, 'made-up post' AS text)) AS value")
+     .coalesce(1).write.parquet(str(folder / "messages")))
+    run = jobs.StreamRun(spark, "live", root=str(folder / "live"))
+    table = jobs.live_scoring_job(spark, file_messages(spark, str(folder / "messages")), tb.team_tags(spark, base),
+                                  sentiment.saved_model(spark, base), run, available_now=True)
+    assert table.count() == 600
+    return {sink: list((folder / "live" / sink).glob("**/dt=*/batch=*/part-*")) for sink in ("raw", "archive", "serving")}
+
+
+def test_a_live_batch_of_many_days_gives_each_day_few_files(spark, base, tmp_path, small_shares):
+    tasks = min(spark.sparkContext.defaultParallelism, 60)
+    for files in live_files(spark, base, tmp_path).values():
+        assert len({f.name[:10] for f in files}) > 1 and 20 <= len(files) < 20 + tasks
+
+
 def test_training_rows_are_dealt_out(spark, base, small_shares):
     sizes = sentiment._training(spark, base).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 1
