@@ -13,6 +13,8 @@ from fanpulse.sinks import versions
 # Rows of heavy work that a task gets: fewer aren't worth a task of their own, more are split.
 FEWEST_ROWS = 20_000
 MOST_ROWS = 250_000
+# The same where a task also keeps its decoded rows for later steps.
+MOST_KEPT_ROWS = 100_000
 
 
 def table_path(base: str, name: str) -> str:
@@ -109,7 +111,7 @@ def dealt_in_order(df: DataFrame, *order: str) -> DataFrame:
     tasks = df.sparkSession.conf.get("spark.fanpulse.inputTasks", None)
     if tasks is None:
         rows = df.count()
-        tasks = max(math.ceil(rows / MOST_ROWS), min(df.sparkSession.sparkContext.defaultParallelism, rows // FEWEST_ROWS))
+        tasks = max(math.ceil(rows / MOST_KEPT_ROWS), min(df.sparkSession.sparkContext.defaultParallelism, rows // FEWEST_ROWS))
     return df.repartitionByRange(int(tasks), *order) if int(tasks) > 1 else df
 
 

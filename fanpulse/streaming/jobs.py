@@ -256,7 +256,8 @@ def live_scoring_job(spark: SparkSession, messages: DataFrame, tags: DataFrame,
 
     def ingest(batch: DataFrame, name: str) -> DataFrame:
         """Archive a batch, and give its scored posts."""
-        decoded = po.with_decoded(dealt_in_order(batch, "arrival_ts", "msg_offset")).persist()
+        decoded = (po.with_decoded(dealt_in_order(batch, "arrival_ts", "msg_offset"))
+                   .select("msg_offset", "arrival_ts", "payload", "is_post", "post").persist())
         raw = decoded.select("msg_offset", "arrival_ts", "payload", "is_post",
                              F.when(F.col("is_post"), F.col("post.id")).alias("id"), F.to_date("arrival_ts").alias("dt"))
         if again and serving.exists(spark, raw_path):

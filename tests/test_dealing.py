@@ -78,6 +78,12 @@ def test_a_live_batch_of_many_days_gives_each_day_few_files(spark, base, tmp_pat
         assert len({f.name[:10] for f in files}) > 1 and 20 <= len(files) < 20 + tasks
 
 
+def test_a_task_of_a_live_batch_keeps_a_small_share(spark, base, tmp_path, small_shares, monkeypatch):
+    monkeypatch.setattr(tb, "MOST_KEPT_ROWS", 30)
+    files = live_files(spark, base, tmp_path)["raw"]
+    assert len({f.name[:10] for f in files}) >= 15
+
+
 def test_training_rows_are_dealt_out(spark, base, small_shares):
     sizes = sentiment._training(spark, base).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 1
